@@ -10,6 +10,7 @@ from pnlscope.functions.text import (canonical_code, first_field_without_bom,
                                      is_calendar_date)
 from pnlscope.operators.messages import checked_tag
 from pnlscope.schema import BASE_TAG, IDENTITY, WHATIF_TAG
+from pnlscope.session import ship_package
 from pnlscope.sources.tables import file_kind, file_tag
 
 
@@ -70,6 +71,7 @@ def identity_collisions(store: DataFrame) -> DataFrame:
 
 def portfolio_code_variants(store: DataFrame) -> DataFrame:
     """Portfolio codes written several ways that share one canonical form."""
+    ship_package(store.sparkSession)
     spellings = store.groupBy("portFolioId").agg(F.count(F.lit(1)).alias("_n"))
     canon = spellings.withColumn("canonical", canonical_code("portFolioId"))
     return (

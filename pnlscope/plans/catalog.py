@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlscope.operators import dedup, messages, quality, risk, scenarios, sketches
+from pnlscope.operators import (dedup, drilldown, messages, quality, risk, scenarios,
+                                sketches)
+from pnlscope.plans import jobs
+from pnlscope.session import new_work_dir
 from pnlscope.sources import tables
 
 # --------------------------------------------------------------- store --
@@ -237,3 +240,75 @@ def deal_publish_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
     return tables.pending_requests(tables.requests_table(spark, folder))
+
+
+# ---------------------------------------------------------- drill-down --
+
+
+def request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending requests with ``valid`` and the first reason they fail."""
+    return drilldown.request_validation(spark, pending_requests(spark, folder))
+
+
+def drilldown_request(spark: SparkSession, folder: str, request_id: int = 101,
+                      filter_condition: str = "portFolioId='PF-MACRO-01'",
+                      drilldown_dim: str = "prodId") -> DataFrame:
+    """One request answered against the deduplicated base rows."""
+    return drilldown.drilldown(base_slice(spark, folder), request_id, filter_condition,
+                               drilldown_dim)
+
+
+def drilldown_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid request of the queue, answered or not, in shared scans."""
+    return drilldown.drilldown_batch(spark, base_slice(spark, folder),
+                                     tables.requests_table(spark, folder))
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Result keys of the batch answers that are null or repeated."""
+    return drilldown.key_violations(drilldown_batch(spark, folder))
+
+
+def _drilldown_run(spark: SparkSession, folder: str) -> jobs.DrilldownReport:
+    work = new_work_dir(spark, "drilldown-job")
+    return jobs.drilldown_job(spark, tables.facts_table(spark, folder),
+                              tables.requests_table(spark, folder),
+                              f"{work}/results", f"{work}/requests")
+
+
+def drilldown_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows appended by one drill-down run over the pending requests."""
+    return _drilldown_run(spark, folder).appended
+
+
+def mark_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """The request table after one drill-down run."""
+    return _drilldown_run(spark, folder).requests
+
+
+# ---------------------------------------------------------------- jobs --
+
+
+def publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages published for every input line, read back from the sink."""
+    work = new_work_dir(spark, "publish")
+    return jobs.publish_job(spark, tables.lines_table(spark, folder), f"{work}/messages").messages
+
+
+def backfill_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact store after loading the input files into an empty store."""
+    work = new_work_dir(spark, "backfill")
+    return jobs.backfill_job(spark, tables.lines_table(spark, folder), f"{work}/store",
+                             f"{work}/rejects").facts
+
+
+def whatif_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The what-if totals table after one run."""
+    work = new_work_dir(spark, "whatif")
+    return jobs.whatif_job(spark, tables.facts_table(spark, folder), f"{work}/whatif_aggr").totals
+
+
+def compact_fact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The compacted store, read back from its new version."""
+    work = new_work_dir(spark, "compact")
+    return jobs.compact_fact_store(spark, tables.facts_table(spark, folder), f"{work}/store")[0]

@@ -1,0 +1,94 @@
+"""Stateful first-arrival deduplication of the parsed record stream.
+
+State is kept per identity in Spark's state store (RocksDB when configured),
+checkpointed with the query, so a restart resumes with every identity it has
+already seen.  Within one micro-batch the winner is chosen by arrival order:
+the lowest offset within a topic partition, and across partitions the
+earliest timestamp, then the lowest partition and offset.  Across
+micro-batches the first one seen wins, forever.
+
+Spark's built-in ``dropDuplicates`` keeps whichever copy of a micro-batch
+reaches the state first, which depends on shuffle fetch order; the grouped
+state function below makes the choice explicit.  It receives only the rows
+of one identity in one micro-batch, which the trigger size bounds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from pnlscope.schema import IDENTITY
+from pnlscope.session import ship_package
+
+FACT_KIND = "fact"
+DROPPED_KIND = "dropped"
+
+# The amount crosses into Python as its exact text: Arrow would turn a NaN
+# amount into a null, and Spark's float text reads back bit for bit.
+OUTPUT_SCHEMA = (
+    "busDate string, dealId string, prodId string, portFolioId string, scenarioId int, "
+    "pnl_text string, baseOrWhatIf string, uid string, eventTime timestamp, "
+    "partition int, offset bigint, kind string, dropped bigint"
+)
+STATE_SCHEMA = "copies bigint"
+
+_COLUMNS = ["busDate", "dealId", "prodId", "portFolioId", "scenarioId", "pnl_text",
+            "baseOrWhatIf", "uid", "eventTime", "partition", "offset"]
+
+
+def _first_row(rows: pd.DataFrame) -> pd.DataFrame:
+    """The arrival-order winner among one identity's rows of a micro-batch."""
+    if len(rows) == 1:
+        return rows
+    part = rows["partition"].to_numpy()
+    offs = rows["offset"].to_numpy()
+    # Each partition's lowest offset is its candidate ...
+    order = np.lexsort((offs, part))
+    keep = np.ones(len(order), dtype=bool)
+    keep[1:] = part[order][1:] != part[order][:-1]
+    candidates = order[keep]
+    # ... and the earliest candidate by (timestamp, partition, offset) wins.
+    times = rows["eventTime"].to_numpy()[candidates]
+    best = candidates[np.lexsort((offs[candidates], part[candidates], times))[0]]
+    return rows.iloc[[best]]
+
+
+def _first_seen(key: tuple, batches: Iterator[pd.DataFrame],
+                state: GroupState) -> Iterator[pd.DataFrame]:
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    n = len(rows)
+    if state.exists:
+        (seen,) = state.get
+        state.update((seen + n,))
+        out = rows.iloc[[0]][_COLUMNS].assign(kind=DROPPED_KIND, dropped=n)
+        yield out
+        return
+    state.update((n,))
+    yield _first_row(rows)[_COLUMNS].assign(kind=FACT_KIND, dropped=n - 1)
+
+
+def first_arrivals(parsed: DataFrame) -> DataFrame:
+    """Stateful dedup of parsed facts (``reason`` null) by identity.
+
+    Output rows are either the identity's first arrival (``kind = 'fact'``,
+    ``dropped`` = copies of the same micro-batch) or, for later micro-batches,
+    a count of further copies dropped (``kind = 'dropped'``).
+    """
+    ship_package(parsed.sparkSession)
+    facts = parsed.filter(F.col("reason").isNull()).withColumn(
+        "pnl_text", F.col("pnl").cast("string")).select(*_COLUMNS)
+    out = facts.groupBy(*IDENTITY).applyInPandasWithState(
+        _first_seen, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return out.withColumn("pnl", F.col("pnl_text").cast("float")).drop("pnl_text")
+
+
+def only_facts(arrivals: DataFrame) -> DataFrame:
+    from pnlscope.schema import FACT_COLUMNS
+    return arrivals.filter(F.col("kind") == FACT_KIND).select(*FACT_COLUMNS)
