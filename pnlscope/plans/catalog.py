@@ -14,6 +14,7 @@ from pnlscope.operators import (dedup, drilldown, messages, quality, risk, scena
                                 sketches)
 from pnlscope.plans import jobs
 from pnlscope.session import new_work_dir
+from pnlscope.schema import MESSAGES_TABLE
 from pnlscope.sources import tables
 
 # --------------------------------------------------------------- store --
@@ -312,3 +313,74 @@ def compact_fact_store(spark: SparkSession, folder: str) -> DataFrame:
     """The compacted store, read back from its new version."""
     work = new_work_dir(spark, "compact")
     return jobs.compact_fact_store(spark, tables.facts_table(spark, folder), f"{work}/store")[0]
+
+
+# ----------------------------------------------------------- streaming --
+
+
+def _ingest(spark: SparkSession, folder: str):
+    from pnlscope.streaming import ingest
+    from pnlscope.streaming.sources import folder_stream
+    paths = ingest.IngestPaths(new_work_dir(spark, "ingest"))
+    records = folder_stream(spark, f"{folder.rstrip('/')}/{MESSAGES_TABLE}.parquet")
+    return ingest, paths, records
+
+
+def _run_ingest(spark: SparkSession, folder: str):
+    ingest, paths, records = _ingest(spark, folder)
+    ingest.run_ingest(spark, records, paths)
+    return ingest.read_outputs(spark, paths)
+
+
+def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact store written by streaming the topic records from the start."""
+    return _run_ingest(spark, folder).store
+
+
+def base_totals_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed base totals table kept current by the streaming ingest."""
+    return _run_ingest(spark, folder).totals
+
+
+def stream_base_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running base totals after the whole topic has streamed through."""
+    return _run_ingest(spark, folder).totals
+
+
+def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals derived from the fact store the same run wrote."""
+    return _run_ingest(spark, folder).totals
+
+
+def stream_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch, the new totals of the groups it changed."""
+    return _run_ingest(spark, folder).changes
+
+
+def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """First arrival per identity and the number of copies it shed."""
+    from pnlscope.streaming import running
+    _, paths, records = _ingest(spark, folder)
+    return running.run_stream_dedup(spark, records, paths)
+
+
+def stream_watermark_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts kept by the bounded-state dedup with a one-minute watermark."""
+    from pnlscope.streaming import running
+    _, paths, records = _ingest(spark, folder)
+    return running.run_watermark_dedup(spark, records, paths)
+
+
+def stream_whatif_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """What-if totals kept current as base and override facts stream in."""
+    from pnlscope.streaming import running
+    ingest, paths, records = _ingest(spark, folder)
+    ingest.supervise(spark, [ingest.start_fact_query(records, paths)])
+    return running.run_whatif_totals(spark, paths)
+
+
+def message_rate_by_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, bytes and rejects per minute, computed over the stream."""
+    from pnlscope.streaming import running
+    _, paths, records = _ingest(spark, folder)
+    return running.run_rate_by_minute(spark, records, paths)

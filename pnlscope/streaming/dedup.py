@@ -1,16 +1,20 @@
 """Stateful first-arrival deduplication of the parsed record stream.
 
-State is kept per identity in Spark's state store (RocksDB when configured),
-checkpointed with the query, so a restart resumes with every identity it has
-already seen.  Within one micro-batch the winner is chosen by arrival order:
-the lowest offset within a topic partition, and across partitions the
-earliest timestamp, then the lowest partition and offset.  Across
-micro-batches the first one seen wins, forever.
-
-Spark's built-in ``dropDuplicates`` keeps whichever copy of a micro-batch
-reaches the state first, which depends on shuffle fetch order; the grouped
-state function below makes the choice explicit.  It receives only the rows
-of one identity in one micro-batch, which the trigger size bounds.
+Each micro-batch is shuffled by identity (a stateless repartition), so all
+of an identity's copies in the batch meet in one task.  A vectorized pandas
+step per task picks the arrival-order winner: the lowest offset within a
+topic partition, and across partitions the earliest timestamp, then the
+lowest partition and offset.  Spark's built-in streaming ``dropDuplicates``
+then keeps, per identity and forever, the first winner it sees; its state
+lives in the state store (RocksDB when configured) and is checkpointed, so a
+restart resumes with every identity already seen.
+
+Only one row per identity reaches the state in a micro-batch, so the choice
+never depends on shuffle fetch order.  A task holds its share of one
+micro-batch; ``maxOffsetsPerTrigger`` bounds it.
+
+``first_arrivals_with_counts`` is the variant with per-identity state in a
+grouped pandas function, used when the number of dropped copies matters.
 """
 
 from __future__ import annotations
@@ -74,7 +78,7 @@ def _first_seen(key: tuple, batches: Iterator[pd.DataFrame],
     yield _first_row(rows)[_COLUMNS].assign(kind=FACT_KIND, dropped=n - 1)
 
 
-def first_arrivals(parsed: DataFrame) -> DataFrame:
+def first_arrivals_with_counts(parsed: DataFrame) -> DataFrame:
     """Stateful dedup of parsed facts (``reason`` null) by identity.
 
     Output rows are either the identity's first arrival (``kind = 'fact'``,
@@ -92,3 +96,40 @@ def first_arrivals(parsed: DataFrame) -> DataFrame:
 def only_facts(arrivals: DataFrame) -> DataFrame:
     from pnlscope.schema import FACT_COLUMNS
     return arrivals.filter(F.col("kind") == FACT_KIND).select(*FACT_COLUMNS)
+
+
+WINNER_SCHEMA = (
+    "busDate string, dealId string, prodId string, portFolioId string, scenarioId int, "
+    "pnl_text string, baseOrWhatIf string, uid string, eventTime timestamp, "
+    "partition int, offset bigint, dropped bigint"
+)
+
+
+def _batch_winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Arrival-order winner of every identity among one task's rows."""
+    frames = [f for f in batches if len(f)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    copies = rows.groupby(IDENTITY, sort=False)["offset"].transform("size")
+    rows = rows.assign(dropped=copies - 1)
+    firsts = rows.sort_values(["partition", "offset"], kind="stable").drop_duplicates(
+        IDENTITY + ["partition"], keep="first")
+    winners = firsts.sort_values(["eventTime", "partition", "offset"], kind="stable") \
+        .drop_duplicates(IDENTITY, keep="first")
+    yield winners[_COLUMNS + ["dropped"]]
+
+
+def first_arrivals(parsed: DataFrame) -> DataFrame:
+    """Facts of parsed records (``reason`` null), each identity's first arrival.
+
+    Columns: the fact columns plus ``partition``, ``offset`` and ``dropped``
+    (copies of the identity in the winner's micro-batch).
+    """
+    ship_package(parsed.sparkSession)
+    facts = parsed.filter(F.col("reason").isNull()).withColumn(
+        "pnl_text", F.col("pnl").cast("string")).select(*_COLUMNS)
+    winners = facts.repartition(*IDENTITY).mapInPandas(_batch_winners, WINNER_SCHEMA)
+    return (winners.dropDuplicates(IDENTITY)
+            .withColumn("pnl", F.col("pnl_text").cast("float")).drop("pnl_text")
+            .withColumn("kind", F.lit(FACT_KIND)))
