@@ -19,19 +19,19 @@ from pyspark.sql import functions as F
 
 from pnlscope.schema import BASE_TAG, BUSINESS_KEY, WHATIF_TAG
 
-_TAG = F.col("baseOrWhatIf")
+TAG_COLUMN = "baseOrWhatIf"
 
 
 # ------------------------------------------------------------ slices --
 
 def base_slice(facts: DataFrame) -> DataFrame:
     """Rows tagged exactly BASE (case and spaces matter)."""
-    return facts.filter(_TAG == F.lit(BASE_TAG))
+    return facts.filter(F.col(TAG_COLUMN) == F.lit(BASE_TAG))
 
 
 def whatif_slice(facts: DataFrame) -> DataFrame:
     """Rows tagged exactly WHATIF, amount renamed ``whatIfPnl``."""
-    return facts.filter(_TAG == F.lit(WHATIF_TAG)).withColumnRenamed("pnl", "whatIfPnl")
+    return facts.filter(F.col(TAG_COLUMN) == F.lit(WHATIF_TAG)).withColumnRenamed("pnl", "whatIfPnl")
 
 
 def whatif_join(base: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -61,10 +61,10 @@ def business_key_view(store: DataFrame) -> DataFrame:
     tags are read; the filter reaches the Parquet scan.
     """
     def first(tag: str):
-        return F.min(F.when(_TAG == F.lit(tag), F.struct("eventTime", "pnl", "uid")))
+        return F.min(F.when(F.col(TAG_COLUMN) == F.lit(tag), F.struct("eventTime", "pnl", "uid")))
 
     return (
-        store.filter(_TAG.isin(BASE_TAG, WHATIF_TAG))
+        store.filter(F.col(TAG_COLUMN).isin(BASE_TAG, WHATIF_TAG))
         .groupBy(*BUSINESS_KEY)
         .agg(first(BASE_TAG).alias("_b"), first(WHATIF_TAG).alias("_w"))
         .select(
@@ -155,8 +155,8 @@ def stage_counts(store: DataFrame) -> DataFrame:
     per_key = store.groupBy(*BUSINESS_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("baseOrWhatIf").alias("facts"),
-        (F.count_if(_TAG == F.lit(BASE_TAG)) > 0).alias("has_base"),
-        (F.count_if(_TAG == F.lit(WHATIF_TAG)) > 0).alias("has_whatif"),
+        (F.count_if(F.col(TAG_COLUMN) == F.lit(BASE_TAG)) > 0).alias("has_base"),
+        (F.count_if(F.col(TAG_COLUMN) == F.lit(WHATIF_TAG)) > 0).alias("has_whatif"),
     )
     base_rows = F.count_if("has_base")
     return per_key.agg(
