@@ -384,3 +384,18 @@ def message_rate_by_minute_stream(spark: SparkSession, folder: str) -> DataFrame
     from pnlscope.streaming import running
     _, paths, records = _ingest(spark, folder)
     return running.run_rate_by_minute(spark, records, paths)
+
+
+# -------------------------------------------------------------- models --
+
+
+def scenario_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenarios clustered by how they hit the portfolios."""
+    from pnlscope.operators import models
+    return models.scenario_clustering(base_slice(spark, folder))
+
+
+def pnl_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Base valuations far from their deal's usual scenario P&L."""
+    from pnlscope.operators import models
+    return models.pnl_anomalies(base_slice(spark, folder))
