@@ -88,3 +88,16 @@ def conflicting_resends(records: DataFrame) -> DataFrame:
         F.col("pnl").alias("kept_pnl"),
         "last_pnl",
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``pnl_facts`` view: the earliest
+# stored version of every identity.
+DEDUP_FACTS_SQL = """
+SELECT busDate, dealId, prodId, portFolioId, scenarioId, pnl, baseOrWhatIf, uid, eventTime
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY busDate, dealId, prodId, portFolioId, scenarioId, baseOrWhatIf
+    ORDER BY eventTime, pnl, uid) AS rn
+  FROM pnl_facts)
+WHERE rn = 1
+"""

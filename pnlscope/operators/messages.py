@@ -218,3 +218,89 @@ def deal_publish_sessions(messages: DataFrame, gap: str = "5 minutes") -> DataFr
         )
         .select("key", "session_start", "session_end", "records")
     )
+
+
+# Reference SQL (DuckDB dialect) over ``pnl_messages`` and ``pnl_lines`` views.
+_PARSED = """
+WITH decoded AS (
+  SELECT partition, "offset", timestamp, decode(value) AS text FROM pnl_messages),
+split AS (SELECT *, string_split(text, ',') AS f FROM decoded),
+typed AS (
+  SELECT *,
+    regexp_replace(f[5], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS s_txt,
+    regexp_replace(f[6], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS p_txt
+  FROM split),
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(s_txt, '[+-]?[0-9]+') THEN TRY_CAST(s_txt AS INTEGER) END AS sid,
+    CASE WHEN regexp_full_match(p_txt,
+      '[+-]?(NaN|Infinity|([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)')
+      THEN TRY_CAST(p_txt AS FLOAT) END AS amount
+  FROM typed),
+judged AS (
+  SELECT *, CASE WHEN text IS NULL THEN 'null_value'
+                 WHEN len(f) <> 7 THEN 'field_count'
+                 WHEN sid IS NULL THEN 'bad_scenario'
+                 WHEN amount IS NULL THEN 'bad_pnl' END AS reason
+  FROM parsed)
+"""
+
+PARSE_FACTS_SQL = _PARSED + """
+SELECT partition, "offset", f[1] AS busDate, f[2] AS dealId, f[3] AS prodId, f[4] AS portFolioId,
+       sid AS scenarioId, amount AS pnl, f[7] AS baseOrWhatIf,
+       f[1] || f[2] || f[3] || f[4] || f[5] || f[7] AS uid, timestamp AS eventTime
+FROM judged WHERE reason IS NULL
+"""
+
+PARSE_REJECTS_SQL = _PARSED + """
+SELECT partition, "offset", text AS value, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+KEY_VALUE_MISMATCH_SQL = """
+SELECT partition, "offset", decode(key) AS key,
+       CASE WHEN len(string_split(decode(value), ',')) >= 2
+            THEN string_split(decode(value), ',')[2] END AS deal_in_value
+FROM pnl_messages
+WHERE key IS NULL OR value IS NULL OR len(string_split(decode(value), ',')) < 2
+   OR decode(key) <> string_split(decode(value), ',')[2]
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, count(*) AS copies,
+       min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM pnl_messages WHERE value IS NOT NULL
+GROUP BY key, value HAVING count(*) > 1
+"""
+
+LATE_MESSAGES_SQL = """
+WITH seen AS (
+  SELECT partition, "offset", timestamp,
+         max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen
+  FROM pnl_messages)
+SELECT partition, "offset", timestamp, max_seen,
+       epoch_ms(max_seen) - epoch_ms(timestamp) AS lag_ms
+FROM seen WHERE epoch_us(max_seen) - epoch_us(timestamp) > 60000000
+"""
+
+PARTITION_OFFSETS_SUMMARY_SQL = """
+WITH stepped AS (
+  SELECT *, lag(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev
+  FROM pnl_messages)
+SELECT topic, partition, count(*) AS records, min("offset") AS min_offset,
+       max("offset") AS max_offset, min(timestamp) AS min_timestamp,
+       max(timestamp) AS max_timestamp, count(*) FILTER (WHERE timestamp < prev) AS backwards
+FROM stepped GROUP BY topic, partition
+"""
+
+TAG_AND_KEY_SQL = """
+SELECT path, line_no,
+       CASE WHEN len(string_split(value, ',')) >= 2 THEN string_split(value, ',')[2] END AS key,
+       value || ',WHATIF' AS value
+FROM pnl_lines
+"""
+
+SCAN_LINES_SQL = """
+SELECT path, line_no, value FROM pnl_lines
+WHERE starts_with(string_split(path, '/')[-1], 'base_')
+"""

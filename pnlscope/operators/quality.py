@@ -115,3 +115,34 @@ __all__ = [
     "invalid_business_dates", "identity_collisions", "portfolio_code_variants",
     "input_file_audit", "published_count", "checked_tag",
 ]
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+UNKNOWN_TAGS_SQL = """
+SELECT baseOrWhatIf AS tag, count(*) AS rows, count(DISTINCT portFolioId) AS portfolios
+FROM pnl_facts WHERE baseOrWhatIf NOT IN ('BASE', 'WHATIF') GROUP BY baseOrWhatIf
+"""
+
+IDENTITY_COLLISIONS_SQL = """
+SELECT uid, count(DISTINCT (busDate, dealId, prodId, portFolioId, scenarioId, baseOrWhatIf))
+         AS identities, count(*) AS rows
+FROM pnl_facts GROUP BY uid
+HAVING count(DISTINCT (busDate, dealId, prodId, portFolioId, scenarioId, baseOrWhatIf)) >= 2
+"""
+
+INVALID_BUSINESS_DATES_SQL = """
+SELECT busDate AS bus_date, count(*) AS rows FROM pnl_facts
+WHERE NOT (regexp_full_match(busDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           AND try_strptime(busDate, '%Y-%m-%d') IS NOT NULL
+           AND strftime(try_strptime(busDate, '%Y-%m-%d'), '%Y-%m-%d') = busDate)
+GROUP BY busDate
+"""
+
+PUBLISHED_COUNT_SQL = """
+SELECT CASE WHEN starts_with(string_split(path, '/')[-1], 'base_') THEN 'BASE' ELSE 'WHATIF' END
+         AS tag, count(*) AS messages
+FROM pnl_lines
+WHERE starts_with(string_split(path, '/')[-1], 'base_')
+   OR starts_with(string_split(path, '/')[-1], 'whatif_')
+GROUP BY 1
+"""

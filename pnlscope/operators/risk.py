@@ -175,3 +175,66 @@ def portfolio_correlation(totals: DataFrame, min_scenarios: int = 3) -> DataFram
     corr = F.when(F.col("_flat_x") | F.col("_flat_y"), F.lit(None).cast("double")).otherwise(
         F.col("_r"))
     return stats.select("portfolio_a", "portfolio_b", "scenarios", corr.alias("correlation"))
+
+
+# Reference SQL (DuckDB dialect) over a ``base_totals`` view holding
+# ``portfolio_id, scenario_id, sum_pnl``.
+WORST_SCENARIOS_SQL = """
+SELECT portfolio_id, CAST(rank AS INTEGER) AS rank, scenario_id, sum_pnl FROM (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY sum_pnl, scenario_id) AS rank
+  FROM base_totals) WHERE rank <= 5
+"""
+
+_TAIL = """
+WITH finite AS (SELECT * FROM base_totals WHERE NOT isnan(sum_pnl)),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY sum_pnl, scenario_id) AS i,
+         count(*) OVER (PARTITION BY portfolio_id) AS n
+  FROM finite),
+tail AS (SELECT *, greatest(1, (5 * n + 99) // 100) AS k FROM numbered)
+"""
+
+PORTFOLIO_VAR_SQL = _TAIL + """
+SELECT portfolio_id, n AS scenarios, -sum_pnl AS var_95 FROM tail WHERE i = k
+"""
+
+PORTFOLIO_EXPECTED_SHORTFALL_SQL = _TAIL + """
+SELECT portfolio_id, any_value(n) AS scenarios, -avg(sum_pnl) AS es_95
+FROM tail WHERE i <= k GROUP BY portfolio_id
+"""
+
+DAILY_PNL_CHANGE_SQL = """
+SELECT portfolio_id, scenario_id, bus_date, sum_pnl,
+       lag(bus_date) OVER w AS prev_bus_date, sum_pnl - lag(sum_pnl) OVER w AS change
+FROM totals_by_business_date
+WINDOW w AS (PARTITION BY portfolio_id, scenario_id ORDER BY bus_date)
+"""
+
+PORTFOLIO_CORRELATION_SQL = """
+WITH finite AS (SELECT * FROM base_totals WHERE NOT isnan(sum_pnl))
+SELECT a.portfolio_id AS portfolio_a, b.portfolio_id AS portfolio_b, count(*) AS scenarios,
+       CASE WHEN var_pop(a.sum_pnl) = 0 OR var_pop(b.sum_pnl) = 0 THEN NULL
+            ELSE corr(a.sum_pnl, b.sum_pnl) END AS correlation
+FROM finite a JOIN finite b ON a.scenario_id = b.scenario_id AND a.portfolio_id < b.portfolio_id
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+
+def over_view(name: str, view_sql: str, sql: str) -> str:
+    """``sql`` with ``name`` defined as a common table expression."""
+    body = sql.lstrip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {name} AS ({view_sql}),{body[4:]}"
+    return f"WITH {name} AS ({view_sql})\n{body}"
+
+
+def _from_facts(sql: str) -> str:
+    from pnlscope.operators.scenarios import BASE_TOTALS_SQL
+    return over_view("base_totals", BASE_TOTALS_SQL, sql)
+
+
+# The same views straight from the ``pnl_facts`` table.
+WORST_SCENARIOS_FACTS_SQL = _from_facts(WORST_SCENARIOS_SQL)
+PORTFOLIO_VAR_FACTS_SQL = _from_facts(PORTFOLIO_VAR_SQL)
+PORTFOLIO_EXPECTED_SHORTFALL_FACTS_SQL = _from_facts(PORTFOLIO_EXPECTED_SHORTFALL_SQL)
+PORTFOLIO_CORRELATION_FACTS_SQL = _from_facts(PORTFOLIO_CORRELATION_SQL)

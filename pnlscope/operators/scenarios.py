@@ -185,3 +185,71 @@ def override_coverage(view: DataFrame) -> DataFrame:
         F.count_if(has_base & has_whatif & (F.col("whatif_pnl") == 0)).alias("zero_overrides"),
         F.count_if(has_whatif & ~has_base).alias("orphan_whatifs"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``pnl_facts`` view.
+_DEDUP = """
+WITH facts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY busDate, dealId, prodId, portFolioId, scenarioId, baseOrWhatIf
+      ORDER BY eventTime, pnl, uid) AS rn
+    FROM pnl_facts) WHERE rn = 1),
+base AS (SELECT * FROM facts WHERE baseOrWhatIf = 'BASE'),
+overrides AS (SELECT * FROM facts WHERE baseOrWhatIf = 'WHATIF'),
+joined AS (
+  SELECT b.busDate, b.dealId, b.prodId, b.portFolioId, b.scenarioId, b.pnl, w.pnl AS whatIfPnl
+  FROM base b LEFT JOIN overrides w
+    ON b.busDate = w.busDate AND b.dealId = w.dealId AND b.prodId = w.prodId
+   AND b.portFolioId = w.portFolioId AND b.scenarioId = w.scenarioId)
+"""
+
+BASE_TOTALS_SQL = _DEDUP + """
+SELECT portFolioId AS portfolio_id, scenarioId AS scenario_id, sum(CAST(pnl AS DOUBLE)) AS sum_pnl
+FROM base GROUP BY ALL
+"""
+
+WHATIF_TOTALS_SQL = _DEDUP + """
+SELECT portFolioId AS portfolio_id, scenarioId AS scenario_id,
+       sum(CAST(coalesce(whatIfPnl, pnl) AS DOUBLE)) AS sum_pnl
+FROM joined GROUP BY ALL
+"""
+
+WHATIF_JOIN_SQL = _DEDUP + "SELECT * FROM joined"
+
+STAGE_COUNTS_SQL = _DEDUP + """
+SELECT (SELECT count(*) FROM pnl_facts) AS store_rows, (SELECT count(*) FROM facts) AS facts,
+       (SELECT count(*) FROM base) AS base_rows, (SELECT count(*) FROM overrides) AS whatif_rows,
+       (SELECT count(*) FROM joined) AS joined_rows,
+       (SELECT count(*) FROM joined WHERE whatIfPnl IS NOT NULL) AS overridden_rows
+"""
+
+ORPHAN_WHATIF_ROWS_SQL = _DEDUP + """
+SELECT w.busDate, w.dealId, w.prodId, w.portFolioId, w.scenarioId, w.pnl AS whatIfPnl, w.eventTime
+FROM overrides w ANTI JOIN base b
+  ON b.busDate = w.busDate AND b.dealId = w.dealId AND b.prodId = w.prodId
+ AND b.portFolioId = w.portFolioId AND b.scenarioId = w.scenarioId
+"""
+
+TOTALS_BY_BUSINESS_DATE_SQL = _DEDUP + """
+SELECT portFolioId AS portfolio_id, scenarioId AS scenario_id, busDate AS bus_date,
+       sum(CAST(pnl AS DOUBLE)) AS sum_pnl
+FROM base GROUP BY ALL
+"""
+
+PRODUCT_ROLLUP_SQL = _DEDUP + """
+SELECT CASE grouping(portFolioId, prodId) WHEN 0 THEN 'product' WHEN 1 THEN 'portfolio'
+            ELSE 'book' END AS level,
+       portFolioId AS portfolio_id, prodId AS prod_id, scenarioId AS scenario_id,
+       sum(CAST(pnl AS DOUBLE)) AS sum_pnl
+FROM base
+GROUP BY GROUPING SETS ((portFolioId, prodId, scenarioId), (portFolioId, scenarioId), (scenarioId))
+"""
+
+WHATIF_DELTA_SQL = _DEDUP + """
+SELECT portFolioId AS portfolio_id, scenarioId AS scenario_id,
+       sum(CAST(pnl AS DOUBLE)) AS base_pnl,
+       sum(CAST(coalesce(whatIfPnl, pnl) AS DOUBLE)) AS whatif_pnl,
+       sum(CAST(coalesce(whatIfPnl, pnl) AS DOUBLE)) - sum(CAST(pnl AS DOUBLE)) AS delta_pnl
+FROM joined GROUP BY ALL
+"""
