@@ -40,10 +40,11 @@ def scenario_pnl_vector(totals: DataFrame) -> DataFrame:
     most one total per scenario, so each collected list is bounded by M.
     """
     m = totals.select(F.max("scenario_id")).scalar()
-    positive = totals.filter(F.col("scenario_id") >= 1)
-    per_portfolio = positive.groupBy("portfolio_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("scenario_id", "sum_pnl"))).alias("_m"),
-        F.count("sum_pnl").alias("scenarios"),
+    positive = F.col("scenario_id") >= 1
+    per_portfolio = totals.groupBy("portfolio_id").agg(
+        F.map_from_entries(F.collect_list(
+            F.when(positive, F.struct("scenario_id", "sum_pnl")))).alias("_m"),
+        F.count(F.when(positive, F.col("sum_pnl"))).alias("scenarios"),
     )
     indices = F.when(m >= 1, F.sequence(F.lit(1), m)).otherwise(F.array().cast("array<int>"))
     # Positions are materialised as a column first: Spark evaluates the

@@ -169,6 +169,53 @@ def stage_counts(store: DataFrame) -> DataFrame:
     )
 
 
+def whatif_run(store: DataFrame) -> DataFrame:
+    """Totals and stage counts of a what-if run from one grouping of the store.
+
+    The store is grouped once by business key (all tags), then per portfolio
+    and scenario; the result has one row per group with the overlaid
+    ``sum_pnl`` and the row counts of each stage.  It is small (one row per
+    portfolio and scenario), so the stage counts and the totals table are
+    both read from it without touching the store again.
+    """
+    def first(tag: str):
+        return F.min(F.when(F.col(TAG_COLUMN) == F.lit(tag), F.struct("eventTime", "pnl")))
+
+    per_key = store.groupBy(*BUSINESS_KEY).agg(
+        first(BASE_TAG).alias("_b"), first(WHATIF_TAG).alias("_w"),
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct(TAG_COLUMN).alias("_facts"))
+    has_base, has_whatif = F.col("_b").isNotNull(), F.col("_w").isNotNull()
+    fused = F.when(has_base, F.coalesce(F.col("_w.pnl"), F.col("_b.pnl")).cast("double"))
+    return per_key.groupBy(
+        F.col("portFolioId").alias("portfolio_id"), F.col("scenarioId").alias("scenario_id")
+    ).agg(
+        F.sum(fused).alias("sum_pnl"),
+        F.sum("_rows").alias("store_rows"),
+        F.sum("_facts").alias("facts"),
+        F.count_if(has_base).alias("base_rows"),
+        F.count_if(has_whatif).alias("whatif_rows"),
+        F.count_if(has_base & has_whatif).alias("overridden_rows"),
+    )
+
+
+def run_stage_counts(run: DataFrame) -> DataFrame:
+    """The one-row stage summary of a ``whatif_run`` result."""
+    base_rows = F.coalesce(F.sum("base_rows"), F.lit(0)).cast("long")
+    return run.agg(
+        F.coalesce(F.sum("store_rows"), F.lit(0)).cast("long").alias("store_rows"),
+        F.coalesce(F.sum("facts"), F.lit(0)).cast("long").alias("facts"),
+        base_rows.alias("base_rows"),
+        F.coalesce(F.sum("whatif_rows"), F.lit(0)).cast("long").alias("whatif_rows"),
+        base_rows.alias("joined_rows"),
+        F.coalesce(F.sum("overridden_rows"), F.lit(0)).cast("long").alias("overridden_rows"),
+    )
+
+
+def run_totals(run: DataFrame) -> DataFrame:
+    """The what-if totals table of a ``whatif_run`` result."""
+    return run.filter(F.col("base_rows") > 0).select("portfolio_id", "scenario_id", "sum_pnl")
+
+
 def orphan_whatif_rows(view: DataFrame) -> DataFrame:
     """What-if facts whose business key has no base fact."""
     return view.filter(F.col("whatif_time").isNotNull() & F.col("base_time").isNull()).select(

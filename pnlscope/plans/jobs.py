@@ -18,6 +18,7 @@ from pnlscope.operators import dedup, drilldown, messages, scenarios
 from pnlscope.schema import (DRILLDOWN_KEY, DRILLDOWN_SCHEMA, FACT_COLUMNS,
                              FACT_SCHEMA, IDENTITY, REQUEST_SCHEMA,
                              TOTALS_KEY, TOTALS_SCHEMA)
+from pnlscope.session import checkpoint_root
 from pnlscope.sources import tables
 from pnlscope.sources.versioned import VersionedTable
 
@@ -114,12 +115,18 @@ class WhatIfReport:
 
 
 def whatif_job(spark: SparkSession, store: DataFrame, totals_root: str) -> WhatIfReport:
-    """Recompute what-if totals from the store and replace the totals table."""
-    counts = scenarios.stage_counts(store).first().asDict()
+    """Recompute what-if totals from the store and replace the totals table.
+
+    One pass over the store yields a small per-group result, which is
+    checkpointed to shared storage; the stage counts, the key check and the
+    table write all read that instead of recomputing the store.
+    """
+    checkpoint_root(spark)
+    run = scenarios.whatif_run(store).checkpoint()
+    counts = scenarios.run_stage_counts(run).first().asDict()
     log.info("what-if stage counts: %s", counts)
-    totals = scenarios.whatif_totals(scenarios.whatif_fuse(scenarios.overlay_join(store)))
     table = VersionedTable(spark, totals_root, TOTALS_SCHEMA)
-    version = sinks.replace(table, totals, TOTALS_KEY)
+    version = sinks.replace(table, scenarios.run_totals(run), TOTALS_KEY)
     return WhatIfReport(table.read(version), counts, version)
 
 

@@ -65,3 +65,17 @@ def test_daily_change_matches_reference_sql(spark, medium):
     expected = duck(medium, risk.DAILY_PNL_CHANGE_SQL, {"totals_by_business_date": by_date})
     assert_same(catalog.daily_pnl_change(spark, medium), expected,
                 ["portfolio_id", "scenario_id", "bus_date"], rel=1e-7)
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_whatif_job_totals_and_counts(spark, request, scale):
+    from pnlscope.plans import jobs
+    from pnlscope.session import new_work_dir
+    from pnlscope.sources import tables
+    folder = request.getfixturevalue(scale)
+    report = jobs.whatif_job(spark, tables.facts_table(spark, folder),
+                             f"{new_work_dir(spark, 'test-whatif')}/aggr")
+    assert_same(report.totals, duck(folder, scenarios.WHATIF_TOTALS_SQL),
+                ["portfolio_id", "scenario_id"])
+    expected = duck(folder, scenarios.STAGE_COUNTS_SQL).iloc[0].to_dict()
+    assert {k: int(v) for k, v in expected.items()} == report.stage_counts
