@@ -53,7 +53,7 @@ _TOKEN = re.compile(
     re.S,
 )
 
-REQUESTS_PER_SCAN = 128
+REQUESTS_PER_SCAN = 256
 
 
 def _is_unsafe(text: str) -> bool:
@@ -244,8 +244,10 @@ def run_requests(spark: SparkSession, base: DataFrame, accepted: list[Request],
     """Answer requests in shared scans, isolating any that fail on the data.
 
     Each scan's totals are written under the session's checkpoint folder and
-    read back, so the returned DataFrame no longer depends on the scans and a
-    failed request costs a retry of its half, not of the whole queue.
+    read back, so the returned DataFrame no longer depends on the scans.  A
+    request that fails on every row (a bad literal cast, say) stops its scan
+    at the first row of each task, so isolating it is cheap; the error names
+    the failing fragment, and only its requests are retried alone.
     """
     work = new_work_dir(spark, "drilldown")
     parts: list[str] = []
@@ -262,8 +264,6 @@ def run_requests(spark: SparkSession, base: DataFrame, accepted: list[Request],
                 return
             suspects = _suspects(error, batch)
             if suspects and len(suspects) < len(batch):
-                # The error names the fragment that failed: try its
-                # requests alone and the others together again.
                 for r in suspects:
                     attempt([r])
                 attempt([r for r in batch if r not in suspects])
