@@ -51,10 +51,12 @@ def read_input_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Files are read as ordinary splits, so a large file is spread over many
     tasks.  Line numbers come from a two-level count: each split numbers its
     own lines, and the line counts of the earlier splits of the same file
-    (a table of one row per split) give its starting number.
+    (a table of one row per split) give its starting number.  Lines end at a
+    line feed only, so a carriage return stays part of its line; the line
+    reader drops a UTF-8 byte-order mark at the start of a file.
     """
     raw = (
-        spark.read.text(paths)
+        spark.read.option("lineSep", "\n").text(paths)
         .select(
             F.input_file_name().alias("path"),
             F.input_file_block_start().alias("block"),

@@ -110,10 +110,15 @@ def totals_writer(spark: SparkSession, paths: IngestPaths):
         version = batch_id + 1
         earlier = [v for v in table.versions() if v < version]
         base_version = earlier[-1] if earlier else 0
-        changed = changed.select(*TOTALS_SCHEMA.fieldNames())
-        sinks.upsert(table, changed, TOTALS_KEY, version=version, base_version=base_version)
-        (changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{paths.changes}/batch_id={batch_id}"))
+        # The changed groups are read three times (key check, upsert,
+        # changelog); keeping them avoids re-running the micro-batch.
+        changed = changed.select(*TOTALS_SCHEMA.fieldNames()).persist()
+        try:
+            sinks.upsert(table, changed, TOTALS_KEY, version=version, base_version=base_version)
+            (changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").parquet(f"{paths.changes}/batch_id={batch_id}"))
+        finally:
+            changed.unpersist()
 
     return write
 
