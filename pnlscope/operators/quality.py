@@ -86,17 +86,24 @@ def input_file_audit(lines: DataFrame) -> DataFrame:
     """Per input file: lines, blank, header, unparsable and repeated lines.
 
     ``bad_lines`` applies the topic parse rules to each line with a comma and
-    the file's tag appended, exactly as the publisher would send it.
+    the file's tag appended, exactly as the publisher would send it.  Lines
+    are first folded per file and text, so each distinct line is judged once
+    and a file holding a third of all lines is spread over many tasks before
+    its per-file totals are summed.
     """
+    per_text = lines.groupBy("path", "value").agg(F.count(F.lit(1)).alias("_n"))
     tag = file_tag(F.col("path"))
     message = F.concat(F.col("value"), F.lit(","), tag)
-    return lines.groupBy("path").agg(
+    n = F.col("_n")
+    zero = F.lit(0).cast("long")
+    return per_text.groupBy("path").agg(
         F.first(file_kind(F.col("path"))).alias("kind"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(trim_edges(F.col("value")) == "").alias("blank_lines"),
-        F.count_if(first_field_without_bom(F.col("value")) == "busDate").alias("header_lines"),
-        F.count_if(reject_reason(message).isNotNull()).alias("bad_lines"),
-        (F.count(F.lit(1)) - F.count_distinct("value")).alias("repeated_lines"),
+        F.sum(n).alias("lines"),
+        F.sum(F.when(trim_edges(F.col("value")) == "", n).otherwise(zero)).alias("blank_lines"),
+        F.sum(F.when(first_field_without_bom(F.col("value")) == "busDate", n)
+              .otherwise(zero)).alias("header_lines"),
+        F.sum(F.when(reject_reason(message).isNotNull(), n).otherwise(zero)).alias("bad_lines"),
+        (F.sum(n) - F.count(F.lit(1))).alias("repeated_lines"),
     )
 
 
@@ -146,3 +153,32 @@ WHERE starts_with(string_split(path, '/')[-1], 'base_')
    OR starts_with(string_split(path, '/')[-1], 'whatif_')
 GROUP BY 1
 """
+
+
+INPUT_FILE_AUDIT_SQL = """
+WITH judged AS (
+  SELECT path, value,
+         CASE WHEN starts_with(string_split(path, '/')[-1], 'base_') THEN 'base' ELSE 'whatif' END
+           AS kind,
+         string_split(value || ',' ||
+           CASE WHEN starts_with(string_split(path, '/')[-1], 'base_') THEN 'BASE' ELSE 'WHATIF' END,
+           ',') AS f
+  FROM pnl_lines),
+checked AS (
+  SELECT *,
+    regexp_replace(f[5], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS s_txt,
+    regexp_replace(f[6], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS p_txt
+  FROM judged)
+SELECT path, any_value(kind) AS kind, count(*) AS lines,
+       count(*) FILTER (WHERE regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') = '')
+         AS blank_lines,
+       count(*) FILTER (WHERE string_split(regexp_replace(value, '^\\x{FEFF}', ''), ',')[1] = 'busDate')
+         AS header_lines,
+       count(*) FILTER (WHERE len(f) <> 7
+         OR NOT regexp_full_match(s_txt, '[+-]?[0-9]+') OR TRY_CAST(s_txt AS INTEGER) IS NULL
+         OR NOT regexp_full_match(p_txt,
+              '[+-]?(NaN|Infinity|([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)')
+         OR TRY_CAST(p_txt AS FLOAT) IS NULL) AS bad_lines,
+       count(*) - count(DISTINCT value) AS repeated_lines
+FROM checked GROUP BY path
+"""

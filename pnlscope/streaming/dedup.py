@@ -1,8 +1,10 @@
 """Stateful first-arrival deduplication of the parsed record stream.
 
-Each micro-batch is shuffled by identity (a stateless repartition), so all
-of an identity's copies in the batch meet in one task.  A vectorized pandas
-step per task picks the arrival-order winner: the lowest offset within a
+Each task first keeps, per identity and topic partition, only the lowest
+offset (a partial step before the shuffle).  The micro-batch is then
+shuffled by identity (a stateless repartition), so all of an identity's
+candidates meet in one task, and a vectorized pandas step picks the
+arrival-order winner: the lowest offset within a
 topic partition, and across partitions the earliest timestamp, then the
 lowest partition and offset.  Spark's built-in streaming ``dropDuplicates``
 then keeps, per identity and forever, the first winner it sees; its state
@@ -12,112 +14,61 @@ restart resumes with every identity already seen.
 Only one row per identity reaches the state in a micro-batch, so the choice
 never depends on shuffle fetch order.  A task holds its share of one
 micro-batch; ``maxOffsetsPerTrigger`` bounds it.
-
-``first_arrivals_with_counts`` is the variant with per-identity state in a
-grouped pandas function, used when the number of dropped copies matters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pnlscope.schema import IDENTITY
+from pnlscope.schema import FACT_COLUMNS, IDENTITY
 from pnlscope.session import ship_package
 
-FACT_KIND = "fact"
-DROPPED_KIND = "dropped"
+_COLUMNS = ["busDate", "dealId", "prodId", "portFolioId", "scenarioId", "pnl_text",
+            "baseOrWhatIf", "uid", "eventTime", "partition", "offset"]
 
 # The amount crosses into Python as its exact text: Arrow would turn a NaN
 # amount into a null, and Spark's float text reads back bit for bit.
-OUTPUT_SCHEMA = (
+WINNER_SCHEMA = (
     "busDate string, dealId string, prodId string, portFolioId string, scenarioId int, "
     "pnl_text string, baseOrWhatIf string, uid string, eventTime timestamp, "
-    "partition int, offset bigint, kind string, dropped bigint"
+    "partition int, offset bigint, copies bigint"
 )
-STATE_SCHEMA = "copies bigint"
 
-_COLUMNS = ["busDate", "dealId", "prodId", "portFolioId", "scenarioId", "pnl_text",
-            "baseOrWhatIf", "uid", "eventTime", "partition", "offset"]
 
+def _partition_firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Partial step: each (identity, topic partition)'s lowest offset in a task.
 
-def _first_row(rows: pd.DataFrame) -> pd.DataFrame:
-    """The arrival-order winner among one identity's rows of a micro-batch."""
-    if len(rows) == 1:
-        return rows
-    part = rows["partition"].to_numpy()
-    offs = rows["offset"].to_numpy()
-    # Each partition's lowest offset is its candidate ...
-    order = np.lexsort((offs, part))
-    keep = np.ones(len(order), dtype=bool)
-    keep[1:] = part[order][1:] != part[order][:-1]
-    candidates = order[keep]
-    # ... and the earliest candidate by (timestamp, partition, offset) wins.
-    times = rows["eventTime"].to_numpy()[candidates]
-    best = candidates[np.lexsort((offs[candidates], part[candidates], times))[0]]
-    return rows.iloc[[best]]
-
-
-def _first_seen(key: tuple, batches: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    n = len(rows)
-    if state.exists:
-        (seen,) = state.get
-        state.update((seen + n,))
-        out = rows.iloc[[0]][_COLUMNS].assign(kind=DROPPED_KIND, dropped=n)
-        yield out
-        return
-    state.update((n,))
-    yield _first_row(rows)[_COLUMNS].assign(kind=FACT_KIND, dropped=n - 1)
-
-
-def first_arrivals_with_counts(parsed: DataFrame) -> DataFrame:
-    """Stateful dedup of parsed facts (``reason`` null) by identity.
-
-    Output rows are either the identity's first arrival (``kind = 'fact'``,
-    ``dropped`` = copies of the same micro-batch) or, for later micro-batches,
-    a count of further copies dropped (``kind = 'dropped'``).
+    Runs before the shuffle, so copies of one identity inside a task (a
+    redelivery storm) leave it as one row carrying their count.
     """
-    ship_package(parsed.sparkSession)
-    facts = parsed.filter(F.col("reason").isNull()).withColumn(
-        "pnl_text", F.col("pnl").cast("string")).select(*_COLUMNS)
-    out = facts.groupBy(*IDENTITY).applyInPandasWithState(
-        _first_seen, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return out.withColumn("pnl", F.col("pnl_text").cast("float")).drop("pnl_text")
-
-
-def only_facts(arrivals: DataFrame) -> DataFrame:
-    from pnlscope.schema import FACT_COLUMNS
-    return arrivals.filter(F.col("kind") == FACT_KIND).select(*FACT_COLUMNS)
-
-
-WINNER_SCHEMA = (
-    "busDate string, dealId string, prodId string, portFolioId string, scenarioId int, "
-    "pnl_text string, baseOrWhatIf string, uid string, eventTime timestamp, "
-    "partition int, offset bigint, dropped bigint"
-)
+    frames = [f for f in batches if len(f)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    keys = IDENTITY + ["partition"]
+    copies = rows.groupby(keys, sort=False)["offset"].transform("size")
+    firsts = rows.assign(copies=copies).sort_values("offset", kind="stable") \
+        .drop_duplicates(keys, keep="first")
+    yield firsts[_COLUMNS + ["copies"]]
 
 
 def _batch_winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Arrival-order winner of every identity among one task's rows."""
+    """Final step: the arrival-order winner of every identity in the batch."""
     frames = [f for f in batches if len(f)]
     if not frames:
         return
     rows = pd.concat(frames, ignore_index=True)
-    copies = rows.groupby(IDENTITY, sort=False)["offset"].transform("size")
-    rows = rows.assign(dropped=copies - 1)
+    total = rows.groupby(IDENTITY, sort=False)["copies"].transform("sum")
+    rows = rows.assign(copies=total)
     firsts = rows.sort_values(["partition", "offset"], kind="stable").drop_duplicates(
         IDENTITY + ["partition"], keep="first")
     winners = firsts.sort_values(["eventTime", "partition", "offset"], kind="stable") \
         .drop_duplicates(IDENTITY, keep="first")
-    yield winners[_COLUMNS + ["dropped"]]
+    yield winners[_COLUMNS + ["copies"]]
 
 
 def first_arrivals(parsed: DataFrame) -> DataFrame:
@@ -129,7 +80,14 @@ def first_arrivals(parsed: DataFrame) -> DataFrame:
     ship_package(parsed.sparkSession)
     facts = parsed.filter(F.col("reason").isNull()).withColumn(
         "pnl_text", F.col("pnl").cast("string")).select(*_COLUMNS)
-    winners = facts.repartition(*IDENTITY).mapInPandas(_batch_winners, WINNER_SCHEMA)
+    partial = facts.mapInPandas(_partition_firsts, WINNER_SCHEMA)
+    winners = partial.repartition(*IDENTITY).mapInPandas(_batch_winners, WINNER_SCHEMA)
     return (winners.dropDuplicates(IDENTITY)
-            .withColumn("pnl", F.col("pnl_text").cast("float")).drop("pnl_text")
-            .withColumn("kind", F.lit(FACT_KIND)))
+            .withColumn("pnl", F.col("pnl_text").cast("float"))
+            .withColumn("dropped", F.col("copies") - 1)
+            .drop("pnl_text", "copies"))
+
+
+def only_facts(arrivals: DataFrame) -> DataFrame:
+    """The fact columns of ``first_arrivals``."""
+    return arrivals.select(*FACT_COLUMNS)

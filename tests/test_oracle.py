@@ -35,6 +35,7 @@ CASES = [
     ("identity_collisions", quality.IDENTITY_COLLISIONS_SQL, ["uid"]),
     ("invalid_business_dates", quality.INVALID_BUSINESS_DATES_SQL, ["bus_date"]),
     ("published_count", quality.PUBLISHED_COUNT_SQL, ["tag"]),
+    ("input_file_audit", quality.INPUT_FILE_AUDIT_SQL, ["path"]),
 ]
 
 
