@@ -21,16 +21,23 @@ from pyspark.sql import functions as F
 from pnlscope.schema import FACT_COLUMNS, IDENTITY
 
 
+def first_versions(facts: DataFrame, keep: tuple[str, ...] = ("pnl", "uid", "eventTime")) -> DataFrame:
+    """One row per identity: the earliest stored version's ``keep`` columns.
+
+    The winner is the smallest ``(eventTime, pnl, ...)``.  Asking only for
+    the columns a report needs lets the scan skip the others (``uid`` is the
+    widest column of the store); rows tied on time and amount give the same
+    amount whichever is kept.
+    """
+    order = ["eventTime", "pnl"] + [c for c in keep if c not in ("eventTime", "pnl")]
+    winner = F.min(F.struct(*order)).alias("_w")
+    return facts.groupBy(*IDENTITY).agg(winner).select(
+        *IDENTITY, *[F.col(f"_w.{c}").alias(c) for c in keep])
+
+
 def dedup_facts(facts: DataFrame) -> DataFrame:
     """One row per identity: the earliest stored version, columns unchanged."""
-    winner = F.min(F.struct("eventTime", "pnl", "uid")).alias("_w")
-    return facts.groupBy(*IDENTITY).agg(winner).select(
-        *IDENTITY[:5],
-        F.col("_w.pnl").alias("pnl"),
-        "baseOrWhatIf",
-        F.col("_w.uid").alias("uid"),
-        F.col("_w.eventTime").alias("eventTime"),
-    ).select(*FACT_COLUMNS)
+    return first_versions(facts).select(*FACT_COLUMNS)
 
 
 def first_arrivals(records: DataFrame, with_last: bool = False) -> DataFrame:

@@ -35,6 +35,16 @@ def base_slice(spark: SparkSession, folder: str) -> DataFrame:
     return scenarios.base_slice(dedup_facts(spark, folder))
 
 
+def base_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated BASE rows with only the key columns and the amount.
+
+    Reports that total or rank amounts read this narrower slice, so the scan
+    leaves out ``uid`` and the deduplication shuffles less.
+    """
+    facts = dedup.first_versions(tables.facts_table(spark, folder), ("pnl",))
+    return scenarios.base_slice(facts)
+
+
 def whatif_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated rows tagged exactly WHATIF, amount as ``whatIfPnl``."""
     return scenarios.whatif_slice(dedup_facts(spark, folder))
@@ -56,7 +66,7 @@ def whatif_fuse(spark: SparkSession, folder: str) -> DataFrame:
 
 def base_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Base P&L per portfolio and scenario."""
-    return scenarios.base_totals(base_slice(spark, folder))
+    return scenarios.base_totals(base_amounts(spark, folder))
 
 
 def whatif_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,12 +96,12 @@ def override_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def totals_by_business_date(spark: SparkSession, folder: str) -> DataFrame:
     """Base totals split by business-date text."""
-    return scenarios.totals_by_business_date(base_slice(spark, folder))
+    return scenarios.totals_by_business_date(base_amounts(spark, folder))
 
 
 def product_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Base totals at product, portfolio and book level."""
-    return scenarios.product_rollup(base_slice(spark, folder))
+    return scenarios.product_rollup(base_amounts(spark, folder))
 
 
 # ------------------------------------------------------------- quality --
@@ -102,11 +112,11 @@ def unknown_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.scenario_coverage(base_slice(spark, folder))
+    return quality.scenario_coverage(base_amounts(spark, folder))
 
 
 def deal_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.deal_attribute_conflicts(base_slice(spark, folder))
+    return quality.deal_attribute_conflicts(base_amounts(spark, folder))
 
 
 def invalid_business_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,11 +136,11 @@ def heavy_portfolios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_deals(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_distinct_deals(base_slice(spark, folder))
+    return sketches.approx_distinct_deals(base_amounts(spark, folder))
 
 
 def approx_pnl_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_pnl_quantiles(base_slice(spark, folder))
+    return sketches.approx_pnl_quantiles(base_amounts(spark, folder))
 
 
 # ---------------------------------------------------------------- risk --
@@ -160,11 +170,11 @@ def whatif_var_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return risk.scenario_ranking(base_slice(spark, folder))
+    return risk.scenario_ranking(base_amounts(spark, folder))
 
 
 def top_deal_contributors(spark: SparkSession, folder: str) -> DataFrame:
-    base = base_slice(spark, folder)
+    base = base_amounts(spark, folder)
     return risk.top_deal_contributors(base, risk.worst_scenarios(scenarios.base_totals(base)))
 
 
@@ -392,10 +402,10 @@ def message_rate_by_minute_stream(spark: SparkSession, folder: str) -> DataFrame
 def scenario_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Scenarios clustered by how they hit the portfolios."""
     from pnlscope.operators import models
-    return models.scenario_clustering(base_slice(spark, folder))
+    return models.scenario_clustering(base_amounts(spark, folder))
 
 
 def pnl_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     """Base valuations far from their deal's usual scenario P&L."""
     from pnlscope.operators import models
-    return models.pnl_anomalies(base_slice(spark, folder))
+    return models.pnl_anomalies(base_amounts(spark, folder))
