@@ -72,11 +72,12 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    Functions that run in Python workers (grouped-state and pandas UDFs) are
+    Functions that run in Python workers (pandas UDFs, grouped maps) are
     pickled by reference to this package.  When the package is not installed
-    on the executors, a zip of it is written under the checkpoint root and
-    added to the application's Python path.
+    on the executors, a zip of it is written to the shared checkpoint folder
+    and added to the application's Python path.
     """
+    import io
     import os
     import zipfile
 
@@ -84,19 +85,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        # Shared storage that is not a local path: build the zip locally
-        # first, then let Spark distribute it.
-        local = tempfile.mkdtemp(prefix="pnlscope-zip-")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "pnlscope.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _, names in os.walk(package_dir):
             for name in names:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = f"{new_work_dir(spark, 'pyfiles')}/pnlscope.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

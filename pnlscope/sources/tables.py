@@ -102,3 +102,28 @@ def pending_requests(requests: DataFrame) -> DataFrame:
     return requests.filter(F.col("processed") == F.lit(False)).select(
         "drilldown_request_id", "filter_condition", "drilldown_dim", "processed"
     )
+
+
+def pending_requests_jdbc(spark: SparkSession, url: str, table: str,
+                          properties: dict) -> DataFrame:
+    """Pending requests read from a database table.
+
+    The ``processed = false`` predicate is pushed to the database by the
+    JDBC source, so only pending rows cross the network.
+    """
+    return pending_requests(spark.read.jdbc(url, table, properties=properties))
+
+
+def register_views(spark: SparkSession, folder: str, store: str | None = None) -> list[str]:
+    """Expose the raw tables (and optionally a fact store) to Spark SQL by name.
+
+    Names resolve case-insensitively, so stored requests and ad hoc SQL may
+    spell fact columns freely (``portfolioId`` for ``portFolioId``).
+    """
+    names = [FACTS_TABLE, MESSAGES_TABLE, LINES_TABLE, REQUESTS_TABLE]
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    if store is not None:
+        scan_facts(spark, store).createOrReplaceTempView("fact_store")
+        names.append("fact_store")
+    return names

@@ -43,3 +43,10 @@ def test_pending_requests_skip_true_and_null(spark):
         "drilldown_request_id bigint, filter_condition string, drilldown_dim string, "
         "processed boolean")
     assert [r.drilldown_request_id for r in tables.pending_requests(requests).collect()] == [1]
+
+
+def test_views_resolve_names_case_insensitively(spark, small):
+    tables.register_views(spark, small)
+    n = spark.sql("SELECT count(*) FROM pnl_facts WHERE baseOrWhatif = 'BASE' "
+                  "AND portfolioId IS NOT NULL").first()[0]
+    assert n == tables.facts_table(spark, small).filter("baseOrWhatIf = 'BASE'").count()
