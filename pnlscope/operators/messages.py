@@ -87,6 +87,23 @@ def parse_rejects(messages: DataFrame) -> DataFrame:
     )
 
 
+def reject_summary(messages: DataFrame) -> DataFrame:
+    """Rejected records per topic partition, UTC day of record time and reason.
+
+    The quarantine's shape over time: a new reason or a jump on one
+    partition points at a broken producer before totals drift.
+    """
+    text = decode_utf8("value")
+    reason = parsed_columns(text, F.col("timestamp"))[-1]
+    return (
+        messages.select("partition", F.to_date(F.col("timestamp")).alias("record_date"),
+                        reason.alias("reason"))
+        .filter(F.col("reason").isNotNull())
+        .groupBy("partition", "record_date", "reason")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
 def key_value_mismatch(messages: DataFrame) -> DataFrame:
     """Records whose key is not exactly the deal id inside the payload."""
     key = decode_utf8("key")

@@ -64,16 +64,17 @@ def worst_scenarios(totals: DataFrame, k: int = 5) -> DataFrame:
                          "scenario_id", "sum_pnl")
 
 
-def _tail(totals: DataFrame, confidence: float) -> DataFrame:
+def _tail(totals: DataFrame, confidence: float, group: tuple[str, ...] = ("portfolio_id",),
+          amount: str = "sum_pnl", tie: str = "scenario_id") -> DataFrame:
     """Numbered non-NaN totals with n and k = max(1, ceil((1-c) * n))."""
-    finite = totals.filter(~F.isnan("sum_pnl"))
-    w_all = Window.partitionBy("portfolio_id")
-    w_ord = Window.partitionBy("portfolio_id").orderBy("sum_pnl", "scenario_id")
+    finite = totals.filter(~F.isnan(amount))
+    w_all = Window.partitionBy(*group)
+    w_ord = Window.partitionBy(*group).orderBy(amount, tie)
     n = F.count(F.lit(1)).over(w_all)
     # Rounded before the ceiling so that 0.05 * 20 is 1, not 1.0000000000000002.
     k = F.greatest(F.lit(1), F.ceil(F.round(F.lit(1.0 - confidence) * n, 9)))
-    return finite.select("portfolio_id", "sum_pnl", F.row_number().over(w_ord).alias("_i"),
-                         n.alias("n"), k.alias("k"))
+    return finite.select(*group, F.col(amount).alias("sum_pnl"),
+                         F.row_number().over(w_ord).alias("_i"), n.alias("n"), k.alias("k"))
 
 
 def portfolio_var(totals: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
@@ -84,6 +85,18 @@ def portfolio_var(totals: DataFrame, confidence: float = CONFIDENCE) -> DataFram
         (-F.col("sum_pnl")).alias("var_95"))
 
 
+def var_by_business_date(by_date: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
+    """Scenario value-at-risk per portfolio and business date.
+
+    The same rule as ``portfolio_var`` applied to each date's scenario totals,
+    which shows how a book's tail risk moves from day to day.
+    """
+    tail = _tail(by_date, confidence, group=("portfolio_id", "bus_date"))
+    return tail.filter(F.col("_i") == F.col("k")).select(
+        "portfolio_id", "bus_date", F.col("n").cast("long").alias("scenarios"),
+        (-F.col("sum_pnl")).alias("var_95"))
+
+
 def portfolio_expected_shortfall(totals: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     """Expected shortfall: the negated mean of the k smallest totals."""
     tail = _tail(totals, confidence)
@@ -211,6 +224,17 @@ FROM totals_by_business_date
 WINDOW w AS (PARTITION BY portfolio_id, scenario_id ORDER BY bus_date)
 """
 
+VAR_BY_BUSINESS_DATE_SQL = """
+WITH finite AS (SELECT * FROM totals_by_business_date WHERE NOT isnan(sum_pnl)),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id, bus_date
+                               ORDER BY sum_pnl, scenario_id) AS i,
+         count(*) OVER (PARTITION BY portfolio_id, bus_date) AS n
+  FROM finite)
+SELECT portfolio_id, bus_date, n AS scenarios, -sum_pnl AS var_95
+FROM numbered WHERE i = greatest(1, (5 * n + 99) // 100)
+"""
+
 PORTFOLIO_CORRELATION_SQL = """
 WITH finite AS (SELECT * FROM base_totals WHERE NOT isnan(sum_pnl))
 SELECT a.portfolio_id AS portfolio_a, b.portfolio_id AS portfolio_b, count(*) AS scenarios,
@@ -239,3 +263,11 @@ WORST_SCENARIOS_FACTS_SQL = _from_facts(WORST_SCENARIOS_SQL)
 PORTFOLIO_VAR_FACTS_SQL = _from_facts(PORTFOLIO_VAR_SQL)
 PORTFOLIO_EXPECTED_SHORTFALL_FACTS_SQL = _from_facts(PORTFOLIO_EXPECTED_SHORTFALL_SQL)
 PORTFOLIO_CORRELATION_FACTS_SQL = _from_facts(PORTFOLIO_CORRELATION_SQL)
+
+
+def _from_dated_totals(sql: str) -> str:
+    from pnlscope.operators.scenarios import TOTALS_BY_BUSINESS_DATE_SQL
+    return over_view("totals_by_business_date", TOTALS_BY_BUSINESS_DATE_SQL, sql)
+
+
+VAR_BY_BUSINESS_DATE_FACTS_SQL = _from_dated_totals(VAR_BY_BUSINESS_DATE_SQL)

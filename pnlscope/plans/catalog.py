@@ -182,6 +182,10 @@ def whatif_top_movers(spark: SparkSession, folder: str) -> DataFrame:
     return risk.whatif_top_movers(whatif_join(spark, folder))
 
 
+def var_by_business_date(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.var_by_business_date(totals_by_business_date(spark, folder))
+
+
 def daily_pnl_change(spark: SparkSession, folder: str) -> DataFrame:
     return risk.daily_pnl_change(totals_by_business_date(spark, folder))
 
@@ -221,6 +225,10 @@ def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return messages.parse_rejects(tables.messages_table(spark, folder))
 
 
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.reject_summary(tables.messages_table(spark, folder))
+
+
 def key_value_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return messages.key_value_mismatch(tables.messages_table(spark, folder))
 

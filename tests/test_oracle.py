@@ -80,3 +80,18 @@ def test_whatif_job_totals_and_counts(spark, request, scale):
                 ["portfolio_id", "scenario_id"])
     expected = duck(folder, scenarios.STAGE_COUNTS_SQL).iloc[0].to_dict()
     assert {k: int(v) for k, v in expected.items()} == report.stage_counts
+
+
+def test_var_by_business_date_matches_reference_sql(spark, medium):
+    by_date = duck(medium, scenarios.TOTALS_BY_BUSINESS_DATE_SQL)
+    expected = duck(medium, risk.VAR_BY_BUSINESS_DATE_SQL, {"totals_by_business_date": by_date})
+    assert_same(catalog.var_by_business_date(spark, medium), expected,
+                ["portfolio_id", "bus_date"], rel=1e-7)
+
+
+def test_reject_summary_adds_up_to_rejects(spark, medium):
+    from pyspark.sql import functions as F
+    summary = catalog.reject_summary(spark, medium)
+    rejects = catalog.parse_rejects(spark, medium)
+    by_reason = {r.reason: r.n for r in summary.groupBy("reason").agg(F.sum("records").alias("n")).collect()}
+    assert by_reason == {r.reason: r["count"] for r in rejects.groupBy("reason").count().collect()}
