@@ -337,16 +337,18 @@ def compact_fact_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, folder: str):
+    from pnlscope.sources import files
     from pnlscope.streaming import ingest
     from pnlscope.streaming.sources import folder_stream
     paths = ingest.IngestPaths(new_work_dir(spark, "ingest"))
-    records = folder_stream(spark, f"{folder.rstrip('/')}/{MESSAGES_TABLE}.parquet")
-    return ingest, paths, records
+    source = f"{folder.rstrip('/')}/{MESSAGES_TABLE}.parquet"
+    partitions = ingest.state_partitions_for(spark, files.size_bytes(spark, source))
+    return ingest, paths, folder_stream(spark, source), partitions
 
 
 def _run_ingest(spark: SparkSession, folder: str):
-    ingest, paths, records = _ingest(spark, folder)
-    ingest.run_ingest(spark, records, paths)
+    ingest, paths, records, partitions = _ingest(spark, folder)
+    ingest.run_ingest(spark, records, paths, partitions)
     return ingest.read_outputs(spark, paths)
 
 
@@ -378,30 +380,32 @@ def stream_updates(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """First arrival per identity and the number of copies it shed."""
     from pnlscope.streaming import running
-    _, paths, records = _ingest(spark, folder)
-    return running.run_stream_dedup(spark, records, paths)
+    _, paths, records, partitions = _ingest(spark, folder)
+    return running.run_stream_dedup(spark, records, paths, partitions)
 
 
 def stream_watermark_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Facts kept by the bounded-state dedup with a one-minute watermark."""
     from pnlscope.streaming import running
-    _, paths, records = _ingest(spark, folder)
-    return running.run_watermark_dedup(spark, records, paths)
+    _, paths, records, partitions = _ingest(spark, folder)
+    return running.run_watermark_dedup(spark, records, paths, partitions=partitions)
 
 
 def stream_whatif_totals(spark: SparkSession, folder: str) -> DataFrame:
     """What-if totals kept current as base and override facts stream in."""
     from pnlscope.streaming import running
-    ingest, paths, records = _ingest(spark, folder)
-    ingest.supervise(spark, [ingest.start_fact_query(records, paths)])
-    return running.run_whatif_totals(spark, paths)
+    ingest, paths, records, partitions = _ingest(spark, folder)
+    with ingest.state_partitions(spark, partitions):
+        query = ingest.start_fact_query(records, paths)
+    ingest.supervise(spark, [query])
+    return running.run_whatif_totals(spark, paths, partitions)
 
 
 def message_rate_by_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Records, bytes and rejects per minute, computed over the stream."""
     from pnlscope.streaming import running
-    _, paths, records = _ingest(spark, folder)
-    return running.run_rate_by_minute(spark, records, paths)
+    _, paths, records, partitions = _ingest(spark, folder)
+    return running.run_rate_by_minute(spark, records, paths, partitions)
 
 
 # -------------------------------------------------------------- models --

@@ -31,3 +31,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 when it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return 0
+    return int(fs.getContentSummary(jpath).getLength())

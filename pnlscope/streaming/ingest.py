@@ -20,6 +20,7 @@ own durable checkpoint; ``supervise`` stops both if either fails.
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,39 @@ def _trigger(available_now: bool, interval: str) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": interval}
 
 
+BYTES_PER_STATE_PARTITION = 256 << 20
+
+
+def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """State partitions for a stream over ``input_bytes`` of records.
+
+    About 256 MB of input per partition and never fewer than the cluster's
+    default parallelism.  The count is fixed by a stream's first run and
+    kept in its checkpoint, so it should be chosen for the expected volume.
+    """
+    return max(spark.sparkContext.defaultParallelism,
+               -(-input_bytes // BYTES_PER_STATE_PARTITION))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start streams with ``partitions`` shuffle (and state) partitions.
+
+    A streaming query copies the session's settings when it starts, so the
+    setting applies to the queries started inside this block only.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def parse_stream(records: DataFrame) -> DataFrame:
     """Parsed records with partition, offset and reject ``reason``."""
     return message_ops.parse_records(records)
@@ -151,23 +185,29 @@ def supervise(spark: SparkSession, queries: list[StreamingQuery],
                 q.stop()
 
 
-def run_ingest(spark: SparkSession, records: DataFrame, paths: IngestPaths) -> None:
+def run_ingest(spark: SparkSession, records: DataFrame, paths: IngestPaths,
+               partitions: int | None = None) -> None:
     """Process all records available now, then bring the totals up to date.
 
     With ``availableNow`` triggers the totals query starts after the fact
     query has committed, so it sees the whole store; run continuously, the
     two queries run side by side under ``supervise``.
     """
-    supervise(spark, [start_fact_query(records, paths), start_reject_query(records, paths)])
-    supervise(spark, [start_totals_query(spark, paths)])
+    with state_partitions(spark, partitions):
+        queries = [start_fact_query(records, paths), start_reject_query(records, paths)]
+    supervise(spark, queries)
+    with state_partitions(spark, partitions):
+        queries = [start_totals_query(spark, paths)]
+    supervise(spark, queries)
 
 
 def run_continuous(spark: SparkSession, records: DataFrame, paths: IngestPaths,
-                   interval: str = "30 seconds") -> None:
+                   interval: str = "30 seconds", partitions: int | None = None) -> None:
     """Run the ingest until a query fails or is stopped."""
-    queries = [start_fact_query(records, paths, False, interval),
-               start_reject_query(records, paths, False, interval)]
-    queries.append(start_totals_query(spark, paths, False, interval))
+    with state_partitions(spark, partitions):
+        queries = [start_fact_query(records, paths, False, interval),
+                   start_reject_query(records, paths, False, interval),
+                   start_totals_query(spark, paths, False, interval)]
     supervise(spark, queries)
 
 
