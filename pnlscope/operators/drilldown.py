@@ -23,6 +23,7 @@ import re
 from contextlib import contextmanager
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.logger import PySparkLogger
@@ -198,14 +199,31 @@ def drilldown(base: DataFrame, request_id: int, filter_condition: str,
 
 
 def _one_scan(base: DataFrame, batch: list[Request]) -> DataFrame:
-    """All requests of ``batch`` answered by a single aggregation."""
+    """All requests of ``batch`` answered by a single aggregation.
+
+    Each distinct filter text is evaluated once per row, and each distinct
+    dimension text once per row where at least one of its requests' filters
+    holds (never on rows all of them exclude, as a lone request would).
+    """
+    filters = sorted({r.filter_condition for r in batch})
+    dims = sorted({r.drilldown_dim for r in batch})
+    f_col = {text: f"_f{i}" for i, text in enumerate(filters)}
+    d_col = {text: f"_d{i}" for i, text in enumerate(dims)}
+    users = {d: [f_col[r.filter_condition] for r in batch if r.drilldown_dim == d] for d in dims}
+    flagged = base.select(*base.columns,
+                          *[F.expr(text).alias(name) for text, name in f_col.items()])
+    flagged = flagged.select(
+        "scenarioId", "pnl", *f_col.values(),
+        *[F.when(reduce(lambda a, b: a | b, [F.col(c) for c in sorted(set(users[text]))]),
+                 F.expr(text).cast("string")).alias(name)
+          for text, name in d_col.items()])
     entries = [
-        F.when(F.expr(r.filter_condition),
+        F.when(F.col(f_col[r.filter_condition]),
                F.struct(F.lit(r.request_id).cast("long").alias("drilldown_request_id"),
-                        F.expr(r.drilldown_dim).cast("string").alias("dim_1")))
+                        F.col(d_col[r.drilldown_dim]).alias("dim_1")))
         for r in batch
     ]
-    hits = base.select(
+    hits = flagged.select(
         F.col("scenarioId").alias("scenario_id"), "pnl",
         F.inline(F.array_compact(F.array(*entries))),
     )

@@ -50,12 +50,14 @@ def test_batch_equals_one_query_per_request(spark, small):
     requests = tables.requests_table(spark, small)
     accepted, _ = drilldown.valid_requests(spark, requests)
     run = drilldown.run_requests(spark, base, accepted)
-    assert 326 in run.failed or all(r.request_id != 326 for r in accepted)
-    picked = [r for r in accepted if r.request_id in set(run.answered)][:12]
-    for r in picked:
+    answered = [r for r in accepted if r.request_id in set(run.answered)]
+    assert len(answered) + len(run.failed) == len(accepted)
+    single = None
+    for r in answered:
         one = drilldown.drilldown(base, r.request_id, r.filter_condition, r.drilldown_dim)
-        mine = run.results.filter(F.col("drilldown_request_id") == r.request_id)
-        assert sorted(one.collect()) == sorted(mine.collect()), r
+        single = one if single is None else single.unionByName(one)
+    assert run.results.exceptAll(single).count() == 0
+    assert single.exceptAll(run.results).count() == 0
 
 
 def test_failing_request_is_isolated(spark, small):
