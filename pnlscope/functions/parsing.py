@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 FIELD_COUNT = 7
 
-# Characters U+0000 to U+0020 at either end of a numeric field.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-# A 32-bit integer in decimal: optional sign, digits, leading zeros allowed.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Characters U+0000 to U+0020, trimmed from both ends of a numeric field.
+_EDGE_CONTROLS = "".join(chr(c) for c in range(0x21))
 # A decimal number with optional exponent, or NaN / Infinity, optionally signed.
 _NUMBER_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
 
@@ -44,13 +42,17 @@ def field(fields: Column, index: int) -> Column:
 
 
 def trim_edges(text: Column) -> Column:
-    return F.regexp_replace(text, _EDGE_CONTROLS, "")
+    return F.trim(text, F.lit(_EDGE_CONTROLS))
 
 
 def parse_int(text: Column) -> Column:
-    """Strict 32-bit integer, null when the trimmed text is not one."""
-    trimmed = trim_edges(text)
-    return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("int"))
+    """Strict 32-bit integer, null when the trimmed text is not one.
+
+    Under ANSI rules ``try_cast`` accepts exactly an optionally signed run of
+    ASCII digits within 32 bits; fractions (``7.0``), exponents and overflow
+    give null.
+    """
+    return trim_edges(text).try_cast("int")
 
 
 def parse_float(text: Column) -> Column:
