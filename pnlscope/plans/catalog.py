@@ -401,6 +401,13 @@ def stream_whatif_totals(spark: SparkSession, folder: str) -> DataFrame:
     return running.run_whatif_totals(spark, paths, partitions)
 
 
+def deal_publish_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishing sessions per key, computed over the stream."""
+    from pnlscope.streaming import running
+    _, paths, records, partitions = _ingest(spark, folder)
+    return running.run_publish_sessions(spark, records, paths, partitions=partitions)
+
+
 def message_rate_by_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Records, bytes and rejects per minute, computed over the stream."""
     from pnlscope.streaming import running

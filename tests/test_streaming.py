@@ -95,3 +95,19 @@ def test_exact_and_bounded_dedup_on_late_data(spark):
         kept = running.run_watermark_dedup(spark, folder_stream(spark, landing), bounded)
     assert ingest.read_outputs(spark, exact).store.agg(F.sum("pnl")).first()[0] == 31
     assert kept.agg(F.sum("pnl")).first()[0] == 123
+
+
+def test_streamed_sessions_equal_batch_across_waves(spark, small):
+    from pyspark.sql.window import Window
+    messages_df = spark.read.parquet(f"{small}/pnl_messages.parquet")
+    span = Window.partitionBy("partition")
+    wave = F.floor((F.col("offset") - F.min("offset").over(span)) * 3
+                   / (F.max("offset").over(span) - F.min("offset").over(span) + 1))
+    staged = messages_df.withColumn("_wave", wave)
+    work = new_work_dir(spark, "test-sessions")
+    landing, paths = f"{work}/landing", ingest.IngestPaths(f"{work}/s")
+    for w in range(3):
+        staged.filter(F.col("_wave") == w).drop("_wave").write.mode("append").parquet(landing)
+        got = running.run_publish_sessions(spark, folder_stream(spark, landing), paths)
+    expected = messages.deal_publish_sessions(messages_df)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
