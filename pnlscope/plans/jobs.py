@@ -19,7 +19,7 @@ from pnlscope.schema import (DRILLDOWN_KEY, DRILLDOWN_SCHEMA, FACT_COLUMNS,
                              FACT_SCHEMA, IDENTITY, REQUEST_SCHEMA,
                              TOTALS_KEY, TOTALS_SCHEMA)
 from pnlscope.session import checkpoint_root
-from pnlscope.sources import tables
+from pnlscope.sources import files, tables
 from pnlscope.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -90,21 +90,15 @@ def backfill_job(spark: SparkSession, lines: DataFrame, store: str, quarantine:
     Identities the store already holds are not appended again (first wins).
     """
     report = backfill_facts(lines)
-    rejects_written = report.rejects
-    rejects_written.write.mode("append").parquet(quarantine)
+    report.rejects.write.mode("append").parquet(quarantine)
     new = report.facts
-    if _has_data(spark, store):
+    if files.exists(spark, store):
         new = new.join(tables.scan_facts(spark, store).select(*IDENTITY), IDENTITY, "left_anti")
     new.write.mode("append").parquet(store)
     return BackfillReport(spark.read.schema(FACT_SCHEMA).parquet(store),
                           spark.read.parquet(quarantine))
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    from pnlscope.sources import files
-    return files.exists(spark, path)
-
-
 # ------------------------------------------------------------ what-if --
 
 @dataclass
