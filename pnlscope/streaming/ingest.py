@@ -80,23 +80,38 @@ def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
                -(-input_bytes // BYTES_PER_STATE_PARTITION))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "HDFSBackedStateStoreProvider"
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
     """Start streams with ``partitions`` shuffle (and state) partitions.
 
-    A streaming query copies the session's settings when it starts, so the
-    setting applies to the queries started inside this block only.
+    Streams started inside the block also keep their state in RocksDB
+    (off the JVM heap, spilling to local disk and checkpointed incrementally)
+    unless the session names another state store.  A streaming query copies
+    the session's settings when it starts, so both apply to the queries
+    started inside this block only; both are then fixed by the checkpoint.
     """
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    changed = {}
+    provider = spark.conf.get(_PROVIDER_KEY, None)
+    if provider is None or provider.endswith(_DEFAULT_PROVIDER):
+        changed[_PROVIDER_KEY] = ROCKSDB_PROVIDER
+    if partitions is not None:
+        changed["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def parse_stream(records: DataFrame) -> DataFrame:
