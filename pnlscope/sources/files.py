@@ -39,3 +39,9 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     if not fs.exists(jpath):
         return 0
     return int(fs.getContentSummary(jpath).getLength())
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) if it does not exist yet."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)

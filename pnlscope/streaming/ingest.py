@@ -31,6 +31,7 @@ from pnlscope import sinks
 from pnlscope.operators import messages as message_ops
 from pnlscope.operators import scenarios
 from pnlscope.schema import FACT_SCHEMA, TOTALS_KEY, TOTALS_SCHEMA
+from pnlscope.sources import files
 from pnlscope.sources.versioned import VersionedTable
 from pnlscope.streaming.dedup import first_arrivals, only_facts
 
@@ -218,7 +219,12 @@ def run_ingest(spark: SparkSession, records: DataFrame, paths: IngestPaths,
 
 def run_continuous(spark: SparkSession, records: DataFrame, paths: IngestPaths,
                    interval: str = "30 seconds", partitions: int | None = None) -> None:
-    """Run the ingest until a query fails or is stopped."""
+    """Run the ingest until a query fails or is stopped.
+
+    The store folder is created up front so the totals query can start
+    watching it before the first facts are committed.
+    """
+    files.make_dirs(spark, paths.store)
     with state_partitions(spark, partitions):
         queries = [start_fact_query(records, paths, False, interval),
                    start_reject_query(records, paths, False, interval),
@@ -237,7 +243,6 @@ class IngestResult:
 def read_outputs(spark: SparkSession, paths: IngestPaths) -> IngestResult:
     totals = VersionedTable(spark, paths.totals, TOTALS_SCHEMA).read()
     changes_schema = "portfolio_id string, scenario_id int, sum_pnl double, batch_id bigint"
-    from pnlscope.sources import files
     changes = (spark.read.schema(changes_schema).parquet(paths.changes)
                if files.exists(spark, paths.changes)
                else spark.createDataFrame([], changes_schema))

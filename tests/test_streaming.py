@@ -111,3 +111,30 @@ def test_streamed_sessions_equal_batch_across_waves(spark, small):
         got = running.run_publish_sessions(spark, folder_stream(spark, landing), paths)
     expected = messages.deal_publish_sessions(messages_df)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_continuous_ingest_keeps_totals_current(spark, small):
+    import threading
+    import time
+
+    from pnlscope.schema import TOTALS_SCHEMA
+    from pnlscope.sources.versioned import VersionedTable
+
+    paths = ingest.IngestPaths(new_work_dir(spark, "test-continuous"))
+    runner = threading.Thread(
+        target=ingest.run_continuous,
+        args=(spark, folder_stream(spark, f"{small}/pnl_messages.parquet"), paths, "1 second"),
+        daemon=True)
+    runner.start()
+    table = VersionedTable(spark, paths.totals, TOTALS_SCHEMA)
+    deadline = time.time() + 180
+    while time.time() < deadline and not table.versions():
+        time.sleep(1)
+    time.sleep(3)
+    for query in spark.streams.active:
+        query.stop()
+    runner.join(60)
+    assert not runner.is_alive()
+    out = ingest.read_outputs(spark, paths)
+    expected = scenarios.base_totals(scenarios.base_slice(_batch_store(spark, small)))
+    assert_same(out.totals, expected.toPandas(), ["portfolio_id", "scenario_id"])
