@@ -97,7 +97,7 @@ def conflicting_resends(records: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a ``pnl_facts`` view: the earliest
+# Expected results as SQL (DuckDB dialect) over a ``pnl_facts`` view: the earliest
 # stored version of every identity.
 DEDUP_FACTS_SQL = """
 SELECT busDate, dealId, prodId, portFolioId, scenarioId, pnl, baseOrWhatIf, uid, eventTime

@@ -237,7 +237,7 @@ def deal_publish_sessions(messages: DataFrame, gap: str = "5 minutes") -> DataFr
     )
 
 
-# Reference SQL (DuckDB dialect) over ``pnl_messages`` and ``pnl_lines`` views.
+# Expected results as SQL (DuckDB dialect) over ``pnl_messages`` and ``pnl_lines`` views.
 _PARSED = """
 WITH decoded AS (
   SELECT partition, "offset", timestamp, decode(value) AS text FROM pnl_messages),

@@ -124,7 +124,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Expected results as SQL (DuckDB dialect) over the raw tables.
 UNKNOWN_TAGS_SQL = """
 SELECT baseOrWhatIf AS tag, count(*) AS rows, count(DISTINCT portFolioId) AS portfolios
 FROM pnl_facts WHERE baseOrWhatIf NOT IN ('BASE', 'WHATIF') GROUP BY baseOrWhatIf

@@ -191,7 +191,7 @@ def portfolio_correlation(totals: DataFrame, min_scenarios: int = 3) -> DataFram
     return stats.select("portfolio_a", "portfolio_b", "scenarios", corr.alias("correlation"))
 
 
-# Reference SQL (DuckDB dialect) over a ``base_totals`` view holding
+# Expected results as SQL (DuckDB dialect) over a ``base_totals`` view holding
 # ``portfolio_id, scenario_id, sum_pnl``.
 WORST_SCENARIOS_SQL = """
 SELECT portfolio_id, CAST(rank AS INTEGER) AS rank, scenario_id, sum_pnl FROM (

@@ -234,7 +234,7 @@ def override_coverage(view: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a ``pnl_facts`` view.
+# Expected results as SQL (DuckDB dialect) over a ``pnl_facts`` view.
 _DEDUP = """
 WITH facts AS (
   SELECT * EXCLUDE (rn) FROM (

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query, row for row."""
+"""Compare a Spark result with a DuckDB query of the expected result, row for row."""
 
 from __future__ import annotations
 

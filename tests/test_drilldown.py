@@ -69,6 +69,7 @@ def test_failing_request_is_isolated(spark, small):
 
 
 def test_key_violations_find_nulls_and_repeats(spark):
+    # Made-up result rows with a repeated key and a null dimension.
     rows = spark.createDataFrame(
         [(1, "a", 1, 1.0), (1, "a", 1, 2.0), (2, None, 1, 3.0), (3, "b", 1, 4.0)],
         "drilldown_request_id bigint, dim_1 string, scenario_id int, dim_1_pnl double")

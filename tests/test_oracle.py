@@ -1,4 +1,4 @@
-"""Queries against reference SQL run by DuckDB over the same tables."""
+"""Queries against expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["medium", "odd"])
-def test_matches_reference_sql(spark, request, scale, name, sql, key):
+def test_matches_expected_sql(spark, request, scale, name, sql, key):
     folder = request.getfixturevalue(scale)
     assert_same(getattr(catalog, name)(spark, folder), duck(folder, sql), key)
 
@@ -55,13 +55,13 @@ RISK_CASES = [
 
 
 @pytest.mark.parametrize("name,sql,key", RISK_CASES, ids=[c[0] for c in RISK_CASES])
-def test_risk_views_match_reference_sql(spark, medium, name, sql, key):
+def test_risk_views_match_expected_sql(spark, medium, name, sql, key):
     totals = duck(medium, scenarios.BASE_TOTALS_SQL)
     assert_same(getattr(catalog, name)(spark, medium),
                 duck(medium, sql, {"base_totals": totals}), key, rel=1e-7)
 
 
-def test_daily_change_matches_reference_sql(spark, medium):
+def test_daily_change_matches_expected_sql(spark, medium):
     by_date = duck(medium, scenarios.TOTALS_BY_BUSINESS_DATE_SQL)
     expected = duck(medium, risk.DAILY_PNL_CHANGE_SQL, {"totals_by_business_date": by_date})
     assert_same(catalog.daily_pnl_change(spark, medium), expected,
@@ -82,7 +82,7 @@ def test_whatif_job_totals_and_counts(spark, request, scale):
     assert {k: int(v) for k, v in expected.items()} == report.stage_counts
 
 
-def test_var_by_business_date_matches_reference_sql(spark, medium):
+def test_var_by_business_date_matches_expected_sql(spark, medium):
     by_date = duck(medium, scenarios.TOTALS_BY_BUSINESS_DATE_SQL)
     expected = duck(medium, risk.VAR_BY_BUSINESS_DATE_SQL, {"totals_by_business_date": by_date})
     assert_same(catalog.var_by_business_date(spark, medium), expected,

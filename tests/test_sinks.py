@@ -17,6 +17,7 @@ def _rows(table):
 
 
 def test_upsert_inserts_replaces_and_replays(spark):
+    # Made-up totals for two batches of updates.
     table = VersionedTable(spark, f"{new_work_dir(spark, 'test-upsert')}/t", TOTALS_SCHEMA)
     first = spark.createDataFrame([("A", 1, 1.0), ("B", 1, 2.0)], TOTALS_SCHEMA)
     second = spark.createDataFrame([("A", 1, 5.0), ("C", 2, 3.0)], TOTALS_SCHEMA)
