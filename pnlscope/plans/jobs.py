@@ -44,9 +44,21 @@ class PublishReport:
     published: int
 
 
-def publish_job(spark: SparkSession, lines: DataFrame, message_folder: str) -> PublishReport:
-    """Publish input lines to a message folder and count what was sent."""
+def publish_job(spark: SparkSession, lines: DataFrame, message_folder: str | None = None,
+                brokers: str | None = None, topic: str | None = None) -> PublishReport:
+    """Publish input lines as keyed, tagged messages and count what was sent.
+
+    Messages go to a Kafka topic when ``brokers`` and ``topic`` are given
+    (the key keeps each deal in one partition), and to ``message_folder``
+    when that is given; rewriting the same files gives the same messages.
+    """
     published = publish_lines(lines)
+    if brokers and topic:
+        count = sinks.write_messages_kafka(published, brokers, topic)
+        if message_folder is None:
+            return PublishReport(published, count)
+    if message_folder is None:
+        raise ValueError("give a message folder, or brokers and a topic")
     count = sinks.write_messages(published, message_folder)
     written = spark.read.parquet(message_folder).select(
         "path", "line_no", F.col("key").cast("string").alias("key"),
