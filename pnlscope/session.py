@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Jobs run unattended; stage and task times go to the event log instead.
+    "spark.ui.enabled": "false",
 }
 
 
