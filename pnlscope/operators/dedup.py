@@ -81,20 +81,40 @@ def first_arrivals(records: DataFrame, with_last: bool = False) -> DataFrame:
     return out.select(*cols)
 
 
+def _arrival_key(ts: str) -> F.Column:
+    """Timestamp then partition packed into one exact, fixed-width number.
+
+    Candidates of one identity come from different partitions, so the pair
+    orders them completely; a decimal keeps the aggregation hash-based.
+    """
+    return (F.unix_micros(F.col(ts)).cast("decimal(38,0)") * F.lit(2 ** 31)
+            + F.col("partition")).cast("decimal(38,0)")
+
+
 def conflicting_resends(records: DataFrame) -> DataFrame:
     """Identities sent with at least two distinct amounts (NaN equals NaN).
 
     Spark orders NaN above every number and treats NaN as equal to NaN, so
     two distinct amounts exist exactly when the smallest and largest differ.
-    ``kept_pnl`` is the first arrival's amount, the one the store keeps.
+    ``kept_pnl`` is the first arrival's amount, the one the store keeps, and
+    ``last_pnl`` the last arrival's.  Both stages aggregate fixed-width
+    values only (``min_by``/``max_by`` over offsets, then over the packed
+    arrival key), so they run as hash aggregations with map-side combining.
     """
-    arrivals = first_arrivals(records, with_last=True)
-    return arrivals.filter(F.col("min_pnl") != F.col("max_pnl")).select(
-        *IDENTITY,
-        F.col("copies").alias("versions"),
-        F.col("pnl").alias("kept_pnl"),
-        "last_pnl",
-    )
+    per_partition = records.groupBy(*IDENTITY, "partition").agg(
+        F.min_by("pnl", "offset").alias("_first_pnl"),
+        F.min_by("eventTime", "offset").alias("_first_time"),
+        F.max_by("pnl", "offset").alias("_last_pnl"),
+        F.max_by("eventTime", "offset").alias("_last_time"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min("pnl").alias("_lo"), F.max("pnl").alias("_hi"))
+    per_identity = per_partition.groupBy(*IDENTITY).agg(
+        F.sum("_n").alias("versions"),
+        F.min_by("_first_pnl", _arrival_key("_first_time")).alias("kept_pnl"),
+        F.max_by("_last_pnl", _arrival_key("_last_time")).alias("last_pnl"),
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    return per_identity.filter(F.col("_lo") != F.col("_hi")).select(
+        *IDENTITY, "versions", "kept_pnl", "last_pnl")
 
 
 # Expected results as SQL (DuckDB dialect) over a ``pnl_facts`` view: the earliest

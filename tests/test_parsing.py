@@ -67,3 +67,15 @@ def test_first_arrival_prefers_partition_order_then_time(spark):
     assert [r.pnl for r in store.collect()] == [3.0]
     only_a = dedup.first_arrivals(messages.parse_facts(a))
     assert [r.pnl for r in only_a.collect()] == [1.0]
+
+
+def test_conflicting_resends_follow_arrival_order(spark):
+    import datetime as dt
+    # Made-up resends: partition 0 sends 1.0 then 2.0 (older timestamp),
+    # partition 1 sends 3.0 earlier than both; a second identity never conflicts.
+    a = messages_df(spark, ["d,D1,P,F,1,1.0,BASE", "d,D1,P,F,1,2.0,BASE", "d,D2,P,F,1,5.0,BASE"],
+                    partition=0, start=dt.datetime(2018, 1, 2), step_s=-60)
+    b = messages_df(spark, ["d,D1,P,F,1,3.0,BASE", "d,D2,P,F,1,5.0,BASE"], partition=1,
+                    start=dt.datetime(2018, 1, 1))
+    rows = dedup.conflicting_resends(messages.parse_facts(a.unionByName(b))).collect()
+    assert [(r.dealId, r.versions, r.kept_pnl, r.last_pnl) for r in rows] == [("D1", 3, 3.0, 2.0)]
