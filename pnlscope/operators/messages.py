@@ -62,11 +62,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Every record with its parsed fact columns and reject ``reason``."""
+def parse_records(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                  strict: bool = False) -> DataFrame:
+    """Every record with its parsed fact columns and reject ``reason``.
+
+    With ``strict`` an unparsable record fails the job (and a stream) with
+    its partition, offset and reason instead of going to the rejects.
+    """
     text = decode_utf8("value")
-    return messages.select(*keep, *parsed_columns(text, F.col("timestamp")),
-                           text.alias("text"))
+    parsed = messages.select(*keep, *parsed_columns(text, F.col("timestamp")),
+                             text.alias("text"))
+    if not strict:
+        return parsed
+    failure = F.raise_error(F.concat(
+        F.lit("unparsable record at partition "), F.col("partition").cast("string"),
+        F.lit(", offset "), F.col("offset").cast("string"), F.lit(": "), F.col("reason")))
+    return parsed.filter(F.when(F.col("reason").isNotNull(), failure).isNull())
 
 
 def parse_facts(messages: DataFrame) -> DataFrame:

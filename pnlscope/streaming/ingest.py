@@ -115,15 +115,19 @@ def state_partitions(spark: SparkSession, partitions: int | None):
                 spark.conf.set(key, value)
 
 
-def parse_stream(records: DataFrame) -> DataFrame:
+def parse_stream(records: DataFrame, strict: bool = False) -> DataFrame:
     """Parsed records with partition, offset and reject ``reason``."""
-    return message_ops.parse_records(records)
+    return message_ops.parse_records(records, strict=strict)
 
 
 def start_fact_query(records: DataFrame, paths: IngestPaths, available_now: bool = True,
-                     interval: str = "30 seconds") -> StreamingQuery:
-    """Deduplicate parsed records and append the facts to the store."""
-    facts = only_facts(first_arrivals(parse_stream(records)))
+                     interval: str = "30 seconds", strict: bool = False) -> StreamingQuery:
+    """Deduplicate parsed records and append the facts to the store.
+
+    With ``strict`` an unparsable record stops the query instead of being
+    left to the reject quarantine.
+    """
+    facts = only_facts(first_arrivals(parse_stream(records, strict)))
     return (facts.writeStream.format("parquet")
             .queryName("facts")
             .option("path", paths.store)

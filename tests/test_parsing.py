@@ -79,3 +79,13 @@ def test_conflicting_resends_follow_arrival_order(spark):
                     start=dt.datetime(2018, 1, 1))
     rows = dedup.conflicting_resends(messages.parse_facts(a.unionByName(b))).collect()
     assert [(r.dealId, r.versions, r.kept_pnl, r.last_pnl) for r in rows] == [("D1", 3, 3.0, 2.0)]
+
+
+def test_strict_parsing_stops_on_a_reject(spark):
+    from pyspark.errors import PySparkException
+    df = messages_df(spark, ["d,D1,P,F,7,1.5,BASE", "d,D1,P,F,7.0,1.5,BASE"], keys=["D1", "D1"])
+    assert messages.parse_records(df, strict=False).count() == 2
+    with pytest.raises(PySparkException, match="bad_scenario"):
+        messages.parse_records(df, strict=True).collect()
+    ok = messages_df(spark, ["d,D1,P,F,7,1.5,BASE"], keys=["D1"])
+    assert messages.parse_records(ok, strict=True).count() == 1
