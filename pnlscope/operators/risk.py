@@ -26,7 +26,7 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,
     single task.  ``order`` must end in a unique tie-breaker.
     """
     if spread_by is not None:
-        bucket = F.abs(F.xxhash64(spread_by)) % buckets
+        bucket = F.pmod(F.xxhash64(spread_by), F.lit(buckets))
         w1 = Window.partitionBy(*group, bucket.alias("_bucket")).orderBy(*order)
         df = df.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= k).drop("_r1")
     w = Window.partitionBy(*group).orderBy(*order)
