@@ -147,7 +147,8 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 # ------------------------------------------------- ordered by offset --
 
 def _with_block(messages: DataFrame, block: int) -> DataFrame:
-    return messages.withColumn("_block", F.floor(F.col("offset") / F.lit(block)))
+    # Integer division keeps block numbers exact for any 64-bit offset.
+    return messages.withColumn("_block", F.expr(f"offset div {int(block)}"))
 
 
 def late_messages(messages: DataFrame, lateness_ms: int = 60_000,
