@@ -9,11 +9,14 @@ schema (on an empty DataFrame, so no data is read), plus a token scan that
 refuses subqueries and functions that are nondeterministic or call into the
 runtime.  Only fragments that pass are ever placed in a plan.
 
-Many requests are answered in one scan: each request becomes
+Many requests are answered in one scan: each distinct filter and dimension
+text is evaluated once per row, each request becomes
 ``when(filter, struct(id, dim))``, the non-null entries are exploded and a
 single aggregation totals them all.  If a scan fails on the data (an invalid
-cast under ANSI rules, say), its requests are split in halves and retried,
-isolating the failing ones while the rest still run.
+cast under ANSI rules, say), the requests whose text holds the fragment
+Spark names in the error are retried alone and the rest together again;
+without such a hint the requests are split in halves.  Failing requests are
+isolated while the rest still run.
 """
 
 from __future__ import annotations
