@@ -182,3 +182,42 @@ SELECT path, any_value(kind) AS kind, count(*) AS lines,
        count(*) - count(DISTINCT value) AS repeated_lines
 FROM checked GROUP BY path
 """
+
+
+def stale_deals(base: DataFrame) -> DataFrame:
+    """Deals whose latest base valuation is older than the book's latest date.
+
+    Only well-formed business dates count.  A deal that drops out of the
+    latest run vanishes from that date's totals without any error; this
+    lists each (deal, product, portfolio) whose last date is behind, with
+    the gap in days.  The book's latest date is a scalar subquery.
+    """
+    dated = base.filter(is_calendar_date(F.col("busDate"))).withColumn(
+        "_date", F.to_date("busDate"))
+    book = dated.select(F.max("_date")).scalar()
+    last = dated.groupBy(
+        F.col("dealId").alias("deal_id"), F.col("prodId").alias("prod_id"),
+        F.col("portFolioId").alias("portfolio_id"),
+    ).agg(F.max("_date").alias("last_bus_date"))
+    return last.filter(F.col("last_bus_date") < book).select(
+        "deal_id", "prod_id", "portfolio_id", "last_bus_date",
+        book.alias("book_bus_date"), F.datediff(book, F.col("last_bus_date")).alias("days_behind"))
+
+
+STALE_DEALS_SQL = """
+WITH facts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY busDate, dealId, prodId, portFolioId, scenarioId, baseOrWhatIf
+      ORDER BY eventTime, pnl, uid) AS rn
+    FROM pnl_facts) WHERE rn = 1),
+dated AS (
+  SELECT dealId, prodId, portFolioId, CAST(busDate AS DATE) AS d FROM facts
+  WHERE baseOrWhatIf = 'BASE' AND regexp_full_match(busDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(busDate, '%Y-%m-%d') IS NOT NULL),
+last AS (SELECT dealId, prodId, portFolioId, max(d) AS last_bus_date FROM dated GROUP BY ALL)
+SELECT dealId AS deal_id, prodId AS prod_id, portFolioId AS portfolio_id, last_bus_date,
+       (SELECT max(d) FROM dated) AS book_bus_date,
+       datediff('day', last_bus_date, (SELECT max(d) FROM dated)) AS days_behind
+FROM last WHERE last_bus_date < (SELECT max(d) FROM dated)
+"""

@@ -119,6 +119,10 @@ def deal_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.deal_attribute_conflicts(base_amounts(spark, folder))
 
 
+def stale_deals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.stale_deals(base_amounts(spark, folder))
+
+
 def invalid_business_dates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.invalid_business_dates(tables.facts_table(spark, folder))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -22,6 +23,12 @@ def duck(folder: str, sql: str, views: dict | None = None) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _as_datetime(value):
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return value.replace(tzinfo=None)
+
+
 def _norm(value):
     if value is None:
         return None
@@ -49,6 +56,8 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _close(a, b, rel: float) -> bool:
+    if isinstance(a, dt.date) and isinstance(b, dt.date):
+        return _as_datetime(a) == _as_datetime(b)
     if isinstance(a, float) or isinstance(b, float):
         if a == "NaN" or b == "NaN":
             return a == b

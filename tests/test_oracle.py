@@ -36,6 +36,7 @@ CASES = [
     ("invalid_business_dates", quality.INVALID_BUSINESS_DATES_SQL, ["bus_date"]),
     ("published_count", quality.PUBLISHED_COUNT_SQL, ["tag"]),
     ("input_file_audit", quality.INPUT_FILE_AUDIT_SQL, ["path"]),
+    ("stale_deals", quality.STALE_DEALS_SQL, ["deal_id", "prod_id", "portfolio_id"]),
 ]
 
 
