@@ -28,13 +28,15 @@ from pnlscope.schema import FACT_COLUMNS, IDENTITY
 from pnlscope.session import ship_package
 
 _COLUMNS = ["busDate", "dealId", "prodId", "portFolioId", "scenarioId", "pnl_text",
-            "baseOrWhatIf", "uid", "eventTime", "partition", "offset"]
+            "baseOrWhatIf", "uid", "event_us", "partition", "offset"]
 
-# The amount crosses into Python as its exact text: Arrow would turn a NaN
-# amount into a null, and Spark's float text reads back bit for bit.
+# The amount crosses into Python as its exact text (Arrow would turn a NaN
+# amount into a null; Spark's float text reads back bit for bit), and the
+# record time as epoch microseconds (pandas timestamps cover only the years
+# 1677 to 2262).
 WINNER_SCHEMA = (
     "busDate string, dealId string, prodId string, portFolioId string, scenarioId int, "
-    "pnl_text string, baseOrWhatIf string, uid string, eventTime timestamp, "
+    "pnl_text string, baseOrWhatIf string, uid string, event_us bigint, "
     "partition int, offset bigint, copies bigint"
 )
 
@@ -50,7 +52,7 @@ def _partition_firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         return
     rows = pd.concat(frames, ignore_index=True)
     keys = IDENTITY + ["partition"]
-    copies = rows.groupby(keys, sort=False)["offset"].transform("size")
+    copies = rows.groupby(keys, sort=False, dropna=False)["offset"].transform("size")
     firsts = rows.assign(copies=copies).sort_values("offset", kind="stable") \
         .drop_duplicates(keys, keep="first")
     yield firsts[_COLUMNS + ["copies"]]
@@ -62,11 +64,11 @@ def _batch_winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if not frames:
         return
     rows = pd.concat(frames, ignore_index=True)
-    total = rows.groupby(IDENTITY, sort=False)["copies"].transform("sum")
+    total = rows.groupby(IDENTITY, sort=False, dropna=False)["copies"].transform("sum")
     rows = rows.assign(copies=total)
     firsts = rows.sort_values(["partition", "offset"], kind="stable").drop_duplicates(
         IDENTITY + ["partition"], keep="first")
-    winners = firsts.sort_values(["eventTime", "partition", "offset"], kind="stable") \
+    winners = firsts.sort_values(["event_us", "partition", "offset"], kind="stable") \
         .drop_duplicates(IDENTITY, keep="first")
     yield winners[_COLUMNS + ["copies"]]
 
@@ -78,14 +80,16 @@ def first_arrivals(parsed: DataFrame) -> DataFrame:
     (copies of the identity in the winner's micro-batch).
     """
     ship_package(parsed.sparkSession)
-    facts = parsed.filter(F.col("reason").isNull()).withColumn(
-        "pnl_text", F.col("pnl").cast("string")).select(*_COLUMNS)
+    facts = parsed.filter(F.col("reason").isNull()).withColumns({
+        "pnl_text": F.col("pnl").cast("string"),
+        "event_us": F.unix_micros("eventTime")}).select(*_COLUMNS)
     partial = facts.mapInPandas(_partition_firsts, WINNER_SCHEMA)
     winners = partial.repartition(*IDENTITY).mapInPandas(_batch_winners, WINNER_SCHEMA)
     return (winners.dropDuplicates(IDENTITY)
             .withColumn("pnl", F.col("pnl_text").cast("float"))
+            .withColumn("eventTime", F.timestamp_micros("event_us"))
             .withColumn("dropped", F.col("copies") - 1)
-            .drop("pnl_text", "copies"))
+            .drop("pnl_text", "copies", "event_us"))
 
 
 def only_facts(arrivals: DataFrame) -> DataFrame:
