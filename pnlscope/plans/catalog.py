@@ -108,42 +108,52 @@ def product_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag spellings other than exactly BASE and WHATIF: stored, never totalled."""
     return quality.unknown_tags(tables.facts_table(spark, folder))
 
 
 def scenario_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal valuations missing some scenarios, which shrink scenario totals."""
     return quality.scenario_coverage(base_amounts(spark, folder))
 
 
 def deal_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals booked under several products or portfolios."""
     return quality.deal_attribute_conflicts(base_amounts(spark, folder))
 
 
 def stale_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals whose latest base valuation lags the book's latest business date."""
     return quality.stale_deals(base_amounts(spark, folder))
 
 
 def invalid_business_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Business-date texts that are not real YYYY-MM-DD dates."""
     return quality.invalid_business_dates(tables.facts_table(spark, folder))
 
 
 def identity_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """uid values shared by different identities."""
     return quality.identity_collisions(tables.facts_table(spark, folder))
 
 
 def portfolio_code_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio codes written several ways that totals keep apart."""
     return quality.portfolio_code_variants(tables.facts_table(spark, folder))
 
 
 def heavy_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolios holding an outsized share of the stored rows (skew)."""
     return sketches.heavy_portfolios(tables.facts_table(spark, folder))
 
 
 def approx_distinct_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct deals per portfolio among base rows."""
     return sketches.approx_distinct_deals(base_amounts(spark, folder))
 
 
 def approx_pnl_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate row-level base P&L quantiles per portfolio."""
     return sketches.approx_pnl_quantiles(base_amounts(spark, folder))
 
 
@@ -151,22 +161,27 @@ def approx_pnl_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_pnl_vector(spark: SparkSession, folder: str) -> DataFrame:
+    """Each portfolio's base totals as one array indexed by scenario."""
     return risk.scenario_pnl_vector(base_totals(spark, folder))
 
 
 def worst_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """Per portfolio, the five scenarios with the largest base losses."""
     return risk.worst_scenarios(base_totals(spark, folder))
 
 
 def portfolio_var(spark: SparkSession, folder: str) -> DataFrame:
+    """95% scenario value-at-risk per portfolio."""
     return risk.portfolio_var(base_totals(spark, folder))
 
 
 def portfolio_expected_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    """95% scenario expected shortfall per portfolio."""
     return risk.portfolio_expected_shortfall(base_totals(spark, folder))
 
 
 def whatif_var_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How the overrides change each portfolio's 95% value-at-risk."""
     delta = whatif_delta(spark, folder)
     base = delta.select("portfolio_id", "scenario_id", F.col("base_pnl").alias("sum_pnl"))
     whatif = delta.select("portfolio_id", "scenario_id", F.col("whatif_pnl").alias("sum_pnl"))
@@ -174,27 +189,33 @@ def whatif_var_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenarios ranked by whole-book base P&L, worst first."""
     return risk.scenario_ranking(base_amounts(spark, folder))
 
 
 def top_deal_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    """In each portfolio's worst scenario, the ten deals losing most."""
     base = base_amounts(spark, folder)
     return risk.top_deal_contributors(base, risk.worst_scenarios(scenarios.base_totals(base)))
 
 
 def whatif_top_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per portfolio, the ten deals whose overrides move P&L most."""
     return risk.whatif_top_movers(whatif_join(spark, folder))
 
 
 def var_by_business_date(spark: SparkSession, folder: str) -> DataFrame:
+    """95% scenario value-at-risk per portfolio and business date."""
     return risk.var_by_business_date(totals_by_business_date(spark, folder))
 
 
 def daily_pnl_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day change of base totals per portfolio and scenario."""
     return risk.daily_pnl_change(totals_by_business_date(spark, folder))
 
 
 def portfolio_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of each pair of portfolios across scenarios."""
     return risk.portfolio_correlation(base_totals(spark, folder))
 
 
@@ -202,66 +223,82 @@ def portfolio_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, folder: str, kind: str = "base") -> DataFrame:
+    """Lines of one kind of input file, exactly as stored."""
     return tables.scan_lines(tables.lines_table(spark, folder), kind)
 
 
 def tag_and_key(spark: SparkSession, folder: str, tag: str = "WHATIF") -> DataFrame:
+    """Message key and tagged value of every input line."""
     return messages.tag_and_key(tables.lines_table(spark, folder), messages.checked_tag(tag))
 
 
 def published_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages a publish run sends per tag."""
     return quality.published_count(tables.lines_table(spark, folder))
 
 
 def input_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per input file: lines, blank, header, unparsable and repeated lines."""
     return quality.input_file_audit(tables.lines_table(spark, folder))
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records decoded to text keys and payloads."""
     return messages.decode_messages(tables.messages_table(spark, folder))
 
 
 def parse_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records parsed into typed facts (rejects left out)."""
     return messages.parse_facts(tables.messages_table(spark, folder))
 
 
 def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records that do not parse, with the reason."""
     return messages.parse_rejects(tables.messages_table(spark, folder))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records per partition, UTC day and reason."""
     return messages.reject_summary(tables.messages_table(spark, folder))
 
 
 def key_value_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose key is not the deal id inside the payload."""
     return messages.key_value_mismatch(tables.messages_table(spark, folder))
 
 
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Identical key and payload delivered more than once."""
     return messages.redelivered_messages(tables.messages_table(spark, folder))
 
 
 def conflicting_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Identities resent with different amounts; first arrival kept."""
     return dedup.conflicting_resends(parse_facts(spark, folder))
 
 
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Records over a minute older than their partition had already shown."""
     return messages.late_messages(tables.messages_table(spark, folder))
 
 
 def partition_offsets_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: counts, offset and time ranges, backward steps."""
     return messages.partition_offsets_summary(tables.messages_table(spark, folder))
 
 
 def message_rate_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, payload bytes and rejects per minute (batch form)."""
     return messages.message_rate_by_minute(tables.messages_table(spark, folder))
 
 
 def deal_publish_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's records grouped into sessions split by 5-minute gaps (batch form)."""
     return messages.deal_publish_sessions(tables.messages_table(spark, folder))
 
 
 def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Drill-down requests still waiting to be answered."""
     return tables.pending_requests(tables.requests_table(spark, folder))
 
 
