@@ -1,12 +1,14 @@
 """The streaming ingest: topic -> fact store -> base totals.
 
-Two queries are chained through the fact store:
+Two queries are chained through the fact store, and a third quarantines:
 
-1. ``facts``: parse each record, quarantine rejects, deduplicate by identity
-   (first arrival wins, one state for the whole ingest) and append the facts
-   to the Parquet store.  The file sink's commit log makes each micro-batch
+1. ``facts``: parse each record, deduplicate by identity (first arrival
+   wins, one state for the whole ingest) and append the facts to the
+   Parquet store.  The file sink's commit log makes each micro-batch
    visible atomically, exactly once.
-2. ``totals``: read the store as a stream, total the BASE facts per
+2. ``rejects``: a stateless query over the same topic that appends the
+   records that do not parse, with their reason, to the quarantine.
+3. ``totals``: read the store as a stream, total the BASE facts per
    portfolio and scenario, and for each micro-batch upsert only the changed
    groups into the keyed totals table (a replace, never an add, so a
    replayed batch changes nothing).  The changed rows are also kept as a
@@ -14,7 +16,7 @@ Two queries are chained through the fact store:
 
 Because the totals are computed from what the store committed, a record is
 counted in both or in neither, late records included.  Each query has its
-own durable checkpoint; ``supervise`` stops both if either fails.
+own durable checkpoint; ``supervise`` stops the others if one fails.
 """
 
 from __future__ import annotations
