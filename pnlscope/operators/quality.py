@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pnlscope.functions.parsing import reject_reason, trim_edges
 from pnlscope.functions.text import (canonical_code, first_field_without_bom,
                                      is_calendar_date)
-from pnlscope.operators.messages import checked_tag
 from pnlscope.schema import BASE_TAG, IDENTITY, WHATIF_TAG
 from pnlscope.session import ship_package
 from pnlscope.sources.tables import file_kind, file_tag
@@ -117,13 +116,6 @@ def published_count(lines: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "unknown_tags", "scenario_coverage", "deal_attribute_conflicts",
-    "invalid_business_dates", "identity_collisions", "portfolio_code_variants",
-    "input_file_audit", "published_count", "checked_tag",
-]
-
-
 # Expected results as SQL (DuckDB dialect) over the raw tables.
 UNKNOWN_TAGS_SQL = """
 SELECT baseOrWhatIf AS tag, count(*) AS rows, count(DISTINCT portFolioId) AS portfolios

@@ -21,7 +21,6 @@ own durable checkpoint; ``supervise`` stops the others if one fails.
 
 from __future__ import annotations
 
-import logging
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -37,8 +36,6 @@ from pnlscope.sources import files
 from pnlscope.sources.versioned import VersionedTable
 from pnlscope.streaming.dedup import first_arrivals, only_facts
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class IngestPaths:
