@@ -105,7 +105,13 @@ def backfill_job(spark: SparkSession, lines: DataFrame, store: str, quarantine:
     report.rejects.write.mode("append").parquet(quarantine)
     new = report.facts
     if files.exists(spark, store):
-        new = new.join(tables.scan_facts(spark, store).select(*IDENTITY), IDENTITY, "left_anti")
+        # A load is usually far smaller than the store: find which of its
+        # identities the store holds with a semi-join that keeps the store
+        # on the streamed side (the load's keys can be broadcast), then drop
+        # them from the load.
+        keys = new.select(*IDENTITY)
+        held = tables.scan_facts(spark, store).select(*IDENTITY).join(keys, IDENTITY, "left_semi")
+        new = new.join(held.distinct(), IDENTITY, "left_anti")
     new.write.mode("append").parquet(store)
     return BackfillReport(spark.read.schema(FACT_SCHEMA).parquet(store),
                           spark.read.parquet(quarantine))

@@ -51,3 +51,16 @@ def test_publish_counts_every_line(spark, small):
     lines = tables.lines_table(spark, small)
     report = jobs.publish_job(spark, lines, f"{new_work_dir(spark, 'test-publish')}/messages")
     assert report.published == lines.count() == report.messages.count()
+
+
+def test_backfill_appends_only_new_identities(spark, small):
+    from pnlscope.plans import jobs
+    from pnlscope.sources import tables
+    work = new_work_dir(spark, "test-backfill")
+    lines = tables.lines_table(spark, small)
+    first = jobs.backfill_job(spark, lines, f"{work}/store", f"{work}/rejects").facts
+    n = first.count()
+    again = jobs.backfill_job(spark, lines, f"{work}/store", f"{work}/rejects2").facts
+    assert again.count() == n
+    identity = ["busDate", "dealId", "prodId", "portFolioId", "scenarioId", "baseOrWhatIf"]
+    assert again.groupBy(*identity).count().filter("count > 1").count() == 0
