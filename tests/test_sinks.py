@@ -64,3 +64,17 @@ def test_backfill_appends_only_new_identities(spark, small):
     assert again.count() == n
     identity = ["busDate", "dealId", "prodId", "portFolioId", "scenarioId", "baseOrWhatIf"]
     assert again.groupBy(*identity).count().filter("count > 1").count() == 0
+
+
+def test_uncommitted_snapshot_is_not_read(spark):
+    table = VersionedTable(spark, f"{new_work_dir(spark, 'test-crash')}/t", TOTALS_SCHEMA)
+    # Made-up totals: version 1 commits, version 2 is written without its
+    # commit marker, as a crashed writer would leave it.
+    table.write(spark.createDataFrame([("A", 1, 1.0)], TOTALS_SCHEMA))
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        spark.createDataFrame([("A", 1, 9.0)], TOTALS_SCHEMA).write.parquet(table._path(2))
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert table.versions() == [1]
+    assert _rows(table) == {("A", 1): 1.0}
