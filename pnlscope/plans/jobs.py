@@ -152,6 +152,11 @@ class DrilldownReport:
     answered: list[int]
     rejected: dict[int, str] = field(default_factory=dict)
 
+    def rejections(self, spark: SparkSession) -> DataFrame:
+        """Rejected pending requests with their reason, to store or alert on."""
+        return spark.createDataFrame(sorted(self.rejected.items()),
+                                     "drilldown_request_id bigint, reason string")
+
 
 def drilldown_job(spark: SparkSession, store: DataFrame, requests: DataFrame,
                   results_root: str, requests_root: str) -> DrilldownReport:

@@ -82,6 +82,8 @@ def test_job_rerun_replaces_stale_rows_and_is_idempotent(spark, small):
     store = tables.facts_table(spark, small)
     requests = tables.requests_table(spark, small)
     first = jobs.drilldown_job(spark, store, requests, f"{work}/r", f"{work}/q")
+    reasons = {r.drilldown_request_id: r.reason for r in first.rejections(spark).collect()}
+    assert reasons == first.rejected and set(reasons).isdisjoint(first.answered)
     again = jobs.drilldown_job(spark, store, requests, f"{work}/r", f"{work}/q")
     assert sorted(again.results.collect()) == sorted(first.results.collect())
     third = jobs.drilldown_job(spark, store, again.requests, f"{work}/r", f"{work}/q")
