@@ -213,3 +213,26 @@ SELECT dealId AS deal_id, prodId AS prod_id, portFolioId AS portfolio_id, last_b
        datediff('day', last_bus_date, (SELECT max(d) FROM dated)) AS days_behind
 FROM last WHERE last_bus_date < (SELECT max(d) FROM dated)
 """
+
+
+def compaction_audit(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per tag: rows and identities of a store before and after compaction.
+
+    A compaction keeps exactly one row per identity, so ``rows_after`` must
+    equal ``identities_before`` and ``identities_after``; ``complete`` says
+    whether it does.  Identities are counted exactly, by grouping.
+    """
+    def profile(store: DataFrame, suffix: str) -> DataFrame:
+        per_identity = store.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_n"))
+        return per_identity.groupBy(F.col("baseOrWhatIf").alias("tag")).agg(
+            F.sum("_n").alias(f"rows_{suffix}"),
+            F.count(F.lit(1)).alias(f"identities_{suffix}"))
+
+    joined = profile(before, "before").join(profile(after, "after"), "tag", "full")
+    counts = ["rows_before", "identities_before", "rows_after", "identities_after"]
+    filled = joined.select("tag", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                    for c in counts])
+    return filled.withColumn(
+        "complete",
+        (F.col("rows_after") == F.col("identities_before"))
+        & (F.col("identities_after") == F.col("identities_before")))

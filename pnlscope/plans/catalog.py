@@ -368,6 +368,14 @@ def whatif_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.whatif_job(spark, tables.facts_table(spark, folder), f"{work}/whatif_aggr").totals
 
 
+def compaction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and identities per tag before and after compacting the store."""
+    work = new_work_dir(spark, "compact-audit")
+    store = tables.facts_table(spark, folder)
+    compacted, _ = jobs.compact_fact_store(spark, store, f"{work}/store")
+    return quality.compaction_audit(store, compacted)
+
+
 def compact_fact_store(spark: SparkSession, folder: str) -> DataFrame:
     """The compacted store, read back from its new version."""
     work = new_work_dir(spark, "compact")

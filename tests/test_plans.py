@@ -50,3 +50,9 @@ def test_drilldown_batch_reads_the_store_once_per_scan(spark, small):
     reqs = [drilldown.Request(i, "true", d) for i, d in enumerate(["prodId", "dealId", "busDate"])]
     plan = _plan(drilldown._one_scan(base, reqs))
     assert _scans(plan) == 1
+
+
+def test_compaction_audit_reports_complete(spark, odd):
+    rows = catalog.compaction_audit(spark, odd).collect()
+    assert rows and all(r.complete for r in rows)
+    assert sum(r.rows_before for r in rows) == tables.facts_table(spark, odd).count()
