@@ -271,3 +271,46 @@ def _from_dated_totals(sql: str) -> str:
 
 
 VAR_BY_BUSINESS_DATE_FACTS_SQL = _from_dated_totals(VAR_BY_BUSINESS_DATE_SQL)
+
+
+def pnl_explain(base: DataFrame) -> DataFrame:
+    """Day-over-day change of each group's total, split by its cause.
+
+    For every (portfolio, scenario) and each business date after its first
+    (dates ordered as text), the change from the previous date's total is
+    split into ``new_deals`` (deals valued today but not on the previous
+    date), ``dropped_deals`` (minus the previous value of deals not valued
+    today) and ``revaluation`` (today minus previous for deals on both).
+    The three add up to ``change``.
+
+    Deal amounts are aggregated first; each date's predecessor comes from
+    the small table of dated totals; a full outer join on portfolio,
+    scenario, deal and date lines each deal up with its previous value, so
+    the join is spread over deals even inside one heavy portfolio.
+    """
+    group = ["portfolio_id", "scenario_id"]
+    deals = base.groupBy(
+        F.col("portFolioId").alias("portfolio_id"), F.col("scenarioId").alias("scenario_id"),
+        F.col("dealId").alias("deal_id"), F.col("busDate").alias("bus_date"),
+    ).agg(F.sum(F.col("pnl").cast("double")).alias("amount"))
+    dates = deals.select(*group, "bus_date").distinct()
+    order = Window.partitionBy(*group).orderBy("bus_date")
+    steps = dates.select(*group, "bus_date", F.lag("bus_date").over(order).alias("prev_bus_date"),
+                         F.lead("bus_date").over(order).alias("next_bus_date"))
+    today = deals.join(steps.select(*group, "bus_date", "prev_bus_date"), group + ["bus_date"])
+    earlier = deals.join(steps.select(*group, "bus_date", "next_bus_date"), group + ["bus_date"]) \
+        .filter(F.col("next_bus_date").isNotNull()) \
+        .select(*group, "deal_id", F.col("next_bus_date").alias("bus_date"),
+                F.col("amount").alias("prev_amount"))
+    lined = today.join(earlier, group + ["deal_id", "bus_date"], "full")
+    now, before = F.col("amount"), F.col("prev_amount")
+    per_date = lined.groupBy(*group, "bus_date").agg(
+        F.sum(F.when(before.isNull(), now)).alias("new_deals"),
+        F.sum(F.when(now.isNull(), -before)).alias("dropped_deals"),
+        F.sum(F.when(now.isNotNull() & before.isNotNull(), now - before)).alias("revaluation"))
+    explained = per_date.join(steps.select(*group, "bus_date", "prev_bus_date"), group + ["bus_date"]) \
+        .filter(F.col("prev_bus_date").isNotNull())
+    zero = F.lit(0.0)
+    parts = [F.coalesce(F.col(c), zero).alias(c) for c in ("new_deals", "dropped_deals", "revaluation")]
+    out = explained.select(*group, "bus_date", "prev_bus_date", *parts)
+    return out.withColumn("change", F.col("new_deals") + F.col("dropped_deals") + F.col("revaluation"))

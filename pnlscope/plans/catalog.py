@@ -209,6 +209,12 @@ def var_by_business_date(spark: SparkSession, folder: str) -> DataFrame:
     return risk.var_by_business_date(totals_by_business_date(spark, folder))
 
 
+def pnl_explain(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day change per portfolio and scenario, split into new deals,
+    dropped deals and revaluation of continuing deals."""
+    return risk.pnl_explain(base_amounts(spark, folder))
+
+
 def daily_pnl_change(spark: SparkSession, folder: str) -> DataFrame:
     """Day-over-day change of base totals per portfolio and scenario."""
     return risk.daily_pnl_change(totals_by_business_date(spark, folder))

@@ -59,3 +59,34 @@ def test_well_formed_records_round_trip(spark, records):
                 row.baseOrWhatIf) == (date, deal, prod, folio, scenario, tag)
         assert (math.isnan(pnl) and math.isnan(row.pnl)) or row.pnl == pnl
         assert row.uid == f"{date}{deal}{prod}{folio}{scenario}{tag}"
+
+
+def test_pnl_explain_matches_brute_force(spark, small):
+    import collections
+    got = catalog.pnl_explain(spark, small).toPandas()
+    amounts = collections.defaultdict(lambda: collections.defaultdict(float))
+    for r in catalog.base_amounts(spark, small).toPandas().itertuples():
+        amounts[(r.portFolioId, r.scenarioId, r.busDate)][r.dealId] += float(r.pnl)
+    dates = collections.defaultdict(list)
+    for portfolio, scenario, day in amounts:
+        dates[(portfolio, scenario)].append(day)
+    expected = {}
+    for (portfolio, scenario), days in dates.items():
+        days.sort()
+        for prev, cur in zip(days, days[1:]):
+            now, before = amounts[(portfolio, scenario, cur)], amounts[(portfolio, scenario, prev)]
+            expected[(portfolio, scenario, cur)] = (
+                prev,
+                sum(v for k, v in now.items() if k not in before),
+                -sum(v for k, v in before.items() if k not in now),
+                sum(now[k] - before[k] for k in now if k in before))
+    assert len(got) == len(expected)
+
+    def same(x, y):
+        return (math.isnan(x) and math.isnan(y)) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+
+    for r in got.itertuples():
+        prev, new, dropped, reval = expected[(r.portfolio_id, r.scenario_id, r.bus_date)]
+        assert r.prev_bus_date == prev
+        assert same(r.new_deals, new) and same(r.dropped_deals, dropped)
+        assert same(r.revaluation, reval)
