@@ -283,34 +283,47 @@ def pnl_explain(base: DataFrame) -> DataFrame:
     today) and ``revaluation`` (today minus previous for deals on both).
     The three add up to ``change``.
 
-    Deal amounts are aggregated first; each date's predecessor comes from
-    the small table of dated totals; a full outer join on portfolio,
-    scenario, deal and date lines each deal up with its previous value, so
-    the join is spread over deals even inside one heavy portfolio.
+    Deal amounts are aggregated per date; each row learns its group's
+    previous and next dates from the small table of group dates; a window
+    per (portfolio, scenario, deal), holding one row per date, tells whether
+    the deal was valued on the group's previous date and whether it is on
+    the next.  A dropped deal's contribution is emitted onto the next date in
+    the same pass, and one aggregation per group and date adds them up.
     """
     group = ["portfolio_id", "scenario_id"]
     deals = base.groupBy(
         F.col("portFolioId").alias("portfolio_id"), F.col("scenarioId").alias("scenario_id"),
         F.col("dealId").alias("deal_id"), F.col("busDate").alias("bus_date"),
     ).agg(F.sum(F.col("pnl").cast("double")).alias("amount"))
-    dates = deals.select(*group, "bus_date").distinct()
     order = Window.partitionBy(*group).orderBy("bus_date")
-    steps = dates.select(*group, "bus_date", F.lag("bus_date").over(order).alias("prev_bus_date"),
-                         F.lead("bus_date").over(order).alias("next_bus_date"))
-    today = deals.join(steps.select(*group, "bus_date", "prev_bus_date"), group + ["bus_date"])
-    earlier = deals.join(steps.select(*group, "bus_date", "next_bus_date"), group + ["bus_date"]) \
-        .filter(F.col("next_bus_date").isNotNull()) \
-        .select(*group, "deal_id", F.col("next_bus_date").alias("bus_date"),
-                F.col("amount").alias("prev_amount"))
-    lined = today.join(earlier, group + ["deal_id", "bus_date"], "full")
-    now, before = F.col("amount"), F.col("prev_amount")
-    per_date = lined.groupBy(*group, "bus_date").agg(
-        F.sum(F.when(before.isNull(), now)).alias("new_deals"),
-        F.sum(F.when(now.isNull(), -before)).alias("dropped_deals"),
-        F.sum(F.when(now.isNotNull() & before.isNotNull(), now - before)).alias("revaluation"))
-    explained = per_date.join(steps.select(*group, "bus_date", "prev_bus_date"), group + ["bus_date"]) \
-        .filter(F.col("prev_bus_date").isNotNull())
+    steps = deals.select(*group, "bus_date").distinct().select(
+        *group, "bus_date", F.lag("bus_date").over(order).alias("prev_bus_date"),
+        F.lead("bus_date").over(order).alias("next_bus_date"))
+    per_deal = Window.partitionBy(*group, "deal_id").orderBy("bus_date")
+    lined = deals.join(steps, group + ["bus_date"]).select(
+        *group, "bus_date", "prev_bus_date", "next_bus_date", "amount",
+        F.lag("bus_date").over(per_deal).alias("_deal_prev_date"),
+        F.lag("amount").over(per_deal).alias("_deal_prev_amount"),
+        F.lead("bus_date").over(per_deal).alias("_deal_next_date"))
+    continuing = F.col("_deal_prev_date").eqNullSafe(F.col("prev_bus_date"))
+    dropped_next = F.col("next_bus_date").isNotNull() & ~F.col("_deal_next_date").eqNullSafe(
+        F.col("next_bus_date"))
     zero = F.lit(0.0)
-    parts = [F.coalesce(F.col(c), zero).alias(c) for c in ("new_deals", "dropped_deals", "revaluation")]
-    out = explained.select(*group, "bus_date", "prev_bus_date", *parts)
-    return out.withColumn("change", F.col("new_deals") + F.col("dropped_deals") + F.col("revaluation"))
+
+    def part(day, new, dropped, reval):
+        return F.struct(day.alias("bus_date"), new.alias("new_deals"),
+                        dropped.alias("dropped_deals"), reval.alias("revaluation"))
+
+    today = F.when(F.col("prev_bus_date").isNotNull(), part(
+        F.col("bus_date"),
+        F.when(continuing, zero).otherwise(F.col("amount")),
+        zero,
+        F.when(continuing, F.col("amount") - F.col("_deal_prev_amount")).otherwise(zero)))
+    tomorrow = F.when(dropped_next, part(F.col("next_bus_date"), zero, -F.col("amount"), zero))
+    parts = lined.select(*group, F.inline(F.array_compact(F.array(today, tomorrow))))
+    per_date = parts.groupBy(*group, "bus_date").agg(
+        *[F.sum(c).alias(c) for c in ("new_deals", "dropped_deals", "revaluation")])
+    out = per_date.join(steps.select(*group, "bus_date", "prev_bus_date"), group + ["bus_date"])
+    return out.select(*group, "bus_date", "prev_bus_date", "new_deals", "dropped_deals",
+                      "revaluation").withColumn(
+        "change", F.col("new_deals") + F.col("dropped_deals") + F.col("revaluation"))
