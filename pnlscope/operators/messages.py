@@ -333,3 +333,12 @@ SCAN_LINES_SQL = """
 SELECT path, line_no, value FROM pnl_lines
 WHERE starts_with(string_split(path, '/')[-1], 'base_')
 """
+
+DECODE_MESSAGES_SQL = """
+SELECT partition, "offset", decode(key) AS key, decode(value) AS value, timestamp FROM pnl_messages
+"""
+
+PENDING_REQUESTS_SQL = """
+SELECT drilldown_request_id, filter_condition, drilldown_dim, processed
+FROM drilldown_requests WHERE processed = false
+"""

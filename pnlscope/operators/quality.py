@@ -236,3 +236,25 @@ def compaction_audit(before: DataFrame, after: DataFrame) -> DataFrame:
         "complete",
         (F.col("rows_after") == F.col("identities_before"))
         & (F.col("identities_after") == F.col("identities_before")))
+
+
+def _over_base(sql: str) -> str:
+    from pnlscope.operators.scenarios import BASE_SLICE_SQL
+    return f"WITH base_slice AS ({BASE_SLICE_SQL})\n{sql}"
+
+
+SCENARIO_COVERAGE_SQL = _over_base("""
+SELECT busDate AS bus_date, dealId AS deal_id, prodId AS prod_id, portFolioId AS portfolio_id,
+       count(DISTINCT scenarioId) AS scenarios_present,
+       (SELECT count(DISTINCT scenarioId) FROM base_slice) - count(DISTINCT scenarioId)
+         AS scenarios_missing
+FROM base_slice GROUP BY ALL
+HAVING count(DISTINCT scenarioId) < (SELECT count(DISTINCT scenarioId) FROM base_slice)
+""")
+
+DEAL_ATTRIBUTE_CONFLICTS_SQL = _over_base("""
+SELECT dealId AS deal_id, count(DISTINCT prodId) AS products,
+       count(DISTINCT portFolioId) AS portfolios, count(*) AS rows
+FROM base_slice GROUP BY dealId
+HAVING count(DISTINCT prodId) > 1 OR count(DISTINCT portFolioId) > 1
+""")

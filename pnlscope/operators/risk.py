@@ -327,3 +327,51 @@ def pnl_explain(base: DataFrame) -> DataFrame:
     return out.select(*group, "bus_date", "prev_bus_date", "new_deals", "dropped_deals",
                       "revaluation").withColumn(
         "change", F.col("new_deals") + F.col("dropped_deals") + F.col("revaluation"))
+
+
+def _from_base_slice(sql: str) -> str:
+    from pnlscope.operators.scenarios import BASE_SLICE_SQL
+    return over_view("base_slice", BASE_SLICE_SQL, sql)
+
+
+SCENARIO_RANKING_SQL = _from_base_slice("""
+SELECT scenario_id, book_pnl, CAST(rank() OVER (ORDER BY book_pnl) AS INTEGER) AS rank, portfolios
+FROM (SELECT scenarioId AS scenario_id, sum(CAST(pnl AS DOUBLE)) AS book_pnl,
+             count(DISTINCT portFolioId) AS portfolios
+      FROM base_slice GROUP BY scenarioId)
+""")
+
+TOP_DEAL_CONTRIBUTORS_SQL = _from_base_slice("""
+WITH totals AS (
+  SELECT portFolioId AS portfolio_id, scenarioId AS scenario_id,
+         sum(CAST(pnl AS DOUBLE)) AS sum_pnl
+  FROM base_slice GROUP BY ALL),
+worst AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY portfolio_id
+                                              ORDER BY sum_pnl, scenario_id) AS r FROM totals)
+  WHERE r = 1),
+deals AS (
+  SELECT b.portFolioId AS portfolio_id, b.scenarioId AS scenario_id, b.dealId AS deal_id,
+         sum(CAST(b.pnl AS DOUBLE)) AS deal_pnl
+  FROM base_slice b JOIN worst w ON b.portFolioId = w.portfolio_id AND b.scenarioId = w.scenario_id
+  GROUP BY ALL)
+SELECT portfolio_id, scenario_id, CAST(rank AS INTEGER) AS rank, deal_id, deal_pnl FROM (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY deal_pnl, deal_id) AS rank
+  FROM deals) WHERE rank <= 10
+""")
+
+
+def _from_joined(sql: str) -> str:
+    from pnlscope.operators.scenarios import WHATIF_JOIN_SQL
+    return over_view("whatif_join", WHATIF_JOIN_SQL, sql)
+
+
+WHATIF_TOP_MOVERS_SQL = _from_joined("""
+WITH moves AS (
+  SELECT portFolioId AS portfolio_id, dealId AS deal_id,
+         sum(CAST(whatIfPnl AS DOUBLE) - CAST(pnl AS DOUBLE)) AS change, count(*) AS overrides
+  FROM whatif_join WHERE whatIfPnl IS NOT NULL GROUP BY ALL)
+SELECT portfolio_id, CAST(rank AS INTEGER) AS rank, deal_id, change, overrides FROM (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY abs(change) DESC, deal_id) AS rank
+  FROM moves WHERE change <> 0 AND NOT isnan(change)) WHERE rank <= 10
+""")

@@ -300,3 +300,32 @@ SELECT portFolioId AS portfolio_id, scenarioId AS scenario_id,
        sum(CAST(coalesce(whatIfPnl, pnl) AS DOUBLE)) - sum(CAST(pnl AS DOUBLE)) AS delta_pnl
 FROM joined GROUP BY ALL
 """
+
+BASE_SLICE_SQL = _DEDUP + "SELECT * FROM base"
+
+WHATIF_SLICE_SQL = _DEDUP + """
+SELECT busDate, dealId, prodId, portFolioId, scenarioId, pnl AS whatIfPnl, baseOrWhatIf, uid,
+       eventTime
+FROM overrides
+"""
+
+WHATIF_FUSE_SQL = _DEDUP + """
+SELECT busDate, dealId, prodId, portFolioId, scenarioId, coalesce(whatIfPnl, pnl) AS pnl
+FROM joined
+"""
+
+OVERRIDE_COVERAGE_SQL = _DEDUP + """,
+orphans AS (
+  SELECT w.* FROM overrides w ANTI JOIN base b
+    ON b.busDate = w.busDate AND b.dealId = w.dealId AND b.prodId = w.prodId
+   AND b.portFolioId = w.portFolioId AND b.scenarioId = w.scenarioId),
+portfolios AS (SELECT portFolioId FROM base UNION SELECT portFolioId FROM overrides)
+SELECT p.portFolioId AS portfolio_id,
+       (SELECT count(*) FROM joined j WHERE j.portFolioId = p.portFolioId) AS base_rows,
+       (SELECT count(*) FROM joined j WHERE j.portFolioId = p.portFolioId
+          AND j.whatIfPnl IS NOT NULL) AS overridden_rows,
+       (SELECT count(*) FROM joined j WHERE j.portFolioId = p.portFolioId
+          AND j.whatIfPnl = 0) AS zero_overrides,
+       (SELECT count(*) FROM orphans o WHERE o.portFolioId = p.portFolioId) AS orphan_whatifs
+FROM portfolios p
+"""

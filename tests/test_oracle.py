@@ -37,6 +37,18 @@ CASES = [
     ("published_count", quality.PUBLISHED_COUNT_SQL, ["tag"]),
     ("input_file_audit", quality.INPUT_FILE_AUDIT_SQL, ["path"]),
     ("stale_deals", quality.STALE_DEALS_SQL, ["deal_id", "prod_id", "portfolio_id"]),
+    ("base_slice", scenarios.BASE_SLICE_SQL, BK),
+    ("whatif_slice", scenarios.WHATIF_SLICE_SQL, BK),
+    ("whatif_fuse", scenarios.WHATIF_FUSE_SQL, BK),
+    ("override_coverage", scenarios.OVERRIDE_COVERAGE_SQL, ["portfolio_id"]),
+    ("scenario_coverage", quality.SCENARIO_COVERAGE_SQL,
+     ["bus_date", "deal_id", "prod_id", "portfolio_id"]),
+    ("deal_attribute_conflicts", quality.DEAL_ATTRIBUTE_CONFLICTS_SQL, ["deal_id"]),
+    ("scenario_ranking", risk.SCENARIO_RANKING_SQL, ["scenario_id"]),
+    ("top_deal_contributors", risk.TOP_DEAL_CONTRIBUTORS_SQL, ["portfolio_id", "rank"]),
+    ("whatif_top_movers", risk.WHATIF_TOP_MOVERS_SQL, ["portfolio_id", "rank"]),
+    ("decode_messages", messages.DECODE_MESSAGES_SQL, ["partition", "offset"]),
+    ("pending_requests", messages.PENDING_REQUESTS_SQL, ["drilldown_request_id"]),
 ]
 
 
