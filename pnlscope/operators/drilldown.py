@@ -349,3 +349,18 @@ def mark_processed(requests: DataFrame, answered: DataFrame) -> DataFrame:
         .otherwise(F.col("processed"))
     return joined.select("drilldown_request_id", "filter_condition", "drilldown_dim",
                          flag.alias("processed"))
+
+
+def _over_base(sql: str) -> str:
+    from pnlscope.operators.risk import over_view
+    from pnlscope.operators.scenarios import BASE_SLICE_SQL
+    return over_view("base_slice", BASE_SLICE_SQL, sql)
+
+
+# Expected results as SQL (DuckDB dialect) over a ``pnl_facts`` view: request
+# 101, portfolio PF-MACRO-01 by product.
+DRILLDOWN_PF_MACRO_01_BY_PRODUCT_SQL = _over_base("""
+SELECT CAST(101 AS BIGINT) AS drilldown_request_id, CAST(prodId AS VARCHAR) AS dim_1,
+       scenarioId AS scenario_id, sum(CAST(pnl AS DOUBLE)) AS dim_1_pnl
+FROM base_slice WHERE portFolioId = 'PF-MACRO-01' GROUP BY ALL
+""")

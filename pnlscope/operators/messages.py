@@ -252,7 +252,9 @@ def deal_publish_sessions(messages: DataFrame, gap: str = "5 minutes") -> DataFr
 # Expected results as SQL (DuckDB dialect) over ``pnl_messages`` and ``pnl_lines`` views.
 _PARSED = """
 WITH decoded AS (
-  SELECT partition, "offset", timestamp, decode(value) AS text FROM pnl_messages),
+  SELECT partition, "offset", timestamp, decode(value) AS text,
+         coalesce(octet_length(value), 0) AS value_bytes
+  FROM pnl_messages),
 split AS (SELECT *, string_split(text, ',') AS f FROM decoded),
 typed AS (
   SELECT *,
@@ -342,3 +344,31 @@ PENDING_REQUESTS_SQL = """
 SELECT drilldown_request_id, filter_condition, drilldown_dim, processed
 FROM drilldown_requests WHERE processed = false
 """
+
+MESSAGE_RATE_BY_MINUTE_SQL = _PARSED + """
+SELECT time_bucket(INTERVAL 1 minute, timestamp) AS window_start, count(*) AS records,
+       sum(value_bytes) AS value_bytes, count(*) FILTER (WHERE reason IS NOT NULL) AS rejects
+FROM judged GROUP BY 1
+"""
+
+DEAL_PUBLISH_SESSIONS_SQL = """
+WITH records AS (SELECT decode(key) AS k, timestamp AS ts FROM pnl_messages WHERE key IS NOT NULL),
+gaps AS (
+  SELECT k, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 5 minute
+                     THEN 1 ELSE 0 END AS starts
+  FROM records WINDOW w AS (PARTITION BY k ORDER BY ts)),
+numbered AS (
+  SELECT k, ts, sum(starts) OVER (PARTITION BY k ORDER BY ts, starts DESC
+                                  ROWS UNBOUNDED PRECEDING) AS session
+  FROM gaps)
+SELECT k AS key, min(ts) AS session_start, max(ts) AS session_end, count(*) AS records
+FROM numbered GROUP BY k, session
+"""
+
+PUBLISH_JOB_SQL = """
+WITH named AS (SELECT *, string_split(path, '/')[-1] AS name FROM pnl_lines)
+SELECT path, line_no,
+       CASE WHEN len(string_split(value, ',')) >= 2 THEN string_split(value, ',')[2] END AS key,
+       value || ',' || CASE WHEN starts_with(name, 'base_') THEN 'BASE' ELSE 'WHATIF' END AS value
+FROM named WHERE starts_with(name, 'base_') OR starts_with(name, 'whatif_')
+"""

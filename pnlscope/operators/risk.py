@@ -375,3 +375,39 @@ SELECT portfolio_id, CAST(rank AS INTEGER) AS rank, deal_id, change, overrides F
   SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY abs(change) DESC, deal_id) AS rank
   FROM moves WHERE change <> 0 AND NOT isnan(change)) WHERE rank <= 10
 """)
+
+
+
+def _from_delta(sql: str) -> str:
+    from pnlscope.operators.scenarios import WHATIF_DELTA_SQL
+    return over_view("delta", WHATIF_DELTA_SQL, sql)
+
+
+WHATIF_VAR_IMPACT_SQL = _from_delta("""
+WITH sides AS (
+  SELECT portfolio_id, scenario_id, base_pnl AS v, 'base' AS side FROM delta
+  UNION ALL
+  SELECT portfolio_id, scenario_id, whatif_pnl AS v, 'whatif' AS side FROM delta),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id, side ORDER BY v, scenario_id) AS i,
+         count(*) OVER (PARTITION BY portfolio_id, side) AS n
+  FROM sides WHERE NOT isnan(v)),
+var AS (SELECT portfolio_id, side, -v AS var_95 FROM numbered
+        WHERE i = greatest(1, (5 * n + 99) // 100))
+SELECT coalesce(b.portfolio_id, w.portfolio_id) AS portfolio_id, b.var_95 AS base_var_95,
+       w.var_95 AS whatif_var_95, w.var_95 - b.var_95 AS change
+FROM (SELECT * FROM var WHERE side = 'base') b
+FULL JOIN (SELECT * FROM var WHERE side = 'whatif') w ON b.portfolio_id = w.portfolio_id
+""")
+
+SCENARIO_PNL_VECTOR_FACTS_SQL = _from_facts("""
+WITH lists AS (
+  SELECT portfolio_id, count(*) FILTER (WHERE scenario_id >= 1) AS scenarios,
+         list(scenario_id) FILTER (WHERE scenario_id >= 1) AS ks,
+         list(sum_pnl) FILTER (WHERE scenario_id >= 1) AS vs
+  FROM base_totals GROUP BY portfolio_id)
+SELECT portfolio_id, scenarios,
+       list_transform(range(1, (SELECT max(scenario_id) FROM base_totals) + 1),
+                      lambda i: vs[list_position(ks, i)]) AS pnl_by_scenario
+FROM lists
+""")

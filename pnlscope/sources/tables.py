@@ -127,3 +127,7 @@ def register_views(spark: SparkSession, folder: str, store: str | None = None) -
         scan_facts(spark, store).createOrReplaceTempView("fact_store")
         names.append("fact_store")
     return names
+
+
+# Expected result as SQL (DuckDB dialect): the store exactly as it stands.
+SCAN_FACTS_SQL = "SELECT * FROM pnl_facts"

@@ -256,3 +256,35 @@ def read_outputs(spark: SparkSession, paths: IngestPaths) -> IngestResult:
     store = (spark.read.schema(FACT_SCHEMA).parquet(paths.store)
              if files.exists(spark, paths.store) else spark.createDataFrame([], FACT_SCHEMA))
     return IngestResult(store, rejects, totals, changes)
+
+
+def _over(name: str, view_sql: str, sql: str) -> str:
+    from pnlscope.operators.risk import over_view
+    return over_view(name, view_sql, sql)
+
+
+def _store_sql() -> str:
+    from pnlscope.operators.messages import PARSE_FACTS_SQL
+    return _over("facts", PARSE_FACTS_SQL, """
+WITH firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY busDate, dealId, prodId, portFolioId, scenarioId, baseOrWhatIf, partition
+      ORDER BY "offset") AS rn
+    FROM facts) WHERE rn = 1)
+SELECT busDate, dealId, prodId, portFolioId, scenarioId, pnl, baseOrWhatIf, uid, eventTime FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY busDate, dealId, prodId, portFolioId, scenarioId, baseOrWhatIf
+    ORDER BY eventTime, partition, "offset") AS rw
+  FROM firsts) WHERE rw = 1
+""")
+
+
+# Expected results as SQL (DuckDB dialect) over a ``pnl_messages`` view: the
+# fact store an ingest of the whole topic keeps, and its base totals.
+INGEST_STORE_SQL = _store_sql()
+
+STREAM_BASE_TOTALS_SQL = _over("store", INGEST_STORE_SQL, """
+SELECT portFolioId AS portfolio_id, scenarioId AS scenario_id, sum(CAST(pnl AS DOUBLE)) AS sum_pnl
+FROM store WHERE baseOrWhatIf = 'BASE' GROUP BY ALL
+""")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from pnlscope.operators import dedup, messages, quality, risk, scenarios
+from pnlscope.operators import dedup, drilldown, messages, quality, risk, scenarios
 from pnlscope.plans import catalog
+from pnlscope.sources import tables
+from pnlscope.streaming import ingest, running
 from tests.compare import assert_same, duck
 
 BK = ["busDate", "dealId", "prodId", "portFolioId", "scenarioId"]
@@ -108,3 +110,37 @@ def test_reject_summary_adds_up_to_rejects(spark, medium):
     rejects = catalog.parse_rejects(spark, medium)
     by_reason = {r.reason: r.n for r in summary.groupBy("reason").agg(F.sum("records").alias("n")).collect()}
     assert by_reason == {r.reason: r["count"] for r in rejects.groupBy("reason").count().collect()}
+
+
+MORE_CASES = [
+    ("scan_facts", tables.SCAN_FACTS_SQL, None),
+    ("whatif_job", scenarios.WHATIF_TOTALS_SQL, ["portfolio_id", "scenario_id"]),
+    ("compact_fact_store", dedup.DEDUP_FACTS_SQL, IDENT),
+    ("drilldown_request", drilldown.DRILLDOWN_PF_MACRO_01_BY_PRODUCT_SQL,
+     ["dim_1", "scenario_id"]),
+    ("publish_job", messages.PUBLISH_JOB_SQL, ["path", "line_no"]),
+    ("message_rate_by_minute", messages.MESSAGE_RATE_BY_MINUTE_SQL, ["window_start"]),
+    ("message_rate_by_minute_stream", messages.MESSAGE_RATE_BY_MINUTE_SQL, ["window_start"]),
+    ("deal_publish_sessions", messages.DEAL_PUBLISH_SESSIONS_SQL, ["key", "session_start"]),
+    ("deal_publish_sessions_stream", messages.DEAL_PUBLISH_SESSIONS_SQL,
+     ["key", "session_start"]),
+    ("ingest_job", ingest.INGEST_STORE_SQL, IDENT),
+    ("stream_base_totals", ingest.STREAM_BASE_TOTALS_SQL, ["portfolio_id", "scenario_id"]),
+    ("stream_dedup", running.STREAM_DEDUP_SQL, IDENT),
+    ("stream_whatif_totals", running.STREAM_WHATIF_TOTALS_SQL, ["portfolio_id", "scenario_id"]),
+    ("whatif_var_impact", risk.WHATIF_VAR_IMPACT_SQL, ["portfolio_id"]),
+    ("scenario_pnl_vector", risk.SCENARIO_PNL_VECTOR_FACTS_SQL, ["portfolio_id"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,key", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_more_queries_match_expected_sql(spark, request, scale, name, sql, key):
+    folder = request.getfixturevalue(scale)
+    got = getattr(catalog, name)(spark, folder)
+    expected = duck(folder, sql)
+    if key is None:
+        assert got.count() == len(expected)
+        assert got.exceptAll(spark.read.parquet(f"{folder}/pnl_facts.parquet")).count() == 0
+    else:
+        assert_same(got, expected, key, rel=1e-7)
