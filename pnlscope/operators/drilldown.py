@@ -7,7 +7,8 @@ base rows the filter keeps, by dimension value and scenario.
 Fragments are checked with Spark's own parser and analyzer against the fact
 schema (on an empty DataFrame, so no data is read), plus a token scan that
 refuses subqueries and functions that are nondeterministic or call into the
-runtime.  Only fragments that pass are ever placed in a plan.
+runtime, and finally Spark's own determinism check.  Only fragments that pass
+are ever placed in a plan.
 
 Many requests are answered in one scan: each distinct filter and dimension
 text is evaluated once per row, each request becomes
@@ -106,8 +107,22 @@ class FragmentChecker:
 
     def __init__(self, spark: SparkSession):
         self._probe = spark.createDataFrame([], FACT_SCHEMA)
+        self._other = spark.createDataFrame([], "_probe_key int")
         self._seen: dict[tuple[str, str], str | None] = {}
 
+    def _nondeterministic(self, text: str) -> bool:
+        """Spark's own verdict: a join condition must be deterministic.
+
+        Placing the fragment inside a join condition makes the analyzer
+        refuse it when any part is nondeterministic or reflective, including
+        functions no list here names (registered UDFs, say).
+        """
+        try:
+            self._probe.join(self._other, F.expr(f"(({text}) IS NULL) OR true")).schema
+        except AnalysisException as error:
+            return error.getCondition() == "INVALID_NON_DETERMINISTIC_EXPRESSIONS"
+        return False
+
     def _analyze(self, text: str, kind: str) -> str | None:
         try:
             if kind == "filter":
@@ -138,6 +153,8 @@ class FragmentChecker:
             return f"unsafe_{kind}"
         if failure == "analysis":
             return f"bad_{kind}"
+        if self._nondeterministic(text):
+            return f"unsafe_{kind}"
         return None
 
     def reason(self, filter_text: str | None, dim_text: str | None) -> str | None:

@@ -92,3 +92,13 @@ def test_job_rerun_replaces_stale_rows_and_is_idempotent(spark, small):
     base = scenarios.base_slice(dedup.dedup_facts(store))
     assert first.results.filter(F.col("dim_1").isNull()).count() == 0
     assert base.count() > 0
+
+
+def test_nondeterministic_udf_is_unsafe(spark):
+    from pyspark.sql.types import DoubleType
+    # A made-up nondeterministic function registered under a name no list knows.
+    jitter = F.udf(lambda x: x, DoubleType()).asNondeterministic()
+    spark.udf.register("jitter", jitter)
+    checker = drilldown.FragmentChecker(spark)
+    assert checker.reason("jitter(pnl) > 0", "prodId") == "unsafe_filter"
+    assert checker.reason("true", "jitter(pnl)") == "unsafe_dim"
