@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 QUANTILES = (0.01, 0.05, 0.5, 0.95, 0.99)
 
@@ -24,11 +23,9 @@ def heavy_portfolios(store: DataFrame, report_share: float = 0.045) -> DataFrame
     """
     per_portfolio = store.groupBy(F.col("portFolioId").alias("portfolio_id")).agg(
         F.count(F.lit(1)).alias("_n"))
-    # The grand total sums the per-portfolio counts (one row per portfolio),
-    # so the store is scanned once.
-    total = F.sum("_n").over(Window.partitionBy())
-    with_total = per_portfolio.withColumn("_total", total)
-    return with_total.filter(F.col("_n") >= F.col("_total") * F.lit(report_share)).select(
+    # The grand total is a scalar subquery over the per-portfolio counts.
+    total = per_portfolio.select(F.sum("_n")).scalar()
+    return per_portfolio.filter(F.col("_n") >= total * F.lit(report_share)).select(
         "portfolio_id", F.col("_n").cast("double").alias("approx_rows"))
 
 

@@ -59,3 +59,34 @@ def test_deal_sessions_match_gap_rule(spark, small):
     norm = {(k, s.replace(tzinfo=None)): (e.replace(tzinfo=None), n)
             for (k, s), (e, n) in expected.items()}
     assert got == norm
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_heavy_portfolios_bounds(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    counts = {r.portFolioId: r["count"]
+              for r in tables.facts_table(spark, folder).groupBy("portFolioId").count().collect()}
+    total = sum(counts.values())
+    got = {r.portfolio_id: r.approx_rows for r in catalog.heavy_portfolios(spark, folder).collect()}
+    for portfolio, n in counts.items():
+        if n >= 0.05 * total:
+            assert portfolio in got
+        if n < 0.04 * total:
+            assert portfolio not in got
+    for portfolio, approx in got.items():
+        assert abs(approx - counts[portfolio]) <= 0.1 * counts[portfolio]
+
+
+def test_approximations_stay_within_bounds(spark, medium):
+    base = catalog.base_amounts(spark, medium).toPandas()
+    exact = base.groupby("portFolioId")["dealId"].nunique().to_dict()
+    for r in catalog.approx_distinct_deals(spark, medium).collect():
+        assert abs(r.approx_deals - exact[r.portfolio_id]) <= 0.05 * exact[r.portfolio_id]
+    finite = base[~base["pnl"].isna() & (base["pnl"] == base["pnl"])]
+    import math
+    for r in catalog.approx_pnl_quantiles(spark, medium).collect():
+        values = sorted(finite[finite["portFolioId"] == r.portfolio_id]["pnl"].astype(float))
+        n = len(values)
+        target = math.ceil(r.q * n)
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.pnl_quantile]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
