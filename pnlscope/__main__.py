@@ -4,7 +4,7 @@
     spark-submit --py-files pnlscope.zip -m pnlscope base_totals /data/pnl --show 20
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet (replacing that folder).
+as Parquet (replacing that folder).  ``--explain`` prints the physical plan.
 """
 
 from __future__ import annotations
@@ -31,10 +31,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan instead of running")
     args = parser.parse_args(argv)
     spark = build_session(f"pnlscope-{args.query}", master=args.master)
     result = queries[args.query](spark, args.folder)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
