@@ -27,7 +27,6 @@ import re
 from contextlib import contextmanager
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.logger import PySparkLogger
@@ -218,35 +217,44 @@ def drilldown(base: DataFrame, request_id: int, filter_condition: str,
     ).agg(F.sum(F.col("pnl").cast("double")).alias("dim_1_pnl"))
 
 
+def _fragment(text: str) -> str:
+    """A validated fragment as a parenthesised SQL operand.
+
+    Validation guarantees exactly one expression; the line breaks keep a
+    trailing ``--`` comment from swallowing the closing parenthesis.
+    """
+    return f"(\n{text}\n)"
+
+
 def _one_scan(base: DataFrame, batch: list[Request]) -> DataFrame:
     """All requests of ``batch`` answered by a single aggregation.
 
     Each distinct filter text is evaluated once per row, and each distinct
     dimension text once per row where at least one of its requests' filters
-    holds (never on rows all of them exclude, as a lone request would).
+    holds (never on rows all of them exclude, as a lone request would).  The
+    expressions are assembled as SQL text around the validated fragments, so
+    a plan for hundreds of requests costs a few calls into the JVM.
     """
     filters = sorted({r.filter_condition for r in batch})
     dims = sorted({r.drilldown_dim for r in batch})
     f_col = {text: f"_f{i}" for i, text in enumerate(filters)}
     d_col = {text: f"_d{i}" for i, text in enumerate(dims)}
-    users = {d: [f_col[r.filter_condition] for r in batch if r.drilldown_dim == d] for d in dims}
-    flagged = base.select(*base.columns,
-                          *[F.expr(text).alias(name) for text, name in f_col.items()])
-    flagged = flagged.select(
-        "scenarioId", "pnl", *f_col.values(),
-        *[F.when(reduce(lambda a, b: a | b, [F.col(c) for c in sorted(set(users[text]))]),
-                 F.expr(text).cast("string")).alias(name)
-          for text, name in d_col.items()])
-    entries = [
-        F.when(F.col(f_col[r.filter_condition]),
-               F.struct(F.lit(r.request_id).cast("long").alias("drilldown_request_id"),
-                        F.col(d_col[r.drilldown_dim]).alias("dim_1")))
-        for r in batch
-    ]
-    hits = flagged.select(
-        F.col("scenarioId").alias("scenario_id"), "pnl",
-        F.inline(F.array_compact(F.array(*entries))),
+    users = {d: sorted({f_col[r.filter_condition] for r in batch if r.drilldown_dim == d})
+             for d in dims}
+    flagged = base.selectExpr(
+        "*", *[f"{_fragment(text)} AS {name}" for text, name in f_col.items()],
+    ).selectExpr(
+        "scenarioId AS _scenario", "pnl AS _pnl", *f_col.values(),
+        *[f"CASE WHEN {' OR '.join(users[text])} THEN CAST({_fragment(text)} AS STRING) END"
+          f" AS {name}" for text, name in d_col.items()],
     )
+    entries = ", ".join(
+        f"CASE WHEN {f_col[r.filter_condition]} THEN named_struct("
+        f"'drilldown_request_id', CAST({int(r.request_id)} AS BIGINT), "
+        f"'dim_1', {d_col[r.drilldown_dim]}) END"
+        for r in batch)
+    hits = flagged.selectExpr("_scenario AS scenario_id", "_pnl AS pnl",
+                              f"inline(array_compact(array({entries})))")
     return hits.groupBy(*DRILLDOWN_KEY).agg(
         F.sum(F.col("pnl").cast("double")).alias("dim_1_pnl")
     ).select(*DRILLDOWN_SCHEMA.fieldNames())

@@ -102,3 +102,18 @@ def test_nondeterministic_udf_is_unsafe(spark):
     checker = drilldown.FragmentChecker(spark)
     assert checker.reason("jitter(pnl) > 0", "prodId") == "unsafe_filter"
     assert checker.reason("true", "jitter(pnl)") == "unsafe_dim"
+
+
+def test_fragments_with_comments_and_line_breaks(spark, small):
+    base = catalog.base_slice(spark, small)
+    # Made-up requests whose texts end in comments or span lines.
+    requests = [drilldown.Request(1, "true -- every base row", "prodId -- product"),
+                drilldown.Request(2, "  scenarioId <= 30\n  AND pnl > 0  ", "/* month */ substr(busDate,1,7)")]
+    checker = drilldown.FragmentChecker(spark)
+    assert [checker.reason(r.filter_condition, r.drilldown_dim) for r in requests] == [None, None]
+    run = drilldown.run_requests(spark, base, requests)
+    assert run.failed == []
+    for r in requests:
+        one = drilldown.drilldown(base, r.request_id, r.filter_condition, r.drilldown_dim)
+        mine = run.results.filter(F.col("drilldown_request_id") == r.request_id)
+        assert one.exceptAll(mine).count() == 0 and mine.exceptAll(one).count() == 0
