@@ -181,8 +181,8 @@ def drilldown_job(spark: SparkSession, store: DataFrame, requests: DataFrame,
     for request_id in null_dims:
         rejected[request_id] = "null_dimension"
     answered = [i for i in run.answered if i not in rejected]
-    appended = run.results.filter(F.col("drilldown_request_id").isin(answered)) \
-        if answered else run.results.limit(0)
+    appended = (run.results.filter(F.col("drilldown_request_id").isin(answered)) if answered
+                else spark.createDataFrame([], DRILLDOWN_SCHEMA))
     sinks.check_keys(appended, DRILLDOWN_KEY)
     for request_id, reason in sorted(rejected.items()):
         log.warning("drill-down request %s rejected: %s", request_id, reason)
