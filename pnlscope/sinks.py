@@ -25,9 +25,12 @@ class KeyViolation(ValueError):
 
 
 def check_keys(df: DataFrame, keys: list[str]) -> None:
-    bad = key_violations(df, keys).limit(5).collect()
-    if bad:
-        raise KeyViolation(f"null or repeated keys {keys}: {bad}")
+    """Refuse rows whose key is null or repeated, naming a few examples."""
+    violations = key_violations(df, keys)
+    examples = violations.take(5)
+    if examples:
+        raise KeyViolation(f"{violations.count()} null or repeated values of key {keys}, "
+                           f"for example {examples}")
 
 
 # ------------------------------------------------------------ messages --
