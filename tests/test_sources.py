@@ -50,3 +50,15 @@ def test_views_resolve_names_case_insensitively(spark, small):
     n = spark.sql("SELECT count(*) FROM pnl_facts WHERE baseOrWhatif = 'BASE' "
                   "AND portfolioId IS NOT NULL").first()[0]
     assert n == tables.facts_table(spark, small).filter("baseOrWhatIf = 'BASE'").count()
+
+
+def test_command_line_writes_a_query(spark, small):
+    from pnlscope.__main__ import main
+    from pnlscope.plans import catalog
+    from pnlscope.session import new_work_dir
+    out = f"{new_work_dir(spark, 'test-cli')}/base_totals"
+    assert main(["base_totals", small, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    expected = catalog.base_totals(spark, small)
+    assert written.count() == expected.count()
+    assert written.exceptAll(expected).count() == 0
