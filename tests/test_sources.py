@@ -58,7 +58,6 @@ def test_command_line_writes_a_query(spark, small):
     from pnlscope.session import new_work_dir
     out = f"{new_work_dir(spark, 'test-cli')}/base_totals"
     assert main(["base_totals", small, "--out", out]) == 0
-    written = spark.read.parquet(out)
-    expected = catalog.base_totals(spark, small)
-    assert written.count() == expected.count()
-    assert written.exceptAll(expected).count() == 0
+    from tests.compare import assert_same
+    assert_same(spark.read.parquet(out), catalog.base_totals(spark, small).toPandas(),
+                ["portfolio_id", "scenario_id"])
