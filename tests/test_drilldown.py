@@ -9,6 +9,9 @@ from pnlscope.operators import dedup, drilldown, scenarios
 from pnlscope.plans import catalog, jobs
 from pnlscope.session import new_work_dir
 from pnlscope.sources import tables
+from tests.compare import assert_same
+
+KEY = ["drilldown_request_id", "dim_1", "scenario_id"]
 
 # Made-up request fragments and the reason each must get.
 FRAGMENTS = [
@@ -56,8 +59,7 @@ def test_batch_equals_one_query_per_request(spark, small):
     for r in answered:
         one = drilldown.drilldown(base, r.request_id, r.filter_condition, r.drilldown_dim)
         single = one if single is None else single.unionByName(one)
-    assert run.results.exceptAll(single).count() == 0
-    assert single.exceptAll(run.results).count() == 0
+    assert_same(run.results, single.toPandas(), KEY)
 
 
 def test_failing_request_is_isolated(spark, small):
@@ -85,10 +87,10 @@ def test_job_rerun_replaces_stale_rows_and_is_idempotent(spark, small):
     reasons = {r.drilldown_request_id: r.reason for r in first.rejections(spark).collect()}
     assert reasons == first.rejected and set(reasons).isdisjoint(first.answered)
     again = jobs.drilldown_job(spark, store, requests, f"{work}/r", f"{work}/q")
-    assert sorted(again.results.collect()) == sorted(first.results.collect())
+    assert_same(again.results, first.results.toPandas(), KEY)
     third = jobs.drilldown_job(spark, store, again.requests, f"{work}/r", f"{work}/q")
     assert third.answered == []
-    assert sorted(third.results.collect()) == sorted(first.results.collect())
+    assert_same(third.results, first.results.toPandas(), KEY)
     base = scenarios.base_slice(dedup.dedup_facts(store))
     assert first.results.filter(F.col("dim_1").isNull()).count() == 0
     assert base.count() > 0
@@ -116,4 +118,4 @@ def test_fragments_with_comments_and_line_breaks(spark, small):
     for r in requests:
         one = drilldown.drilldown(base, r.request_id, r.filter_condition, r.drilldown_dim)
         mine = run.results.filter(F.col("drilldown_request_id") == r.request_id)
-        assert one.exceptAll(mine).count() == 0 and mine.exceptAll(one).count() == 0
+        assert_same(mine, one.toPandas(), KEY)

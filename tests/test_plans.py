@@ -41,7 +41,7 @@ def test_compacted_store_prunes_by_tag(spark, small):
     plan = _plan(store.filter("baseOrWhatIf = 'BASE'"))
     assert "PartitionFilters: [isnotnull(baseOrWhatIf" in plan
     again, _ = jobs.compact_fact_store(spark, store, f"{new_work_dir(spark, 'test-compact2')}/s")
-    assert sorted(again.collect()) == sorted(store.collect())
+    assert again.exceptAll(store).count() == 0 and store.exceptAll(again).count() == 0
 
 
 def test_drilldown_batch_reads_the_store_once_per_scan(spark, small):

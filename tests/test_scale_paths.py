@@ -34,10 +34,11 @@ def test_bucketed_top_k_equals_plain_ranking(spark, medium):
     per_deal = base.groupBy(F.col("portFolioId").alias("g"), F.col("dealId").alias("d")).agg(
         F.sum(F.col("pnl").cast("double")).alias("v"))
     order = [F.col("v").asc(), F.col("d").asc()]
+    per_deal = per_deal.checkpoint()
     got = risk.top_k(per_deal, ["g"], order, 10, spread_by="d", buckets=16)
     plain = per_deal.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     expected = plain.filter("rank <= 10")
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert_same(got, expected.toPandas(), ["g", "rank"])
 
 
 def test_deal_sessions_match_gap_rule(spark, small):
