@@ -155,8 +155,12 @@ def store_stream(spark: SparkSession, store: str) -> DataFrame:
     return spark.readStream.schema(FACT_SCHEMA).parquet(store)
 
 
-def totals_writer(spark: SparkSession, paths: IngestPaths):
-    """foreachBatch function upserting changed totals as snapshot ``batch + 1``."""
+def totals_writer(spark: SparkSession, paths: IngestPaths, jdbc: dict | None = None):
+    """foreachBatch function upserting changed totals as snapshot ``batch + 1``.
+
+    With ``jdbc`` (``url``, ``table``, ``properties``) the changed totals are
+    also upserted into that database table, one staged statement per batch.
+    """
     table = VersionedTable(spark, paths.totals, TOTALS_SCHEMA)
 
     def write(changed: DataFrame, batch_id: int) -> None:
@@ -168,6 +172,9 @@ def totals_writer(spark: SparkSession, paths: IngestPaths):
         changed = changed.select(*TOTALS_SCHEMA.fieldNames()).persist()
         try:
             sinks.upsert(table, changed, TOTALS_KEY, version=version, base_version=base_version)
+            if jdbc is not None:
+                sinks.jdbc_upsert(spark, changed, jdbc["url"], jdbc["table"], TOTALS_KEY,
+                                  jdbc.get("properties", {}))
             (changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
              .write.mode("overwrite").parquet(f"{paths.changes}/batch_id={batch_id}"))
         finally:
@@ -177,12 +184,12 @@ def totals_writer(spark: SparkSession, paths: IngestPaths):
 
 
 def start_totals_query(spark: SparkSession, paths: IngestPaths, available_now: bool = True,
-                       interval: str = "30 seconds") -> StreamingQuery:
+                       interval: str = "30 seconds", jdbc: dict | None = None) -> StreamingQuery:
     """Running base totals of the store, upserted per micro-batch."""
     totals = scenarios.base_totals(scenarios.base_slice(store_stream(spark, paths.store)))
     return (totals.writeStream.outputMode("update")
             .queryName("base_totals")
-            .foreachBatch(totals_writer(spark, paths))
+            .foreachBatch(totals_writer(spark, paths, jdbc))
             .option("checkpointLocation", paths.checkpoint("totals"))
             .trigger(**_trigger(available_now, interval))
             .start())
@@ -221,7 +228,8 @@ def run_ingest(spark: SparkSession, records: DataFrame, paths: IngestPaths,
 
 
 def run_continuous(spark: SparkSession, records: DataFrame, paths: IngestPaths,
-                   interval: str = "30 seconds", partitions: int | None = None) -> None:
+                   interval: str = "30 seconds", partitions: int | None = None,
+                   jdbc: dict | None = None) -> None:
     """Run the ingest until a query fails or is stopped.
 
     The store folder is created up front so the totals query can start
@@ -231,7 +239,7 @@ def run_continuous(spark: SparkSession, records: DataFrame, paths: IngestPaths,
     with state_partitions(spark, partitions):
         queries = [start_fact_query(records, paths, False, interval),
                    start_reject_query(records, paths, False, interval),
-                   start_totals_query(spark, paths, False, interval)]
+                   start_totals_query(spark, paths, False, interval, jdbc)]
     supervise(spark, queries)
 
 
