@@ -126,12 +126,15 @@ class WhatIfReport:
     version: int
 
 
-def whatif_job(spark: SparkSession, store: DataFrame, totals_root: str) -> WhatIfReport:
+def whatif_job(spark: SparkSession, store: DataFrame, totals_root: str,
+               jdbc: dict | None = None) -> WhatIfReport:
     """Recompute what-if totals from the store and replace the totals table.
 
     One pass over the store yields a small per-group result, which is
     checkpointed to shared storage; the stage counts, the key check and the
-    table write all read that instead of recomputing the store.
+    table write all read that instead of recomputing the store.  With
+    ``jdbc`` (``url``, ``table``, ``properties``) the database table is
+    replaced too.
     """
     checkpoint_root(spark)
     run = scenarios.whatif_run(store).checkpoint()
@@ -139,6 +142,10 @@ def whatif_job(spark: SparkSession, store: DataFrame, totals_root: str) -> WhatI
     log.info("what-if stage counts: %s", counts)
     table = VersionedTable(spark, totals_root, TOTALS_SCHEMA)
     version = sinks.replace(table, scenarios.run_totals(run), TOTALS_KEY)
+    if jdbc is not None:
+        # Truncating keeps the database table's key; the rows were checked.
+        sinks.jdbc_overwrite(table.read(version), jdbc["url"], jdbc["table"],
+                             jdbc.get("properties", {}))
     return WhatIfReport(table.read(version), counts, version)
 
 
