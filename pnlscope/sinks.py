@@ -99,6 +99,21 @@ def jdbc_append(rows: DataFrame, url: str, table: str, properties: dict) -> None
     rows.write.mode("append").jdbc(url, table, properties=properties)
 
 
+def upsert_statement(table: str, stage: str, columns: list[str], keys: list[str]) -> str:
+    """``INSERT ... ON CONFLICT`` moving staged rows into ``table`` by key.
+
+    Column names are quoted as Spark's JDBC writer creates them.
+    """
+    def quote(name: str) -> str:
+        return '"' + name.replace('"', '""') + '"'
+
+    cols = ", ".join(quote(c) for c in columns)
+    updates = ", ".join(f"{quote(c)} = EXCLUDED.{quote(c)}" for c in columns if c not in keys)
+    conflict = ", ".join(quote(k) for k in keys)
+    return (f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stage} "
+            f"ON CONFLICT ({conflict}) DO UPDATE SET {updates}")
+
+
 def jdbc_upsert(spark: SparkSession, rows: DataFrame, url: str, table: str,
                 keys: list[str], properties: dict) -> None:
     """Insert or replace rows by key: stage, then one ``INSERT ... ON CONFLICT``.
@@ -109,13 +124,7 @@ def jdbc_upsert(spark: SparkSession, rows: DataFrame, url: str, table: str,
     check_keys(rows, keys)
     stage = f"{table}_stage"
     jdbc_overwrite(rows, url, stage, properties)
-    cols = rows.columns
-    quoted = ", ".join(f'"{c}"' for c in cols)
-    updates = ", ".join(f'"{c}" = EXCLUDED."{c}"' for c in cols if c not in keys)
-    statement = (
-        f'INSERT INTO {table} ({quoted}) SELECT {quoted} FROM {stage} '
-        f'ON CONFLICT ({", ".join(chr(34) + k + chr(34) for k in keys)}) DO UPDATE SET {updates}'
-    )
+    statement = upsert_statement(table, stage, rows.columns, keys)
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():

@@ -78,3 +78,12 @@ def test_uncommitted_snapshot_is_not_read(spark):
         spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     assert table.versions() == [1]
     assert _rows(table) == {("A", 1): 1.0}
+
+
+def test_upsert_statement_replaces_values_by_key():
+    statement = sinks.upsert_statement("base_aggr", "base_aggr_stage",
+                                       ["portfolio_id", "scenario_id", "sum_pnl"], TOTALS_KEY)
+    assert statement == (
+        'INSERT INTO base_aggr ("portfolio_id", "scenario_id", "sum_pnl") '
+        'SELECT "portfolio_id", "scenario_id", "sum_pnl" FROM base_aggr_stage '
+        'ON CONFLICT ("portfolio_id", "scenario_id") DO UPDATE SET "sum_pnl" = EXCLUDED."sum_pnl"')
