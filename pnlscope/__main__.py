@@ -4,7 +4,7 @@
     spark-submit --py-files pnlscope.zip -m pnlscope base_totals /data/pnl --show 20
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet (replacing that folder).  ``--explain`` prints the physical plan.
+as Parquet to that folder, which must not exist yet.  ``--explain`` prints the physical plan.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("query", choices=sorted(queries))
     parser.add_argument("folder", help="folder holding pnl_facts, pnl_messages, pnl_lines "
                                        "and drilldown_requests (one Parquet table each)")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     parser.add_argument("--explain", action="store_true",
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.explain:
         result.explain("formatted")
     elif args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

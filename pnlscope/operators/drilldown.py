@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from contextlib import contextmanager
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -301,9 +302,9 @@ def run_requests(spark: SparkSession, base: DataFrame, accepted: list[Request],
     failed: list[int] = []
 
     def attempt(batch: list[Request]) -> None:
-        path = f"{work}/part-{len(parts) + len(failed):05d}-{batch[0].request_id}"
+        path = f"{work}/part-{uuid.uuid4().hex[:12]}"
         try:
-            _answer(base, batch).write.mode("overwrite").parquet(path)
+            _answer(base, batch).write.parquet(path)
         except Exception as error:
             if len(batch) == 1:
                 failed.append(batch[0].request_id)

@@ -228,8 +228,8 @@ def compact_fact_store(spark: SparkSession, store: DataFrame, target_root: str)
     version = table.current_version() + 1
     (facts.hint("rebalance", "baseOrWhatIf")
      .sortWithinPartitions("baseOrWhatIf", "portFolioId", "scenarioId")
-     .write.mode("overwrite").partitionBy("baseOrWhatIf")
-     .parquet(table._path(version)))
+     .write.partitionBy("baseOrWhatIf")
+     .parquet(table.new_path(version)))
     return read_compacted(spark, target_root, version), version
 
 
@@ -237,4 +237,4 @@ def read_compacted(spark: SparkSession, target_root: str, version: int | None =
     """A compacted store version, columns in fact order, tag kept as text."""
     table = VersionedTable(spark, target_root, FACT_SCHEMA)
     version = table.current_version() if version is None else version
-    return spark.read.schema(FACT_SCHEMA).parquet(table._path(version)).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(table.path_of(version)).select(*FACT_COLUMNS)

@@ -39,13 +39,13 @@ def write_messages(messages: DataFrame, path: str) -> int:
     """Write ``key, value`` messages (plus any id columns) to a folder.
 
     Returns the number of messages written, observed on the write itself.
-    Rewriting the same messages to the same folder gives the same files'
-    content, so a repeated publish run does not add copies.
+    The folder must not exist yet: each publish run writes its own folder,
+    and publishing the same lines again gives the same messages.
     """
     seen = Observation("published")
     out = messages.withColumns({
         "key": F.col("key").cast("binary"), "value": F.col("value").cast("binary")})
-    out.observe(seen, F.count(F.lit(1)).alias("messages")).write.mode("overwrite").parquet(path)
+    out.observe(seen, F.count(F.lit(1)).alias("messages")).write.parquet(path)
     return int(seen.get["messages"])
 
 

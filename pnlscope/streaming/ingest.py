@@ -175,8 +175,10 @@ def totals_writer(spark: SparkSession, paths: IngestPaths, jdbc: dict | None = N
             if jdbc is not None:
                 sinks.jdbc_upsert(spark, changed, jdbc["url"], jdbc["table"], TOTALS_KEY,
                                   jdbc.get("properties", {}))
+            # Appended, never replaced: a replayed batch adds identical rows,
+            # which readers drop.
             (changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").parquet(f"{paths.changes}/batch_id={batch_id}"))
+             .write.mode("append").parquet(f"{paths.changes}/batch_id={batch_id}"))
         finally:
             changed.unpersist()
 
@@ -254,7 +256,7 @@ class IngestResult:
 def read_outputs(spark: SparkSession, paths: IngestPaths) -> IngestResult:
     totals = VersionedTable(spark, paths.totals, TOTALS_SCHEMA).read()
     changes_schema = "portfolio_id string, scenario_id int, sum_pnl double, batch_id bigint"
-    changes = (spark.read.schema(changes_schema).parquet(paths.changes)
+    changes = (spark.read.schema(changes_schema).parquet(paths.changes).distinct()
                if files.exists(spark, paths.changes)
                else spark.createDataFrame([], changes_schema))
     rejects_schema = "partition int, offset bigint, value string, reason string"

@@ -25,7 +25,7 @@ def test_upsert_inserts_replaces_and_replays(spark):
     sinks.upsert(table, second, TOTALS_KEY, version=2, base_version=1)
     expected = {("A", 1): 5.0, ("B", 1): 2.0, ("C", 2): 3.0}
     assert _rows(table) == expected
-    # A replayed micro-batch rewrites the same version from the same base.
+    # A replayed micro-batch finds its version committed and leaves it.
     sinks.upsert(table, second, TOTALS_KEY, version=2, base_version=1)
     assert _rows(table) == expected and table.versions() == [1, 2]
 
@@ -73,7 +73,7 @@ def test_uncommitted_snapshot_is_not_read(spark):
     table.write(spark.createDataFrame([("A", 1, 1.0)], TOTALS_SCHEMA))
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
-        spark.createDataFrame([("A", 1, 9.0)], TOTALS_SCHEMA).write.parquet(table._path(2))
+        spark.createDataFrame([("A", 1, 9.0)], TOTALS_SCHEMA).write.parquet(table.new_path(2))
     finally:
         spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     assert table.versions() == [1]
