@@ -51,3 +51,12 @@ def approx_pnl_quantiles(base: DataFrame, quantiles=QUANTILES,
         "portfolio_id",
         F.inline(F.arrays_zip(qs.alias("q"), F.col("_v").alias("pnl_quantile"))),
     )
+
+
+# Expected result as SQL (DuckDB dialect): portfolios with at least 4.5% of
+# the stored rows, with their exact counts.
+HEAVY_PORTFOLIOS_SQL = """
+WITH counts AS (SELECT portFolioId AS portfolio_id, count(*) AS n FROM pnl_facts GROUP BY 1)
+SELECT portfolio_id, CAST(n AS DOUBLE) AS approx_rows FROM counts
+WHERE n >= (SELECT sum(n) FROM counts) * 0.045
+"""

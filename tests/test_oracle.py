@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pnlscope.operators import dedup, drilldown, messages, quality, risk, scenarios
+from pnlscope.operators import dedup, drilldown, messages, quality, risk, scenarios, sketches
 from pnlscope.plans import catalog
 from pnlscope.sources import tables
 from pnlscope.streaming import ingest, running
@@ -130,6 +130,7 @@ MORE_CASES = [
     ("stream_whatif_totals", running.STREAM_WHATIF_TOTALS_SQL, ["portfolio_id", "scenario_id"]),
     ("whatif_var_impact", risk.WHATIF_VAR_IMPACT_SQL, ["portfolio_id"]),
     ("scenario_pnl_vector", risk.SCENARIO_PNL_VECTOR_FACTS_SQL, ["portfolio_id"]),
+    ("heavy_portfolios", sketches.HEAVY_PORTFOLIOS_SQL, ["portfolio_id"]),
 ]
 
 
