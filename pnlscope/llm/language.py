@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlscope.llm.words import slices, split_words
+from pnlscope.llm.words import LOWER, slices, split_words
 from pnlscope.session import ship_package
 
 GRAMS = 1 << 15  # hashed n-grams per language; bounds the model's size
@@ -58,7 +58,7 @@ def _count(languages: list[str]):
         total = np.zeros((len(languages), GRAMS), np.int64)
         for batch in batches:
             for piece in slices(batch, limit=SLICE):
-                words = split_words(piece.column("text"), lower=True)
+                words = split_words(piece.column("text"), LOWER)
                 owner = np.repeat(words.text_of_word(), words.end - words.start + 1)
                 label = pa.compute.index_in(piece.column("lang"), pa.array(languages)).to_numpy()
                 cell = label[owner].astype(np.int64) * GRAMS + _grams(words)
@@ -91,7 +91,7 @@ def fit_languages(spark: SparkSession, documents: DataFrame) -> LanguageModel:
 
 def mixtures(model: LanguageModel, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Language proportions of each text, and how much better than chance they explain a gram."""
-    words = split_words(text, lower=True)
+    words = split_words(text, LOWER)
     n, k = len(text), len(model.languages)
     shares, gain = np.zeros((n, k), np.float32), np.zeros(n)
     if not len(words.code) or not k:

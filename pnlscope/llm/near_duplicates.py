@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pnlscope.llm.components import connected_components
 from pnlscope.llm.staging import stage
-from pnlscope.llm.words import mix, slices, split_words
+from pnlscope.llm.words import LOWER, mix, slices, split_words
 from pnlscope.session import ship_package
 
 BUCKET_BYTES = 24 << 20  # text per bucket of parts
@@ -45,7 +45,7 @@ def shingle_sets(text: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer than ``size`` words has its whole word sequence as its
     only shingle; one without words has none.
     """
-    words = split_words(text, lower=True)
+    words = split_words(text, LOWER)
     row = words.text_of_word()
     codes, at = words.windows(size)
     rows = row[at]

@@ -17,8 +17,10 @@ SLICE_BYTES = 4 << 20
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
+#: Lower-cases A to Z and turns ASCII punctuation into spaces.
+LETTERS = np.where([b < 128 and not chr(b).isalnum() for b in range(256)], 0x20, LOWER).astype(np.uint8)
 
 _BYTE_VALUE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _WORD_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -93,11 +95,11 @@ class Words:
         return mix(total[at]), at
 
 
-def split_words(text: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of every text; ``lower`` first lower-cases A to Z."""
+def split_words(text: pa.Array, table: np.ndarray | None = None) -> Words:
+    """Find and hash the words of every text, after replacing each byte by its entry in ``table``."""
     data, offsets = text_bytes(text)
-    if lower:
-        data = _LOWER[data]
+    if table is not None:
+        data = table[data]
     inside = ~_SEPARATOR[data]
     opens = np.zeros(len(data) + 1, bool)
     opens[offsets] = True
