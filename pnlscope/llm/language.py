@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
 
 from pnlscope.llm.words import LOWER, slices, split_words
 from pnlscope.session import ship_package
@@ -144,7 +145,8 @@ def _predict(model: LanguageModel):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, limit=SLICE):
+            texts = batch.column("input").field("text")
+            for piece in slices(batch.append_column("text", texts), limit=SLICE):
                 shares, gain = mixtures(model, piece.column("text"))
                 lettered = piece.column("lettered").to_numpy(zero_copy_only=False)
                 known = lettered & (shares.sum(axis=1) > 0)
@@ -153,31 +155,32 @@ def _predict(model: LanguageModel):
                 used = [[(names[j], float(row[j])) for j in np.flatnonzero(row)] if ok else []
                         for row, ok in zip(shares, known)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(c for c, name in zip(piece.columns, piece.schema.names) if name != "lettered"),
-                     pa.array(names[top], pa.string()), pa.array(np.clip(score, 0, 1), pa.float64()),
-                     pa.array(np.where(known, gain, 0.0)),
+                    [piece.column("input"), pa.array(names[top], pa.string()),
+                     pa.array(np.clip(score, 0, 1), pa.float64()), pa.array(np.where(known, gain, 0.0)),
                      pa.array(used, pa.map_(pa.string(), pa.float64()))],
-                    [*(name for name in piece.schema.names if name != "lettered"),
-                     "lang_pred", "score", "gain", "languages"])
+                    ["input", "lang_pred", "score", "gain", "languages"])
     return run
 
 
 def identify_languages(spark: SparkSession, documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The languages of every text.
 
-    Takes ``doc_id`` and ``text`` (other columns are ignored, whatever their
-    names) and returns one row per input row: ``doc_id, text``, ``lang_pred``
-    (the language with the largest share, the first by name if shares tie),
-    ``score`` (that share), ``gain`` (by how many nats a gram of the text is
-    likelier than at random) and ``languages`` (the share of each language of
-    the chosen set).  A text that is null or has no letter gives ``und`` with
-    score 0, and so does every text if the model knows no language.
+    Takes ``doc_id`` and ``text`` and returns one row per input row:
+    ``input`` (a struct of all its columns, so that no name can clash),
+    ``lang_pred`` (the language with the largest share, the first by name if
+    shares tie), ``score`` (that share), ``gain`` (by how many nats a gram of
+    the text is likelier than at random) and ``languages`` (the share of each
+    language of the chosen set).  A text that is null or has no letter gives
+    ``und`` with score 0, and so does every text if the model knows no
+    language.
     """
     ship_package(spark)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return documents.select("doc_id", "text", lettered).mapInArrow(
-        _predict(model), f"doc_id {dict(documents.dtypes)['doc_id']}, text string, lang_pred string, "
-                         "score double, gain double, languages map<string,double>")
+    rows = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("input"), lettered)
+    schema = StructType(rows.schema.fields[:1] + [
+        StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+        StructField("gain", DoubleType()), StructField("languages", MapType(StringType(), DoubleType()))])
+    return rows.mapInArrow(_predict(model), schema)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -189,5 +192,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from the four fifths that are not held out."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     model = fit_languages(spark, documents.filter(~is_held_out(F.col("doc_id"))))
-    return identify_languages(spark, documents, model).select(
-        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "languages")
+    return identify_languages(spark, documents.select("doc_id", "text"), model).select(
+        "input.doc_id", is_held_out(F.col("input.doc_id")).alias("held_out"), "lang_pred", "score", "languages")
