@@ -226,9 +226,9 @@ def _remove(span: int):
                 gone = _covered(_spots(piece.column("found"), words.first), span, len(words.code))
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array(words.count), pa.array(removed),
+                    [piece.column("id"), pa.array(words.count), pa.array(removed),
                      pa.array(_kept_texts(words, ~gone), pa.string())],
-                    ["doc_id", "n_words", "n_removed", "kept_text"])
+                    ["id", "n_words", "n_removed", "kept_text"])
     return run
 
 
@@ -266,21 +266,22 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame,
     """
     ship_package(spark)
     block = (span + 1) // 2
-    docs = documents.select(
-        "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-        F.xxhash64("text").alias("key"), "text")
+    # Both joins below read exactly these columns, so that the texts are shuffled once for the two.
+    docs = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
+                            F.xxhash64("text").alias("key"), "text")
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
 
-    hits = (docs.select("id", "key", "text").mapInArrow(_probes(span, block, buckets), _PACKED)
+    hits = (docs.mapInArrow(_probes(span, block, buckets), _PACKED)
             .groupBy("bucket").applyInArrow(_meet(_anchored), _FOUND)
             .groupBy("id", "key").agg(F.collect_list("found").alias("found")))
     repeats = (docs.join(hits, ["id", "key"], "left").select("id", "key", "text", "found")
                .mapInArrow(_extensions(span, block, buckets), _PACKED)
                .groupBy("bucket").applyInArrow(_meet(_repeated), _FOUND)
                .groupBy("id", "key").agg(F.collect_list("found").alias("found")))
-    return (docs.join(repeats, ["id", "key"], "left").select("doc_id", "text", "found")
-            .mapInArrow(_remove(span), "doc_id long, n_words long, n_removed long, kept_text string"))
+    return (docs.join(repeats, ["id", "key"], "left").select("id", "key", "text", "found")
+            .mapInArrow(_remove(span), "id long, n_words long, n_removed long, kept_text string")
+            .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "kept_text"))
 
 
 def repeated_passage_digest(spark: SparkSession, folder: str) -> DataFrame:
