@@ -33,11 +33,12 @@ BUCKET_BYTES = 12 << 20  # text per bucket: about two million windows
 NO_ID = -(1 << 63)
 
 _PACKED = "bucket int, ids binary, keys binary, sizes binary, at binary, codes binary, known binary"
+_PLACES = "home int, ids binary, keys binary, ends binary, spots binary"
 _FOUND = "id long, key long, found binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Increasing numbers as differences, byte plane by byte plane, which compress well."""
+    """Numbers as differences, byte plane by byte plane, which compresses well if most steps are small."""
     steps = np.diff(values, prepend=values.dtype.type(0))
     return steps.view(np.uint8).reshape(len(steps), values.itemsize).T.tobytes()
 
@@ -148,11 +149,10 @@ def _extensions(span: int, block: int, buckets: int):
 
 
 def _spots(found: pa.Array, first: np.ndarray) -> np.ndarray:
-    """Word numbers in the slice from each document's list of packed positions."""
-    lists = [np.concatenate([np.frombuffer(x, np.uint32) for x in row] or [np.zeros(0, np.uint32)])
-             if row is not None else np.zeros(0, np.uint32) for row in found.to_pylist()]
-    return np.concatenate([spots.astype(np.int64) + f for spots, f in zip(lists, first)] or
-                          [np.zeros(0, np.int64)])
+    """Word numbers in the slice from each document's packed positions."""
+    return np.concatenate([np.zeros(0, np.int64), *(
+        _unpack(spots, np.uint32).astype(np.int64) + begin
+        for spots, begin in zip(found.to_pylist(), first) if spots is not None)])
 
 
 def _covered(start: np.ndarray, length: int, total: int) -> np.ndarray:
@@ -163,8 +163,8 @@ def _covered(start: np.ndarray, length: int, total: int) -> np.ndarray:
     return np.cumsum(steps)[:total] > 0
 
 
-def _meet(wanted):
-    """Bring a bucket's windows together and return the places that ``wanted`` picks."""
+def _meet(wanted, homes: int):
+    """Bring a bucket's windows together and send the places that ``wanted`` picks to their documents' homes."""
     def run(table: pa.Table) -> pa.Table:
         ids, keys, spots, codes = [], [], [], []
         sure = []
@@ -186,7 +186,7 @@ def _meet(wanted):
         if len(open_):
             code = np.frombuffer(b"".join(codes), np.uint32 if width == 4 else np.uint64)
             sure[open_[wanted(code, ids[open_])]] = True
-        return _by_document(ids[sure], keys[sure], spots[sure])
+        return _send_home(ids[sure], keys[sure], spots[sure], homes)
     return run
 
 
@@ -206,16 +206,43 @@ def _repeated(code: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return order[ids[order] > least]
 
 
-def _by_document(ids: np.ndarray, keys: np.ndarray, spots: np.ndarray) -> pa.Table:
-    order = np.lexsort((spots, keys, ids))
-    ids, keys, spots = ids[order], keys[order], spots[order].astype(np.uint32)
+def _documents(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each document begins in sorted places, and the end of all."""
     new = np.ones(len(ids), bool)
     new[1:] = (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])
-    begin = np.flatnonzero(new)
-    offsets = np.append(begin, len(ids)).astype(np.int32) * 4
-    packed = pa.Array.from_buffers(pa.binary(), len(begin),
-                                   [None, pa.py_buffer(offsets), pa.py_buffer(spots)])
-    return pa.table({"id": ids[begin], "key": keys[begin], "found": packed})
+    return np.append(np.flatnonzero(new), len(ids))
+
+
+def _send_home(ids: np.ndarray, keys: np.ndarray, spots: np.ndarray, homes: int) -> pa.Table:
+    """One row for each group of documents instead of one for each document and bucket."""
+    home = (mix(ids.view(np.uint64)) % np.uint64(homes)).astype(np.int32)
+    order = np.lexsort((spots, keys, ids, home))
+    home, ids, keys, spots = home[order], ids[order], keys[order], spots[order].astype(np.uint32)
+    cuts = np.append(np.flatnonzero(np.diff(home, prepend=-1)), len(home))
+    rows = []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        begin = _documents(ids[a:b], keys[a:b])
+        rows.append({"home": int(home[a]), "ids": _pack(ids[a:b][begin[:-1]]),
+                     "keys": keys[a:b][begin[:-1]].tobytes(), "ends": _pack(begin[1:]),
+                     "spots": _pack(spots[a:b])})
+    return pa.Table.from_pylist(rows, pa.schema([("home", pa.int32()), *(
+        (name, pa.binary()) for name in ("ids", "keys", "ends", "spots"))]))
+
+
+def _at_home(table: pa.Table) -> pa.Table:
+    """All places of each document, one row for each."""
+    ids, keys, spots = [], [], []
+    for row in table.to_pylist():
+        count = np.diff(_unpack(row["ends"], np.int64), prepend=0)
+        ids.append(np.repeat(_unpack(row["ids"], np.int64), count))
+        keys.append(np.repeat(np.frombuffer(row["keys"], np.int64), count))
+        spots.append(_unpack(row["spots"], np.uint32))
+    ids, keys, spots = map(np.concatenate, (ids, keys, spots))
+    order = np.lexsort((spots, keys, ids))
+    ids, keys, spots = ids[order], keys[order], spots[order]
+    begin = _documents(ids, keys)
+    return pa.table({"id": ids[begin[:-1]], "key": keys[begin[:-1]], "found": pa.array(
+        [_pack(spots[a:b]) for a, b in zip(begin[:-1], begin[1:])], pa.binary())})
 
 
 def _remove(span: int):
@@ -273,12 +300,12 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame,
     buckets = int(total // BUCKET_BYTES) + 1
 
     hits = (docs.mapInArrow(_probes(span, block, buckets), _PACKED)
-            .groupBy("bucket").applyInArrow(_meet(_anchored), _FOUND)
-            .groupBy("id", "key").agg(F.collect_list("found").alias("found")))
+            .groupBy("bucket").applyInArrow(_meet(_anchored, buckets), _PLACES)
+            .groupBy("home").applyInArrow(_at_home, _FOUND))
     repeats = (docs.join(hits, ["id", "key"], "left").select("id", "key", "text", "found")
                .mapInArrow(_extensions(span, block, buckets), _PACKED)
-               .groupBy("bucket").applyInArrow(_meet(_repeated), _FOUND)
-               .groupBy("id", "key").agg(F.collect_list("found").alias("found")))
+               .groupBy("bucket").applyInArrow(_meet(_repeated, buckets), _PLACES)
+               .groupBy("home").applyInArrow(_at_home, _FOUND))
     return (docs.join(repeats, ["id", "key"], "left").select("id", "key", "text", "found")
             .mapInArrow(_remove(span), "id long, n_words long, n_removed long, kept_text string")
             .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "kept_text"))
