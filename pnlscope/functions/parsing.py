@@ -48,11 +48,12 @@ def trim_edges(text: Column) -> Column:
 def parse_int(text: Column) -> Column:
     """Strict 32-bit integer, null when the trimmed text is not one.
 
-    Under ANSI rules ``try_cast`` accepts exactly an optionally signed run of
-    ASCII digits within 32 bits; fractions (``7.0``), exponents and overflow
-    give null.
+    Only an optionally signed run of ASCII digits within 32 bits counts;
+    fractions (``7.0``), exponents and overflow give null.  The pattern comes
+    first because a cast also drops characters above U+0020, such as DEL.
     """
-    return trim_edges(text).try_cast("int")
+    trimmed = trim_edges(text)
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed).try_cast("int")
 
 
 def parse_float(text: Column) -> Column:

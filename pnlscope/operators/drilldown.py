@@ -29,6 +29,7 @@ from contextlib import contextmanager
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,8 @@ UNSAFE_FUNCTIONS = frozenset({
     "input_file_block_start", "input_file_block_length",
     "reflect", "java_method", "try_reflect",
 })
-# Keywords that can only start a query, i.e. a subquery inside a fragment.
-QUERY_KEYWORDS = frozenset({"select"})
+# SQL states of failures that lie in the data or a fragment, not in storage or the cluster.
+DATA_ERROR_STATES = ("21", "22", "P0")
 
 _TOKEN = re.compile(
     r"""(?P<str>'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*")"""
@@ -62,7 +63,7 @@ REQUESTS_PER_SCAN = 256
 
 
 def _is_unsafe(text: str) -> bool:
-    """True when a fragment holds a subquery or an unsafe function call."""
+    """True when a fragment calls an unsafe function."""
     tokens = []
     for m in _TOKEN.finditer(text):
         kind = m.lastgroup
@@ -78,8 +79,6 @@ def _is_unsafe(text: str) -> bool:
         if kind != "ident":
             continue
         name = value.lower()
-        if name in QUERY_KEYWORDS:
-            return True
         calls = i + 1 < len(tokens) and tokens[i + 1][0] == "open"
         if calls and name in UNSAFE_FUNCTIONS:
             return True
@@ -109,6 +108,8 @@ class FragmentChecker:
         self._probe = spark.createDataFrame([], FACT_SCHEMA)
         self._other = spark.createDataFrame([], "_probe_key int")
         self._seen: dict[tuple[str, str], str | None] = {}
+        self._parser = spark._jsparkSession.sessionState().sqlParser()
+        self._subqueries = spark._jvm.org.apache.spark.sql.catalyst.expressions.SubqueryExpression
 
     def _nondeterministic(self, text: str) -> bool:
         """Spark's own verdict: a join condition must be deterministic.
@@ -149,8 +150,11 @@ class FragmentChecker:
         failure = self._analyze(text, kind)
         if failure == "parse":
             return f"bad_{kind}"
-        if _is_unsafe(text):
+        parsed = self._parser.parseExpression(text)
+        if self._subqueries.hasSubquery(parsed) or _is_unsafe(text):
             return f"unsafe_{kind}"
+        if parsed.getClass().getSimpleName() in ("Alias", "MultiAlias"):
+            return f"bad_{kind}"
         if failure == "analysis":
             return f"bad_{kind}"
         if self._nondeterministic(text):
@@ -279,6 +283,30 @@ def _answer(base: DataFrame, batch: list[Request]) -> DataFrame:
                      batch[0].drilldown_dim) if len(batch) == 1 else _one_scan(base, batch)
 
 
+def _lies_in_data(error: Exception) -> bool:
+    """Whether the failure, or what caused it, is a data error by its SQL state."""
+    if not isinstance(error, PySparkException):
+        return False
+    states = [error.getSqlState()]
+    cause = getattr(error, "_origin", None)
+    while cause is not None:
+        if hasattr(cause, "getSqlState"):
+            try:
+                states.append(cause.getSqlState())
+            except Py4JError:  # a Java exception without a SQL state
+                pass
+        cause = cause.getCause()
+    return any(state and state.startswith(DATA_ERROR_STATES) for state in states)
+
+
+def _used_columns(base: DataFrame, requests: list[Request]) -> DataFrame:
+    """``base`` without the columns that no request mentions."""
+    text = " ".join(f"{r.filter_condition} {r.drilldown_dim}" for r in requests).lower()
+    if re.search(r"\(\s*\*", text):
+        return base
+    return base.select(*(c for c in base.columns if c in ("scenarioId", "pnl") or c.lower() in text))
+
+
 @dataclass
 class DrilldownRun:
     results: DataFrame
@@ -290,6 +318,10 @@ def run_requests(spark: SparkSession, base: DataFrame, accepted: list[Request],
                  per_scan: int = REQUESTS_PER_SCAN) -> DrilldownRun:
     """Answer requests in shared scans, isolating any that fail on the data.
 
+    The base rows are deduplicated once and kept, with the columns that
+    requests use, for all scans and retries.  A storage or cluster fault is
+    raised, never taken for a bad request.
+
     Each scan's totals are written under the session's checkpoint folder and
     read back, so the returned DataFrame no longer depends on the scans.  A
     request that fails on every row (a bad literal cast, say) stops its scan
@@ -301,11 +333,17 @@ def run_requests(spark: SparkSession, base: DataFrame, accepted: list[Request],
     answered: list[int] = []
     failed: list[int] = []
 
+    if accepted:
+        _used_columns(base, accepted).write.parquet(f"{work}/base")
+        base = spark.read.parquet(f"{work}/base")
+
     def attempt(batch: list[Request]) -> None:
         path = f"{work}/part-{uuid.uuid4().hex[:12]}"
         try:
             _answer(base, batch).write.parquet(path)
         except Exception as error:
+            if not _lies_in_data(error):
+                raise
             if len(batch) == 1:
                 failed.append(batch[0].request_id)
                 return

@@ -107,7 +107,8 @@ def reject_summary(messages: DataFrame) -> DataFrame:
     text = decode_utf8("value")
     reason = parsed_columns(text, F.col("timestamp"))[-1]
     return (
-        messages.select("partition", F.to_date(F.col("timestamp")).alias("record_date"),
+        messages.select("partition", F.to_date(F.to_utc_timestamp(
+            F.col("timestamp"), F.current_timezone())).alias("record_date"),
                         reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
         .groupBy("partition", "record_date", "reason")

@@ -234,7 +234,12 @@ def compact_fact_store(spark: SparkSession, store: DataFrame, target_root: str)
 
 
 def read_compacted(spark: SparkSession, target_root: str, version: int | None = None) -> DataFrame:
-    """A compacted store version, columns in fact order, tag kept as text."""
+    """A compacted store version, columns in fact order, tag kept as text.
+
+    A partitioned folder stores an empty tag as null; tags are never null, so
+    it is turned back.
+    """
     table = VersionedTable(spark, target_root, FACT_SCHEMA)
     version = table.current_version() if version is None else version
-    return spark.read.schema(FACT_SCHEMA).parquet(table.path_of(version)).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(table.path_of(version)).select(
+        *FACT_COLUMNS).fillna("", ["baseOrWhatIf"])

@@ -46,8 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
     The folder comes from ``spark.checkpoint.dir`` (or a checkpoint folder
-    already set on the context).  Only when the session has none, as in a
-    local test run, is a fresh local folder created and registered.
+    already set on the context).  When the session has none, a local run gets
+    a fresh local folder; on a cluster, where each executor would write to its
+    own disk, this raises ``ValueError``.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
@@ -56,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.conf.get(CHECKPOINT_CONF, None)
         except Exception:
             root = None
+    if not root and sc.master.split("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="pnlscope-")
     if not sc.getCheckpointDir():

@@ -199,7 +199,7 @@ def start_totals_query(spark: SparkSession, paths: IngestPaths, available_now: b
 
 def supervise(spark: SparkSession, queries: list[StreamingQuery],
               timeout_s: float | None = None) -> None:
-    """Wait for the queries; if one fails, stop the others and raise."""
+    """Wait for the queries; if one fails or has failed already, stop the others and raise."""
     try:
         while any(q.isActive for q in queries):
             spark.streams.awaitAnyTermination(timeout_s)
@@ -207,6 +207,9 @@ def supervise(spark: SparkSession, queries: list[StreamingQuery],
             for q in queries:
                 if q.exception() is not None:
                     raise q.exception()
+        for q in queries:
+            if q.exception() is not None:
+                raise q.exception()
     finally:
         for q in queries:
             if q.isActive:
@@ -256,7 +259,10 @@ class IngestResult:
 def read_outputs(spark: SparkSession, paths: IngestPaths) -> IngestResult:
     totals = VersionedTable(spark, paths.totals, TOTALS_SCHEMA).read()
     changes_schema = "portfolio_id string, scenario_id int, sum_pnl double, batch_id bigint"
-    changes = (spark.read.schema(changes_schema).parquet(paths.changes).distinct()
+    # A replayed batch writes its groups again, perhaps with another last digit.
+    changes = (spark.read.schema(changes_schema).parquet(paths.changes)
+               .groupBy("portfolio_id", "scenario_id", "batch_id").agg(F.min("sum_pnl").alias("sum_pnl"))
+               .select("portfolio_id", "scenario_id", "sum_pnl", "batch_id")
                if files.exists(spark, paths.changes)
                else spark.createDataFrame([], changes_schema))
     rejects_schema = "partition int, offset bigint, value string, reason string"
