@@ -39,7 +39,8 @@ def test_compacted_store_prunes_by_tag(spark, small):
     store, version = jobs.compact_fact_store(
         spark, tables.facts_table(spark, small), f"{new_work_dir(spark, 'test-compact')}/store")
     plan = _plan(store.filter("baseOrWhatIf = 'BASE'"))
-    assert "PartitionFilters: [isnotnull(baseOrWhatIf" in plan
+    # The whole condition is a partition filter: nothing is left to filter after the scan.
+    assert "PartitionFilters: [(coalesce(baseOrWhatIf" in plan and "Filter (" not in plan
     again, _ = jobs.compact_fact_store(spark, store, f"{new_work_dir(spark, 'test-compact2')}/s")
     assert again.exceptAll(store).count() == 0 and store.exceptAll(again).count() == 0
 
