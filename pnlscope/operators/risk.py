@@ -85,6 +85,26 @@ def portfolio_var(totals: DataFrame, confidence: float = CONFIDENCE) -> DataFram
         (-F.col("sum_pnl")).alias("var_95"))
 
 
+def limit_breaches(totals: DataFrame, limits: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
+    """Portfolios whose value-at-risk or loss in the worst scenario exceeds its limit.
+
+    ``limits`` holds ``portfolio_id, var_limit, loss_limit``; codes must match
+    exactly.  A null or NaN limit is never exceeded, and equal is no breach.
+    """
+    worst = totals.filter(~F.isnan("sum_pnl")).groupBy("portfolio_id").agg(
+        (-F.min("sum_pnl")).alias("worst_loss"))
+
+    def breached(value: str, limit: str) -> F.Column:
+        # NaN counts as larger than any number, so a NaN limit is never exceeded.
+        return F.coalesce(F.col(value) > F.col(limit), F.lit(False))
+
+    return (portfolio_var(totals, confidence).join(worst, "portfolio_id")
+            .join(limits.select("portfolio_id", "var_limit", "loss_limit"), "portfolio_id")
+            .select("portfolio_id", "var_95", "var_limit", breached("var_95", "var_limit").alias("var_breached"),
+                    "worst_loss", "loss_limit", breached("worst_loss", "loss_limit").alias("loss_breached"))
+            .filter("var_breached OR loss_breached"))
+
+
 def var_by_business_date(by_date: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     """Scenario value-at-risk per portfolio and business date.
 

@@ -175,6 +175,12 @@ def portfolio_var(spark: SparkSession, folder: str) -> DataFrame:
     return risk.portfolio_var(base_totals(spark, folder))
 
 
+def limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolios that exceed their value-at-risk or loss limit."""
+    return risk.limit_breaches(base_totals(spark, folder),
+                               tables.read_table(spark, folder, "portfolio_limits"))
+
+
 def portfolio_expected_shortfall(spark: SparkSession, folder: str) -> DataFrame:
     """95% scenario expected shortfall per portfolio."""
     return risk.portfolio_expected_shortfall(base_totals(spark, folder))
