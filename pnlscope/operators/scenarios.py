@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pnlscope.schema import BASE_TAG, BUSINESS_KEY, WHATIF_TAG
 
@@ -98,6 +99,23 @@ def base_totals(base: DataFrame) -> DataFrame:
     return scenario_totals(base)
 
 
+def totals_history(base: DataFrame) -> DataFrame:
+    """Base totals as they stood at the end of each UTC day on which a group received rows.
+
+    Rows are summed per day before the running sum, so a busy group's window
+    holds one row per day.  From the first NaN amount on a group's total is NaN.
+    """
+    day = F.to_date(F.to_utc_timestamp("eventTime", F.current_timezone()))
+    daily = base.groupBy(
+        F.col("portFolioId").alias("portfolio_id"), F.col("scenarioId").alias("scenario_id"),
+        day.alias("as_of_date"),
+    ).agg(F.count(F.lit(1)).alias("facts_added"), F.sum(F.col("pnl").cast("double")).alias("added"))
+    so_far = Window.partitionBy("portfolio_id", "scenario_id").orderBy("as_of_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return daily.select("portfolio_id", "scenario_id", "as_of_date", "facts_added",
+                        F.sum("added").over(so_far).alias("sum_pnl"))
+
+
 def whatif_totals(fused: DataFrame) -> DataFrame:
     return scenario_totals(fused)
 

@@ -175,6 +175,11 @@ def portfolio_var(spark: SparkSession, folder: str) -> DataFrame:
     return risk.portfolio_var(base_totals(spark, folder))
 
 
+def totals_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Base totals at the end of each day, for audits."""
+    return scenarios.totals_history(base_slice(spark, folder))
+
+
 def limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """Portfolios that exceed their value-at-risk or loss limit."""
     return risk.limit_breaches(base_totals(spark, folder),
