@@ -85,6 +85,38 @@ def portfolio_var(totals: DataFrame, confidence: float = CONFIDENCE) -> DataFram
         (-F.col("sum_pnl")).alias("var_95"))
 
 
+def book_var_contribution(totals: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
+    """Value-at-risk of each portfolio, of the whole book, and of the book without the portfolio.
+
+    Works on totals, so a scenario holds one row per portfolio.  The total of
+    the others is summed from their rows, not by subtraction, which would
+    leave rounding errors of large amounts in it.
+    """
+    totals = totals.filter(~F.isnan("sum_pnl"))
+    book = totals.groupBy("scenario_id").agg(F.sum("sum_pnl").alias("sum_pnl"))
+    order = Window.partitionBy("scenario_id").orderBy("portfolio_id")
+    before = F.sum("sum_pnl").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.sum("sum_pnl").over(order.rowsBetween(1, Window.unboundedFollowing))
+    others = totals.select("portfolio_id", "scenario_id", F.when(
+        before.isNotNull() | after.isNotNull(),
+        F.coalesce(before, F.lit(0.0)) + F.coalesce(after, F.lit(0.0))).alias("others"))
+    # A scenario in which the portfolio has no row keeps the book's total.
+    scenarios = book.select(F.collect_list(F.struct("scenario_id", "sum_pnl"))).scalar()
+    rest = (totals.select("portfolio_id").distinct().withColumn("all", scenarios)
+            .select("portfolio_id", F.explode("all").alias("b"))
+            .select("portfolio_id", "b.scenario_id", F.col("b.sum_pnl").alias("book"))
+            .join(others.withColumn("own", F.lit(True)), ["portfolio_id", "scenario_id"], "left")
+            .select("portfolio_id", "scenario_id",
+                    F.when(F.col("own"), F.col("others")).otherwise(F.col("book")).alias("sum_pnl"))
+            .filter("sum_pnl IS NOT NULL"))
+    whole = portfolio_var(book.withColumn("portfolio_id", F.lit("")), confidence)
+    return (portfolio_var(totals, confidence)
+            .join(portfolio_var(rest, confidence).select("portfolio_id", F.col("var_95").alias("rest_var_95")),
+                  "portfolio_id", "left")
+            .select("portfolio_id", F.col("var_95").alias("own_var_95"),
+                    whole.select("var_95").scalar().alias("book_var_95"), "rest_var_95"))
+
+
 def limit_breaches(totals: DataFrame, limits: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     """Portfolios whose value-at-risk or loss in the worst scenario exceeds its limit.
 

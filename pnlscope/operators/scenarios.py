@@ -164,18 +164,28 @@ def product_rollup(base: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- counts --
 
+def _other_facts(store: DataFrame) -> DataFrame:
+    """Identities with any other tag than the two that count; there are few."""
+    return store.filter(~F.col(TAG_COLUMN).isin(BASE_TAG, WHATIF_TAG)).select(
+        *BUSINESS_KEY, TAG_COLUMN).distinct()
+
+
 def stage_counts(store: DataFrame) -> DataFrame:
     """Row counts of every stage of the what-if run, as one row.
 
-    One grouping by business key yields them all: the distinct tags of a
-    key are its facts, and a key with a BASE fact is one joined row.
+    One grouping by business key yields them all: a key has a fact for each
+    of the two tags it occurs with, and one with a BASE fact is one joined
+    row.  Rows with other tags are counted on the side.
     """
     per_key = store.groupBy(*BUSINESS_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("baseOrWhatIf").alias("facts"),
         (F.count_if(F.col(TAG_COLUMN) == F.lit(BASE_TAG)) > 0).alias("has_base"),
         (F.count_if(F.col(TAG_COLUMN) == F.lit(WHATIF_TAG)) > 0).alias("has_whatif"),
     )
+    per_key = per_key.withColumn("facts", F.col("has_base").cast("int") + F.col("has_whatif").cast("int"))
+    per_key = per_key.select("rows", "facts", "has_base", "has_whatif").unionByName(
+        _other_facts(store).select(F.lit(0).cast("long").alias("rows"), F.lit(1).alias("facts"),
+                                   F.lit(False).alias("has_base"), F.lit(False).alias("has_whatif")))
     base_rows = F.count_if("has_base")
     return per_key.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("store_rows"),
@@ -201,7 +211,11 @@ def whatif_run(store: DataFrame) -> DataFrame:
 
     per_key = store.groupBy(*BUSINESS_KEY).agg(
         first(BASE_TAG).alias("_b"), first(WHATIF_TAG).alias("_w"),
-        F.count(F.lit(1)).alias("_rows"), F.count_distinct(TAG_COLUMN).alias("_facts"))
+        F.count(F.lit(1)).alias("_rows"))
+    facts = F.col("_b").isNotNull().cast("int") + F.col("_w").isNotNull().cast("int")
+    per_key = per_key.select("portFolioId", "scenarioId", "_b", "_w", "_rows", facts.alias("_facts")).unionByName(
+        _other_facts(store).select("portFolioId", "scenarioId", F.lit(0).cast("long").alias("_rows"),
+                                   F.lit(1).alias("_facts")), allowMissingColumns=True)
     has_base, has_whatif = F.col("_b").isNotNull(), F.col("_w").isNotNull()
     fused = F.when(has_base, F.coalesce(F.col("_w.pnl"), F.col("_b.pnl")).cast("double"))
     return per_key.groupBy(

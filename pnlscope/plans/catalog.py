@@ -180,6 +180,11 @@ def totals_history(spark: SparkSession, folder: str) -> DataFrame:
     return scenarios.totals_history(base_slice(spark, folder))
 
 
+def book_var_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """What each portfolio adds to the book's value-at-risk."""
+    return risk.book_var_contribution(base_totals(spark, folder))
+
+
 def limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """Portfolios that exceed their value-at-risk or loss limit."""
     return risk.limit_breaches(base_totals(spark, folder),
@@ -379,6 +384,28 @@ def backfill_from_files(spark: SparkSession, folder: str) -> DataFrame:
                              f"{work}/rejects").facts
 
 
+def republish_missing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of the input lines that the topic lacks, as sent."""
+    work = new_work_dir(spark, "republish")
+    records = tables.read_table(spark, folder, MESSAGES_TABLE).select("value").unionByName(
+        tables.read_table(spark, folder, "pnl_messages_later").select("value"))
+    return jobs.republish_missing(spark, tables.lines_table(spark, folder), records,
+                                  f"{work}/messages").messages
+
+
+def restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Base totals as reported and with the latest amounts."""
+    work = new_work_dir(spark, "restatement")
+    return jobs.restatement_job(spark, tables.facts_table(spark, folder), f"{work}/store")
+
+
+def clean_facts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact store with real dates and uniform codes."""
+    work = new_work_dir(spark, "clean")
+    return jobs.clean_facts_job(spark, tables.facts_table(spark, folder), f"{work}/store",
+                                f"{work}/rejects").facts
+
+
 def whatif_job(spark: SparkSession, folder: str) -> DataFrame:
     """The what-if totals table after one run."""
     work = new_work_dir(spark, "whatif")
@@ -409,7 +436,8 @@ def _ingest(spark: SparkSession, folder: str):
     paths = ingest.IngestPaths(new_work_dir(spark, "ingest"))
     source = f"{folder.rstrip('/')}/{MESSAGES_TABLE}.parquet"
     partitions = ingest.state_partitions_for(spark, files.size_bytes(spark, source))
-    return ingest, paths, folder_stream(spark, source), partitions
+    return ingest, paths, folder_stream(
+        spark, source, max_bytes_per_trigger=partitions * ingest.BYTES_PER_STATE_PARTITION), partitions
 
 
 def _run_ingest(spark: SparkSession, folder: str):
@@ -423,6 +451,20 @@ def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return _run_ingest(spark, folder).store
 
 
+def shared_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One store fed by the topic, then by input files, then by the resumed topic.
+
+    ``load_no`` tells which of the three loads brought a row.
+    """
+    from pnlscope.streaming.sources import folder_stream
+    ingest, paths, records, partitions = _ingest(spark, folder)
+    ingest.run_ingest(spark, records, paths, partitions, load_no=1)
+    ingest.backfill(spark, tables.lines_table(spark, folder), paths, 2, partitions)
+    both = folder_stream(spark, f"{folder.rstrip('/')}/{MESSAGES_TABLE}{{,_later}}.parquet")
+    ingest.run_ingest(spark, both, paths, partitions, load_no=3)
+    return ingest.read_store(spark, paths)
+
+
 def base_totals_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed base totals table kept current by the streaming ingest."""
     return _run_ingest(spark, folder).totals

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from pnlscope import sinks
 from pnlscope.functions.parsing import parsed_columns
+from pnlscope.functions.text import business_date, uniform_code
 from pnlscope.operators import dedup, drilldown, messages, scenarios
-from pnlscope.schema import (DRILLDOWN_KEY, DRILLDOWN_SCHEMA, FACT_COLUMNS,
+from pnlscope.schema import (BASE_TAG, DRILLDOWN_KEY, DRILLDOWN_SCHEMA, FACT_COLUMNS,
                              FACT_SCHEMA, IDENTITY, REQUEST_SCHEMA,
-                             TOTALS_KEY, TOTALS_SCHEMA)
-from pnlscope.session import checkpoint_root
+                             TOTALS_KEY, TOTALS_SCHEMA, WHATIF_TAG)
+from pnlscope.session import checkpoint_root, ship_package
 from pnlscope.sources import files, tables
 from pnlscope.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+CLEAN_CODES = {"deal_id": "dealId", "prod_id": "prodId", "portfolio_id": "portFolioId", "tag": "baseOrWhatIf"}
+
 
 # ------------------------------------------------------------ publish --
 
@@ -66,6 +69,24 @@ def publish_job(spark: SparkSession, lines: DataFrame, message_folder: str | Non
     return PublishReport(written, count)
 
 
+def republish_missing(spark: SparkSession, lines: DataFrame, records: DataFrame,
+                      message_folder: str) -> PublishReport:
+    """Publish the lines of input files whose message never reached the topic.
+
+    ``records`` are all records of the topic.  A line is delivered if some
+    record's value equals its message byte for byte, whatever the key.
+    """
+    sent = records.select(F.col("value").alias("sent")).filter("sent IS NOT NULL").distinct()
+    wanted = publish_lines(lines)
+    missing = wanted.join(sent, wanted["value"].cast("binary") == F.col("sent"), "left_anti")
+    count = sinks.write_messages(missing, message_folder)
+    log.info("%s missing messages sent", count)
+    written = spark.read.parquet(message_folder).select(
+        "path", "line_no", F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"))
+    return PublishReport(written, count)
+
+
 # ----------------------------------------------------------- backfill --
 
 @dataclass
@@ -96,22 +117,31 @@ def backfill_facts(lines: DataFrame, load_time=None) -> BackfillReport:
     return BackfillReport(facts.select(*FACT_COLUMNS), rejects)
 
 
+def without_held(new: DataFrame, store: DataFrame) -> DataFrame:
+    """``new`` facts without the identities that ``store`` holds.
+
+    A load is usually far smaller than the store: find which of its identities
+    the store holds with a semi-join that keeps the store on the streamed side
+    (the load's keys can be broadcast), then drop them from the load.
+    """
+    held = store.select(*IDENTITY).join(new.select(*IDENTITY), IDENTITY, "left_semi")
+    return new.join(held.distinct(), IDENTITY, "left_anti")
+
+
 def backfill_job(spark: SparkSession, lines: DataFrame, store: str, quarantine: str) -> BackfillReport:
     """Load input files straight into the fact store in one batch.
 
     Identities the store already holds are not appended again (first wins).
+    Readers of a folder that a stream writes see only the stream's files, so
+    such a store is refused; ``streaming.ingest.backfill`` loads into it.
     """
+    if files.exists(spark, f"{store}/_spark_metadata"):
+        raise ValueError(f"{store} is written by a stream; use pnlscope.streaming.ingest.backfill")
     report = backfill_facts(lines)
     report.rejects.write.mode("append").parquet(quarantine)
     new = report.facts
     if files.exists(spark, store):
-        # A load is usually far smaller than the store: find which of its
-        # identities the store holds with a semi-join that keeps the store
-        # on the streamed side (the load's keys can be broadcast), then drop
-        # them from the load.
-        keys = new.select(*IDENTITY)
-        held = tables.scan_facts(spark, store).select(*IDENTITY).join(keys, IDENTITY, "left_semi")
-        new = new.join(held.distinct(), IDENTITY, "left_anti")
+        new = without_held(new, tables.scan_facts(spark, store))
     new.write.mode("append").parquet(store)
     return BackfillReport(spark.read.schema(FACT_SCHEMA).parquet(store),
                           spark.read.parquet(quarantine))
@@ -243,3 +273,66 @@ def read_compacted(spark: SparkSession, target_root: str, version: int | None =
     version = table.current_version() if version is None else version
     return spark.read.schema(FACT_SCHEMA).parquet(table.path_of(version)).select(
         *FACT_COLUMNS).fillna("", ["baseOrWhatIf"])
+
+
+# ------------------------------------------------ restated and clean stores --
+
+def restatement_job(spark: SparkSession, store: DataFrame, target: str) -> DataFrame:
+    """Base totals with the corrected amounts next to the reported ones.
+
+    The latest version of every base fact is written to ``target`` (a new
+    folder) with ``reported_pnl``, the amount of the earliest version, which
+    the totals use.  Both come from one grouping of the store.
+    """
+    versions = store.filter(F.col("baseOrWhatIf") == BASE_TAG).groupBy(*IDENTITY).agg(
+        F.min(F.struct("eventTime", "pnl")).alias("first"),
+        F.max(F.struct("eventTime", "pnl", "uid")).alias("last"))
+    versions.select(*IDENTITY, "last.pnl", "last.uid", "last.eventTime",
+                    F.col("first.pnl").alias("reported_pnl")).write.parquet(target)
+    return spark.read.parquet(target).groupBy(
+        F.col("portFolioId").alias("portfolio_id"), F.col("scenarioId").alias("scenario_id")).agg(
+        F.sum(F.col("reported_pnl").cast("double")).alias("reported_pnl"),
+        F.sum(F.col("pnl").cast("double")).alias("restated_pnl"),
+        F.count_if(F.col("pnl") != F.col("reported_pnl")).alias("corrected_facts"))
+
+
+# Expected restated totals as SQL (DuckDB dialect) over a ``pnl_facts`` view.
+RESTATEMENT_SQL = """
+SELECT portFolioId AS portfolio_id, scenarioId AS scenario_id,
+       sum(CAST(reported AS DOUBLE)) AS reported_pnl, sum(CAST(restated AS DOUBLE)) AS restated_pnl,
+       count(*) FILTER (reported <> restated) AS corrected_facts
+FROM (SELECT DISTINCT busDate, dealId, prodId, portFolioId, scenarioId,
+             first_value(pnl) OVER (identity ORDER BY eventTime, pnl) AS reported,
+             first_value(pnl) OVER (identity ORDER BY eventTime DESC, pnl DESC) AS restated
+      FROM pnl_facts WHERE baseOrWhatIf = 'BASE'
+      WINDOW identity AS (PARTITION BY busDate, dealId, prodId, portFolioId, scenarioId))
+GROUP BY ALL
+"""
+
+
+@dataclass
+class CleanReport:
+    facts: DataFrame
+    rejects: DataFrame
+
+
+def clean_facts_job(spark: SparkSession, store: DataFrame, target: str, quarantine: str) -> CleanReport:
+    """Write a copy of the store with real dates and uniform codes.
+
+    Rows without a usable date or tag go to ``quarantine`` with a reason.
+    Rows that become equal are one fact: the earliest version stays, then the
+    smaller amount.  Both folders must be new.
+    """
+    ship_package(spark)
+    rows = store.withColumns({
+        "bus_date": business_date(F.col("busDate")),
+        **{name: uniform_code(F.col(column)) for name, column in CLEAN_CODES.items()}})
+    reason = (F.when(F.col("bus_date").isNull(), "bad_date")
+              .when(~F.coalesce(F.col("tag").isin(BASE_TAG, WHATIF_TAG), F.lit(False)), "bad_tag"))
+    rows = rows.withColumn("reason", reason)
+    rows.filter("reason IS NOT NULL").select(*store.columns, "reason").write.parquet(quarantine)
+    key = ["bus_date", "deal_id", "prod_id", "portfolio_id", "scenario_id", "tag"]
+    (rows.filter("reason IS NULL").withColumnRenamed("scenarioId", "scenario_id")
+     .groupBy(*key).agg(F.min(F.struct("eventTime", "pnl")).alias("first"))
+     .select(*key, "first.pnl", F.col("first.eventTime").alias("event_time")).write.parquet(target))
+    return CleanReport(spark.read.parquet(target), spark.read.parquet(quarantine))

@@ -12,8 +12,9 @@ lives in the state store (RocksDB when configured) and is checkpointed, so a
 restart resumes with every identity already seen.
 
 Only one row per identity reaches the state in a micro-batch, so the choice
-never depends on shuffle fetch order.  A task holds its share of one
-micro-batch; ``maxOffsetsPerTrigger`` bounds it.
+never depends on shuffle fetch order.  Rows are folded as they arrive: a task
+holds the distinct identities of its share of one micro-batch, never all its
+records.  The source's limit per trigger bounds the micro-batch.
 """
 
 from __future__ import annotations
@@ -41,35 +42,43 @@ WINNER_SCHEMA = (
 )
 
 
-def _partition_firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial step: each (identity, topic partition)'s lowest offset in a task.
+_PARTITION_KEY = IDENTITY + ["partition"]
 
-    Runs before the shuffle, so copies of one identity inside a task (a
-    redelivery storm) leave it as one row carrying their count.
-    """
-    frames = [f for f in batches if len(f)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    keys = IDENTITY + ["partition"]
-    copies = rows.groupby(keys, sort=False, dropna=False)["offset"].transform("size")
-    firsts = rows.assign(copies=copies).sort_values("offset", kind="stable") \
-        .drop_duplicates(keys, keep="first")
-    yield firsts[_COLUMNS + ["copies"]]
+
+def _lowest_offsets(rows: pd.DataFrame) -> pd.DataFrame:
+    """Each (identity, topic partition)'s lowest offset, carrying the copies of all."""
+    copies = rows.groupby(_PARTITION_KEY, sort=False, dropna=False)["copies"].transform("sum")
+    return rows.assign(copies=copies).sort_values("offset", kind="stable").drop_duplicates(
+        _PARTITION_KEY, keep="first")
+
+
+def _partition_firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Partial step before the shuffle: copies inside an Arrow batch leave it as one row."""
+    for rows in batches:
+        if len(rows):
+            yield _lowest_offsets(rows.assign(copies=1))[_COLUMNS + ["copies"]]
 
 
 def _batch_winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Final step: the arrival-order winner of every identity in the batch."""
-    frames = [f for f in batches if len(f)]
-    if not frames:
+    """Final step: the arrival-order winner of every identity in the micro-batch.
+
+    Rows are folded as they arrive.  New ones wait only until they outnumber
+    the candidates kept, so a task never holds more than twice its candidates.
+    """
+    kept, waiting, rows = None, [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if kept is None or rows > len(kept):
+            kept = _lowest_offsets(pd.concat([*([] if kept is None else [kept]), *waiting], ignore_index=True))
+            waiting, rows = [], 0
+    if waiting:
+        kept = _lowest_offsets(pd.concat([kept, *waiting], ignore_index=True))
+    if kept is None or not len(kept):
         return
-    rows = pd.concat(frames, ignore_index=True)
-    total = rows.groupby(IDENTITY, sort=False, dropna=False)["copies"].transform("sum")
-    rows = rows.assign(copies=total)
-    firsts = rows.sort_values(["partition", "offset"], kind="stable").drop_duplicates(
-        IDENTITY + ["partition"], keep="first")
-    winners = firsts.sort_values(["event_us", "partition", "offset"], kind="stable") \
-        .drop_duplicates(IDENTITY, keep="first")
+    total = kept.groupby(IDENTITY, sort=False, dropna=False)["copies"].transform("sum")
+    winners = kept.assign(copies=total).sort_values(
+        ["event_us", "partition", "offset"], kind="stable").drop_duplicates(IDENTITY, keep="first")
     yield winners[_COLUMNS + ["copies"]]
 
 

@@ -26,12 +26,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pnlscope import sinks
 from pnlscope.operators import messages as message_ops
 from pnlscope.operators import scenarios
-from pnlscope.schema import FACT_SCHEMA, TOTALS_KEY, TOTALS_SCHEMA
+from pnlscope.plans.jobs import backfill_facts, without_held
+from pnlscope.schema import FACT_COLUMNS, FACT_SCHEMA, IDENTITY, TOTALS_KEY, TOTALS_SCHEMA
 from pnlscope.sources import files
 from pnlscope.sources.versioned import VersionedTable
 from pnlscope.streaming.dedup import first_arrivals, only_facts
@@ -46,6 +48,15 @@ class IngestPaths:
     def store(self) -> str:
         return f"{self.root}/store"
 
+    @property
+    def backfills(self) -> str:
+        """Facts loaded from files; a stream's own folder shows only what the stream wrote."""
+        return f"{self.root}/backfills"
+
+    @property
+    def line_rejects(self) -> str:
+        return f"{self.root}/line_rejects"
+
     @property
     def rejects(self) -> str:
         return f"{self.root}/rejects"
@@ -120,14 +131,23 @@ def parse_stream(records: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def start_fact_query(records: DataFrame, paths: IngestPaths, available_now: bool = True,
-                     interval: str = "30 seconds", strict: bool = False) -> StreamingQuery:
+                     interval: str = "30 seconds", strict: bool = False,
+                     load_no: int = 1) -> StreamingQuery:
     """Deduplicate parsed records and append the facts to the store.
 
     With ``strict`` an unparsable record stops the query instead of being
-    left to the reject quarantine.
+    left to the reject quarantine.  Identities that a backfill loaded before
+    this start are left out: the state only knows those of the stream.  Stop
+    the query before a backfill and start it again afterwards.  ``load_no``
+    marks the rows that this run adds.
     """
+    spark = records.sparkSession
     facts = only_facts(first_arrivals(parse_stream(records, strict)))
-    return (facts.writeStream.format("parquet")
+    if files.exists(spark, paths.backfills):
+        held = spark.read.schema(FACT_SCHEMA).parquet(paths.backfills).select(*IDENTITY)
+        facts = facts.join(held, IDENTITY, "left_anti").select(*FACT_COLUMNS)
+    return (facts.withColumn("load_no", F.lit(load_no))
+            .writeStream.format("parquet")
             .queryName("facts")
             .option("path", paths.store)
             .option("checkpointLocation", paths.checkpoint("facts"))
@@ -150,9 +170,36 @@ def start_reject_query(records: DataFrame, paths: IngestPaths, available_now: bo
             .start())
 
 
-def store_stream(spark: SparkSession, store: str) -> DataFrame:
-    """The fact store read as a stream of committed files."""
-    return spark.readStream.schema(FACT_SCHEMA).parquet(store)
+def store_stream(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The fact store, backfills included, read as a stream of committed files."""
+    files.make_dirs(spark, paths.backfills)
+    reader = spark.readStream.schema(FACT_SCHEMA)
+    return reader.parquet(paths.store).unionByName(reader.parquet(paths.backfills))
+
+
+def read_store(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The fact store as its readers see it, with the ``load_no`` that brought each row."""
+    schema = T.StructType([*FACT_SCHEMA.fields, T.StructField("load_no", T.IntegerType())])
+    store = spark.createDataFrame([], schema)
+    for path in (paths.store, paths.backfills):
+        if files.exists(spark, path):
+            store = store.unionByName(spark.read.schema(schema).parquet(path))
+    return store
+
+
+def backfill(spark: SparkSession, lines: DataFrame, paths: IngestPaths, load_no: int = 1,
+             partitions: int | None = None) -> None:
+    """Load input files into the store of a stopped stream, then bring the totals up to date.
+
+    Identities that the store holds are left out, so loading the same files
+    again adds nothing.  Lines that do not parse go to ``line_rejects``.
+    """
+    report = backfill_facts(lines)
+    report.rejects.write.mode("append").parquet(paths.line_rejects)
+    new = without_held(report.facts, read_store(spark, paths))
+    new.withColumn("load_no", F.lit(load_no)).write.mode("append").parquet(paths.backfills)
+    if files.exists(spark, paths.store):
+        update_totals(spark, paths, partitions)
 
 
 def totals_writer(spark: SparkSession, paths: IngestPaths, jdbc: dict | None = None):
@@ -188,7 +235,7 @@ def totals_writer(spark: SparkSession, paths: IngestPaths, jdbc: dict | None = N
 def start_totals_query(spark: SparkSession, paths: IngestPaths, available_now: bool = True,
                        interval: str = "30 seconds", jdbc: dict | None = None) -> StreamingQuery:
     """Running base totals of the store, upserted per micro-batch."""
-    totals = scenarios.base_totals(scenarios.base_slice(store_stream(spark, paths.store)))
+    totals = scenarios.base_totals(scenarios.base_slice(store_stream(spark, paths)))
     return (totals.writeStream.outputMode("update")
             .queryName("base_totals")
             .foreachBatch(totals_writer(spark, paths, jdbc))
@@ -217,7 +264,7 @@ def supervise(spark: SparkSession, queries: list[StreamingQuery],
 
 
 def run_ingest(spark: SparkSession, records: DataFrame, paths: IngestPaths,
-               partitions: int | None = None) -> None:
+               partitions: int | None = None, load_no: int = 1) -> None:
     """Process all records available now, then bring the totals up to date.
 
     With ``availableNow`` triggers the totals query starts after the fact
@@ -225,8 +272,13 @@ def run_ingest(spark: SparkSession, records: DataFrame, paths: IngestPaths,
     two queries run side by side under ``supervise``.
     """
     with state_partitions(spark, partitions):
-        queries = [start_fact_query(records, paths), start_reject_query(records, paths)]
+        queries = [start_fact_query(records, paths, load_no=load_no), start_reject_query(records, paths)]
     supervise(spark, queries)
+    update_totals(spark, paths, partitions)
+
+
+def update_totals(spark: SparkSession, paths: IngestPaths, partitions: int | None = None) -> None:
+    """Total what the store has gained since the last time."""
     with state_partitions(spark, partitions):
         queries = [start_totals_query(spark, paths)]
     supervise(spark, queries)
@@ -269,9 +321,7 @@ def read_outputs(spark: SparkSession, paths: IngestPaths) -> IngestResult:
     rejects = (spark.read.schema(rejects_schema).parquet(paths.rejects)
                if files.exists(spark, paths.rejects)
                else spark.createDataFrame([], rejects_schema))
-    store = (spark.read.schema(FACT_SCHEMA).parquet(paths.store)
-             if files.exists(spark, paths.store) else spark.createDataFrame([], FACT_SCHEMA))
-    return IngestResult(store, rejects, totals, changes)
+    return IngestResult(read_store(spark, paths).select(*FACT_COLUMNS), rejects, totals, changes)
 
 
 def _over(name: str, view_sql: str, sql: str) -> str:
