@@ -93,6 +93,7 @@ def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_MERGE_SESSIONS_KEY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 _DEFAULT_PROVIDER = "HDFSBackedStateStoreProvider"
 
 
@@ -102,7 +103,8 @@ def state_partitions(spark: SparkSession, partitions: int | None):
 
     Streams started inside the block also keep their state in RocksDB
     (off the JVM heap, spilling to local disk and checkpointed incrementally)
-    unless the session names another state store.  A streaming query copies
+    unless the session names another state store, and merge session windows
+    before the shuffle, so that a busy key sends few rows.  A streaming query copies
     the session's settings when it starts, so both apply to the queries
     started inside this block only; both are then fixed by the checkpoint.
     """
@@ -110,6 +112,8 @@ def state_partitions(spark: SparkSession, partitions: int | None):
     provider = spark.conf.get(_PROVIDER_KEY, None)
     if provider is None or provider.endswith(_DEFAULT_PROVIDER):
         changed[_PROVIDER_KEY] = ROCKSDB_PROVIDER
+    if spark.conf.get(_MERGE_SESSIONS_KEY, "false") != "true":
+        changed[_MERGE_SESSIONS_KEY] = "true"
     if partitions is not None:
         changed["spark.sql.shuffle.partitions"] = str(partitions)
     before = {key: spark.conf.get(key, None) for key in changed}
