@@ -23,7 +23,7 @@ DICTIONARY = 200  # words
 FEATURES = ["length", "changes", "digits", "distinct", "covered", "sample_path", "path_depth",
             "named", "assigned", "quoted", "word_before", "word_after"]
 
-_EDGE = r"""^[^A-Za-z0-9+/_\-]+|[^A-Za-z0-9+/_=\-]+$"""
+_KEY = rf"[A-Za-z0-9+/_\-]{{{SHORTEST},}}={{0,2}}"
 _NAMES = r"(?i)(key|token|secret|passw|pwd|auth|credential|private)"
 _SAMPLE_PATH = r"(?i)(test|example|sample|fixture|doc|demo)"
 
@@ -41,29 +41,31 @@ def find_candidates(documents: DataFrame) -> DataFrame:
 
     Takes ``doc_id``, ``text`` and ``source`` (the text's path or origin) and
     returns ``doc_id, path, word_no, found, raw, before, name, after``.  A
-    candidate is a word of at least ``SHORTEST`` letters, digits and ``+/_=-``
-    between other marks, with a digit or 20 characters or more.  Null texts
+    candidate is an unbroken run of at least ``SHORTEST`` letters, digits and
+    ``+/_-`` anywhere in a word, with up to two ``=`` behind it, that has a
+    digit or 20 characters or more; ``raw`` is the whole word.  So
+    ``key="..."`` and the parts of a dotted token are found too.  Null texts
     have none.
     """
     words = F.split("text", r"\s+")
     at = lambda i: F.coalesce(F.get("words", i), F.lit(""))
     spots = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= SHORTEST, i)),
                      lambda i: i.isNotNull())
-    found = F.regexp_replace("raw", _EDGE, "")
+    found = F.explode(F.regexp_extract_all("raw", F.lit(_KEY), F.lit(0))).alias("found")
     return (documents.select("doc_id", F.col("source").cast("string").alias("path"), words.alias("words"))
             .select("doc_id", "path", "words", F.explode(spots).alias("word_no"))
             .select("doc_id", "path", "word_no", at(F.col("word_no")).alias("raw"),
                     at(F.col("word_no") - 2).alias("name"), at(F.col("word_no") - 1).alias("before"),
                     at(F.col("word_no") + 1).alias("after"))
-            .withColumn("found", found)
-            .filter(F.col("found").rlike(rf"^[A-Za-z0-9+/_=\-]{{{SHORTEST},}}$")
-                    & (F.col("found").rlike("[0-9]") | (F.length("found") >= 20))))
+            .select("*", found)
+            .filter(F.col("found").rlike("[0-9]") | (F.length("found") >= 20)))
 
 
 def describe(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     """Add the forest's ``FEATURES``; a null path counts as an empty one."""
     found, path = F.col("found"), F.coalesce("path", F.lit(""))
     size = F.length(found)
+    lead = F.expr("substring_index(raw, found, 1)")  # what stands before it in the same word
 
     def without(text: Column, pattern: str) -> Column:
         return F.length(F.regexp_replace(text, pattern, ""))
@@ -75,8 +77,8 @@ def describe(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "length": size, "changes": runs / size, "digits": 1 - without(found, "[0-9]") / size,
         "distinct": F.size(F.array_distinct(F.split(found, ""))) / size, "covered": covered,
         "sample_path": path.rlike(_SAMPLE_PATH), "path_depth": F.size(F.split(path, "/")),
-        "named": F.concat_ws(" ", "name", "before", F.regexp_extract("raw", r"^([^=:]*)[=:]", 1)).rlike(_NAMES),
-        "assigned": F.col("before").rlike("[=:]$") | F.col("raw").rlike("^[A-Za-z_]+[=:]"),
+        "named": F.concat_ws(" ", "name", "before", lead).rlike(_NAMES),
+        "assigned": F.col("before").rlike("[=:]$") | lead.rlike("[=:][\"'`]*$"),
         "quoted": F.col("raw").rlike("[\"'`]"),
         "word_before": F.col("before").rlike(r"^\p{L}+[,.]?$"),
         "word_after": F.col("after").rlike(r"^\p{L}+[,.]?$"),
