@@ -3,7 +3,8 @@
 Every document is repeated a random number of times whose mean is its source's
 target share divided by the source's present share.  The number is found by
 inverting the Poisson distribution at a point that a hash of the document's id
-and a seed picks, so a rerun repeats the same documents.  The copies are then
+and a seed picks, so a rerun repeats the same documents.  A large mean is dealt
+over several draws, whose sum has the same distribution.  The copies are then
 shuffled globally.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pnlscope.llm.staging import stage
 
 BROADCAST_SOURCES = 10_000
+LARGEST_MEAN = 32  # of one draw; its distribution has about 120 steps
 
 
 def unit_hash(*columns: Column) -> Column:
@@ -48,7 +50,7 @@ def source_rates(documents: DataFrame, weights: dict[str, float] | None, power:
         table = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
         weighed = counts.withColumn("weight", F.coalesce(table[F.col("mixed_source")], F.lit(0.0)))
     total = weighed.agg(F.sum("n").alias("all_n"), F.sum("weight").alias("all_weight"))
-    mean = F.col("all_n") * F.col("weight") / F.col("all_weight") / F.col("n")
+    mean = F.try_divide(F.col("all_n") * F.col("weight"), F.col("all_weight") * F.col("n"))
     return weighed.join(F.broadcast(total)).select("mixed_source", mean.alias("mean"))
 
 
@@ -59,18 +61,21 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: dict[str, fl
     Takes any columns with ``doc_id`` and ``source`` and returns the same
     columns.  ``weights`` maps sources to target weights; without it a source
     weighs its number of documents to ``power`` (1 keeps the present mix, 0
-    gives all the same share).  The expected number of rows stays that of the
-    input.  Rows that repeat a ``doc_id`` are repeated alike, and one with a
+    gives all the same share); if no source has a weight, no rows are left.
+    The expected number of rows stays that of the input.  Rows that repeat a ``doc_id`` are repeated alike, and one with a
     null ``doc_id`` like any other.
     """
     rates = stage(spark, source_rates(documents, weights, power), "rates")
-    rates = rates.withColumn("mixed_steps", poisson_steps(F.col("mean"))).drop("mean")
+    draws = F.greatest(F.ceil(F.col("mean") / LARGEST_MEAN), F.lit(1))
+    rates = rates.select("mixed_source", draws.alias("mixed_draws"),
+                         poisson_steps(F.col("mean") / draws).alias("mixed_steps"))
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    point = unit_hash(F.col("doc_id"), F.lit(seed))
+    point = unit_hash(F.col("doc_id"), F.col("mixed_draw"), F.lit(seed))
     copies = F.size(F.filter("mixed_steps", lambda step: step < point))
-    spot = F.xxhash64("doc_id", "mixed_copy", F.lit(seed + 1))
+    spot = F.xxhash64("doc_id", "mixed_draw", "mixed_copy", F.lit(seed + 1))
     return (documents.join(rates, documents["source"].eqNullSafe(rates["mixed_source"]))
+            .withColumn("mixed_draw", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mixed_draws"))))
             .withColumn("mixed_copies", copies).filter("mixed_copies > 0")
             .withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_copies"))))
             .withColumn("mixed_spot", spot)

@@ -159,6 +159,24 @@ def test_mixing_reaches_the_weights_and_repeats_itself(spark):
     assert sorted(mixed.collect()) == sorted(again.collect())
 
 
+def test_a_rare_source_can_be_repeated_thousands_of_times(spark):
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(
+        F.col("id") == 7, "rare").otherwise("big").alias("source"))
+    count = Counter(r.source for r in mixing.mix_sources(spark, docs, {"big": 1, "rare": 1}).collect())
+    assert abs(count["rare"] - 4500) < 350 and abs(count["big"] - 4500) < 350
+    assert mixing.mix_sources(spark, docs, {"other": 1}).count() == 0
+
+
+def test_candidates_inside_words(spark):
+    # The keys are made up for the test.
+    text = """{"api_key":"abcdef0123456789abcd"} key='0123456789abcdefXYZ==', aaaabbbbcccc1111.ddddeeeeffff2222 short1"""
+    docs = spark.createDataFrame([(1, text, "a"), (2, None, None), (3, "", "b")], "doc_id long, text string, source string")
+    found = secrets.describe(secrets.find_candidates(docs), ["the"]).collect()
+    assert [(r.found, r.named, r.assigned) for r in found] == [
+        ("abcdef0123456789abcd", 1, 1), ("0123456789abcdefXYZ==", 1, 1),
+        ("aaaabbbbcccc1111", 1, 0), ("ddddeeeeffff2222", 1, 0)]
+
+
 def test_forest_tells_made_up_secrets_from_long_words(spark):
     rng = random.Random(8)
     rows = []
