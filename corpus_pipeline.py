@@ -16,8 +16,10 @@ from pnlscope.llm.staging import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a known language."""
+    """Drop documents without any text in a known language; if no text is labelled, keep all."""
     model = language.fit_languages(spark, docs)
+    if not model.languages:
+        return docs
     return (language.identify_languages(spark, docs, model)
             .filter(F.col("lang_pred") != language.UNKNOWN).select("input.*"))
 
