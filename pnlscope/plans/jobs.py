@@ -195,6 +195,19 @@ class DrilldownReport:
                                      "drilldown_request_id bigint, reason string")
 
 
+def with_marks(answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """What one run adds to the results: its answers, and for each request it took up a row without values."""
+    return answers.unionByName(requests.select("drilldown_request_id"), allowMissingColumns=True)
+
+
+def drilldown_results(table: VersionedTable) -> DataFrame:
+    """The answers of all runs; a request's rows come from the last run that took it up."""
+    rows = table.read_all()
+    last = rows.filter("dim_1 IS NULL").groupBy("drilldown_request_id").agg(F.max("version").alias("version"))
+    return rows.filter("dim_1 IS NOT NULL").join(
+        last, ["drilldown_request_id", "version"], "left_semi").select(*DRILLDOWN_SCHEMA.fieldNames())
+
+
 def drilldown_job(spark: SparkSession, store: DataFrame, requests: DataFrame,
                   results_root: str, requests_root: str) -> DrilldownReport:
     """Answer every pending request, append results, mark answered requests.
@@ -202,10 +215,11 @@ def drilldown_job(spark: SparkSession, store: DataFrame, requests: DataFrame,
     Steps: read pending requests; validate them (invalid ones stay pending
     with a reason); answer the rest in shared scans (requests failing on the
     data stay pending); reject requests whose rows carry a null dimension;
-    write a results snapshot without any earlier rows of the pending ids plus
-    the new rows; then write the request snapshot with answered requests
-    flagged.  A stop between the two writes leaves the answered requests
-    pending, and the rerun replaces their rows instead of duplicating them.
+    add the new rows to the results; then write the request snapshot with
+    answered requests flagged.  A stop between the two writes leaves the
+    answered requests pending, and the rows of the rerun take the place of the
+    earlier ones (see ``drilldown_results``).  Earlier results are not
+    rewritten, so a run costs what its own requests need.
     """
     pending = tables.pending_requests(requests)
     accepted, rejected = drilldown.valid_requests(spark, pending)
@@ -225,18 +239,15 @@ def drilldown_job(spark: SparkSession, store: DataFrame, requests: DataFrame,
         log.warning("drill-down request %s rejected: %s", request_id, reason)
 
     results_table = VersionedTable(spark, results_root, DRILLDOWN_SCHEMA)
-    pending_ids = pending.select("drilldown_request_id")
-    kept = results_table.read().join(pending_ids, "drilldown_request_id", "left_anti")
-    results_version = results_table.write(kept.unionByName(appended))
+    results_version = results_table.write(with_marks(appended, pending))
 
     answered_df = spark.createDataFrame([(i,) for i in answered], "drilldown_request_id bigint")
     request_table = VersionedTable(spark, requests_root, REQUEST_SCHEMA)
     marked = drilldown.mark_processed(requests, answered_df)
     request_version = request_table.write(marked)
     return DrilldownReport(
-        appended=results_table.read(results_version).join(
-            answered_df, "drilldown_request_id", "left_semi"),
-        results=results_table.read(results_version),
+        appended=results_table.read(results_version).filter("dim_1 IS NOT NULL"),
+        results=drilldown_results(results_table),
         requests=request_table.read(request_version),
         answered=answered,
         rejected=rejected,

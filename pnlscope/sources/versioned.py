@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pnlscope.sources import files
@@ -59,6 +60,15 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path_of(version))
 
+    def read_all(self) -> DataFrame:
+        """The rows of all complete snapshots, each with its ``version``."""
+        paths = self._committed().values()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).withColumn("version", F.lit(0).cast("long"))
+        number = F.regexp_extract("_metadata.file_path", rf".*/{_PREFIX}(\d+)-[^/]*/", 1)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(
+            *self.schema.fieldNames(), number.cast("long").alias("version"))
+
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as the next (or the given) version and return it.
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pnlscope.operators import dedup, drilldown, scenarios
 from pnlscope.plans import catalog, jobs
+from pnlscope.schema import DRILLDOWN_SCHEMA
 from pnlscope.session import new_work_dir
 from pnlscope.sources import tables
+from pnlscope.sources.versioned import VersionedTable
 from tests.compare import assert_same
 
 KEY = ["drilldown_request_id", "dim_1", "scenario_id"]
@@ -92,6 +94,9 @@ def test_job_rerun_replaces_stale_rows_and_is_idempotent(spark, small):
     assert third.answered == []
     assert_same(third.results, first.results.toPandas(), KEY)
     base = scenarios.base_slice(dedup.dedup_facts(store))
+    written = VersionedTable(spark, f"{work}/r", DRILLDOWN_SCHEMA)
+    assert third.appended.count() == 0
+    assert written.read().filter("dim_1 IS NOT NULL").count() == 0  # earlier answers are not written again
     assert first.results.filter(F.col("dim_1").isNull()).count() == 0
     assert base.count() > 0
 
