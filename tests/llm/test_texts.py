@@ -81,16 +81,28 @@ def test_repeated_line_runs_equal_a_plain_search(spark, documents, shortest):
         lines = text.split("\n") if text is not None else []
         full = [i for i, line in enumerate(lines) if line.strip()]
         gone = set()
-        # Single-line texts take part only in runs of one line.
-        for i in range(len(full) - shortest + 1) if len(lines) > 1 else ():
-            run = tuple(lines[j] for j in full[i:i + shortest])
+        runs = [full[i:i + shortest] for i in range(len(full) - shortest + 1)]
+        if shortest > 1:
+            runs += [[i] for i in full if len(lines[i].split()) >= line_runs.LONG_LINE]
+        for places in runs:
+            run = tuple(lines[j] for j in places)
             if run in seen:
-                gone.update(full[i:i + shortest])
+                gone.update(places)
             seen.add(run)
         kept = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
         assert (rows[doc].text, rows[doc].n_lines, rows[doc].n_removed) == (kept, len(lines), len(gone))
 
 
+def test_long_lines_go_alone_and_short_ones_stay(spark):
+    notice = "This notice stands below every page of the site."
+    unspaced = "本网站的所有内容均受版权保护未经许可不得以任何方式转载或者使用"
+    texts = [f"Hello!\none\n{notice}\n{unspaced}", f"Hello!\ntwo\n  \n{notice}\nthree", notice, "Hello!",
+             f"four\n{unspaced}\n谢谢", "        five\n谢谢", "        five\nsix"]
+    found = line_runs.remove_repeated_runs(spark, frame(spark, list(enumerate(texts))))
+    assert [r.text for r in found.orderBy("input.doc_id").collect()] == [
+        texts[0], "Hello!\ntwo\n  \nthree", "", "Hello!", "four\n谢谢", texts[5], texts[6]]
+
+
 def test_tokens_of_chunks_equal_those_of_whole_texts():
     with open(byte_pairs.default_ranks(), "rb") as file:
         ranks = file.read()
