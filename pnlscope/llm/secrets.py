@@ -1,6 +1,7 @@
 """Find secrets in texts and remove false positives with a random forest.
 
-A wide net first takes every long string of key-like characters.  A forest
+A wide net first takes every long string of key-like characters and every
+value that is assigned to a name like ``password``, however short.  A forest
 trained on labelled findings then judges each by its length, how often the
 kind of character changes in it, how much of it dictionary words cover, where
 the text comes from and which words stand next to it.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pnlscope.llm.staging import stage
 
 SHORTEST = 16  # characters of a finding
+SHORTEST_VALUE = 4  # the same after a secret-like name
 LABELLED = 20_000  # most labelled findings that the forest is trained on
 DICTIONARY = 200  # words
 FEATURES = ["length", "changes", "digits", "distinct", "covered", "sample_path", "path_depth",
@@ -25,6 +27,10 @@ FEATURES = ["length", "changes", "digits", "distinct", "covered", "sample_path",
 
 _KEY = rf"[A-Za-z0-9+/_\-]{{{SHORTEST},}}={{0,2}}"
 _NAMES = r"(?i)(key|token|secret|passw|pwd|auth|credential|private)"
+# A secret-like name up to its equals sign or colon, and the value behind it in the same word.
+_ASSIGNED = rf"{_NAMES}[\w.\-]{{0,40}}[\"'`\]]*\s*[=:]+>?"
+_VALUE = (rf"[\"'`]*+((?<=[\"'`])[^\s\"'`]{{{SHORTEST_VALUE},}}"
+          rf"|[^\s\"'`,;]{{{SHORTEST_VALUE - 1},}}[^\s\"'`,;.)}}\]>])")
 _SAMPLE_PATH = r"(?i)(test|example|sample|fixture|doc|demo)"
 
 
@@ -36,6 +42,16 @@ def frequent_words(documents: DataFrame, n: int = DICTIONARY) -> list[str]:
     return [row["word"] for row in rows]
 
 
+def _lead() -> Column:
+    """What stands before the finding in the same word."""
+    return F.expr("substring_index(raw, found, 1)")
+
+
+def assigned_to_name() -> Column:
+    """Whether a finding is the value of a secret-like name."""
+    return F.concat_ws(" ", "name", "before", _lead()).rlike(rf"{_ASSIGNED}\s*[\"'`]*$")
+
+
 def find_candidates(documents: DataFrame) -> DataFrame:
     """Every key-like string with its neighbours: one row each.
 
@@ -44,28 +60,34 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     candidate is an unbroken run of at least ``SHORTEST`` letters, digits and
     ``+/_-`` anywhere in a word, with up to two ``=`` behind it, that has a
     digit or 20 characters or more; ``raw`` is the whole word.  So
-    ``key="..."`` and the parts of a dotted token are found too.  Null texts
-    have none.
+    ``key="..."`` and the parts of a dotted token are found too.  What a
+    secret-like name is set to, by ``=`` or ``:``, is a candidate as a whole
+    from ``SHORTEST_VALUE`` characters on, up to the next space.  Null texts have none.
     """
     words = F.split("text", r"\s+")
     at = lambda i: F.coalesce(F.get("words", i), F.lit(""))
-    spots = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= SHORTEST, i)),
-                     lambda i: i.isNotNull())
-    found = F.explode(F.regexp_extract_all("raw", F.lit(_KEY), F.lit(0))).alias("found")
+    spots = F.filter(F.transform("words", lambda w, i: F.when(
+        (F.length(w) >= SHORTEST) | w.contains("=") | w.contains(":")
+        | F.substring(F.get("words", i - 1), -2, 2).rlike("[=:]>?$"), i)), lambda i: i.isNotNull())
+    inside = F.regexp_extract_all("raw", F.lit(_ASSIGNED + _VALUE), F.lit(2))
+    behind = F.when(F.concat_ws(" ", "name", "before").rlike(f"{_ASSIGNED}$"),
+                    F.regexp_extract_all("raw", F.lit(f"^{_VALUE}"), F.lit(1))).otherwise(F.array().cast("array<string>"))
+    keys = F.filter(F.regexp_extract_all("raw", F.lit(_KEY), F.lit(0)), lambda key: (
+        (key.rlike("[0-9]") | (F.length(key) >= 20)) & ~F.exists("assigned", lambda value: value.contains(key))))
     return (documents.select("doc_id", F.col("source").cast("string").alias("path"), words.alias("words"))
             .select("doc_id", "path", "words", F.explode(spots).alias("word_no"))
             .select("doc_id", "path", "word_no", at(F.col("word_no")).alias("raw"),
                     at(F.col("word_no") - 2).alias("name"), at(F.col("word_no") - 1).alias("before"),
                     at(F.col("word_no") + 1).alias("after"))
-            .select("*", found)
-            .filter(F.col("found").rlike("[0-9]") | (F.length("found") >= 20)))
+            .withColumn("assigned", F.array_distinct(F.concat(inside, behind)))
+            .withColumn("found", F.explode(F.concat("assigned", keys))).drop("assigned"))
 
 
 def describe(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     """Add the forest's ``FEATURES``; a null path counts as an empty one."""
     found, path = F.col("found"), F.coalesce("path", F.lit(""))
     size = F.length(found)
-    lead = F.expr("substring_index(raw, found, 1)")  # what stands before it in the same word
+    lead = _lead()
 
     def without(text: Column, pattern: str) -> Column:
         return F.length(F.regexp_replace(text, pattern, ""))

@@ -189,6 +189,13 @@ def test_candidates_inside_words(spark):
         ("aaaabbbbcccc1111", 1, 0), ("ddddeeeeffff2222", 1, 0)]
 
 
+def test_short_values_of_secret_names(spark):
+    # The passwords are made up for the test.
+    text = """password = hunter2. PWD=ab;c {"db_password":"p@s,s!1","user":"someone"} the secret: 'x9!z' time: 12:30 a=bcdef"""
+    docs = spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")
+    assert [r.found for r in secrets.find_candidates(docs).collect()] == ["hunter2", "p@s,s!1", "x9!z"]
+
+
 def test_forest_tells_made_up_secrets_from_long_words(spark):
     rng = random.Random(8)
     rows = []
