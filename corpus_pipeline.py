@@ -16,12 +16,12 @@ from pnlscope.llm.staging import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a known language; if no text is labelled, keep all."""
+    """Drop documents without letters or in a language that no label names; if no text is labelled, keep all."""
     model = language.fit_languages(spark, docs)
     if not model.languages:
         return docs
-    return (language.identify_languages(spark, docs, model)
-            .filter(F.col("lang_pred") != language.UNKNOWN).select("input.*"))
+    found = stage(spark, language.identify_languages(spark, docs, model).select("input", "lang_pred", "gain"), "languages")
+    return found.filter((F.col("lang_pred") != language.UNKNOWN) & ~language.is_foreign(found)).select("input.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -183,6 +183,23 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Languag
     return rows.mapInArrow(_predict(model), schema)
 
 
+def is_foreign(found: DataFrame) -> Column:
+    """Whether a text of ``found`` is in none of the languages that the model knows.
+
+    ``found`` comes from ``identify_languages``, with ``lang`` in its ``input``,
+    and is read twice.  A foreign text is less likely than random grams, and its
+    fit lies half as far again below the median as that of 99 % of the texts
+    whose label was recognised.  The distance grows with the root of the length,
+    as short texts vary more; so a few foreign words count as known, and so may
+    a language that is closely related to a known one.
+    """
+    right = found.filter(F.col("input.lang") == F.col("lang_pred"))
+    median = right.agg(F.percentile_approx("gain", 0.5, 1000)).first()[0]
+    below = (F.lit(median).cast("double") - F.col("gain")) * F.sqrt(F.octet_length("input.text"))
+    usual = right.agg(F.percentile_approx(below, 0.99, 1000)).first()[0]
+    return F.coalesce((F.col("gain") < 0) & (below > 1.5 * F.lit(usual).cast("double")), F.lit(False))
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fixed fifth of all documents, by the checksum of their id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pnlscope.llm import byte_pairs, language, line_runs, mixing, near_duplicates, quality, repeats, secrets
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -138,6 +139,16 @@ def test_languages_are_found_and_mixtures_split(spark):
     assert set(rows[0].languages) == {"x"} and abs(rows[2].languages["y"] - 1 / 3) < 0.05
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    foreign = ["Это предложение написано на русском языке, которого здесь никто не знает. " * 3,
+               "Tämä lause on kirjoitettu suomeksi, eikä kukaan täällä osaa sitä kieltä. " * 5]
+    more = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(foreign)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(more, allowMissingColumns=True), medium)
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in lettered.collect())
+
+
 def test_held_out_languages(spark, medium):
     rows = language.document_languages(spark, medium).join(
         spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang"), "doc_id")
