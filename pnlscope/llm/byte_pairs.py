@@ -32,6 +32,8 @@ OVERLAP = 256
 
 _SPLIT = regex.compile(PATTERN)
 _GAP = regex.compile(r"\S\s")
+_BLANK = regex.compile(r"\s")  # unlike str.isspace, as the pattern sees it
+_LONG_BLANK = regex.compile(r"\s{10000,}")
 
 
 def default_ranks() -> str:
@@ -39,11 +41,32 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+class Encoder:
+    """Encodes texts that may hold very long runs of white space.
+
+    The tokenizer's pattern needs stack space for every character of such a
+    run.  So the run, which is one pre-token but for its last character if
+    another one follows, is encoded by itself, without the pattern.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._texts, self._runs = (tiktoken.Encoding(
+            "ranks", pat_str=pattern, special_tokens={}, mergeable_ranks=ranks) for pattern in (PATTERN, r"(?s:.+)"))
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        ids, place = [], 0
+        for run in _LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._texts.encode_ordinary(text[place:run.start()])
+            ids += self._runs.encode_ordinary(text[run.start():end])
+            place = end
+        return ids + self._texts.encode_ordinary(text[place:])
+
+
 @lru_cache(maxsize=2)
-def _encoder(ranks: bytes) -> tiktoken.Encoding:
+def _encoder(ranks: bytes) -> Encoder:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
-                             mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
+    return Encoder({base64.b64decode(a): int(b) for a, b in pairs})
 
 
 def cut(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[tuple[str, int, int]]:
@@ -65,14 +88,14 @@ def cut(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[tuple[str
         start, sure = following, end
 
 
-def encode_chunk(encoder: tiktoken.Encoding, text: str, sure: int, following: int) -> dict:
+def encode_chunk(encoder: Encoder, text: str, sure: int, following: int) -> dict:
     """Ids of a chunk from each boundary where it may be joined, up to where the next one takes over."""
     starts = [m.start() for m in _SPLIT.finditer(text)]
     end, join = len(text), -1
     if following >= 0:
         theirs = {following + m.start() for m in _SPLIT.finditer(text[following:])}
         end = next(p for p in starts if p >= max(following, sure, 1) and p in theirs
-                   and not text[p - 1].isspace())
+                   and not _BLANK.match(text[p - 1]))
         join = end - following
     head, places, counts = [], [], []
     own = [p for p in starts if p < sure] + [sure]

@@ -63,7 +63,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: dict[str, fl
     weighs its number of documents to ``power`` (1 keeps the present mix, 0
     gives all the same share); if no source has a weight, no rows are left.
     The expected number of rows stays that of the input.  Rows that repeat a ``doc_id`` are repeated alike, and one with a
-    null ``doc_id`` like any other.
+    null ``doc_id`` like any other.  An empty table stays empty.
     """
     rates = stage(spark, source_rates(documents, weights, power), "rates")
     draws = F.greatest(F.ceil(F.col("mean") / LARGEST_MEAN), F.lit(1))
@@ -74,13 +74,16 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: dict[str, fl
     point = unit_hash(F.col("doc_id"), F.col("mixed_draw"), F.lit(seed))
     copies = F.size(F.filter("mixed_steps", lambda step: step < point))
     spot = F.xxhash64("doc_id", "mixed_draw", "mixed_copy", F.lit(seed + 1))
-    return (documents.join(rates, documents["source"].eqNullSafe(rates["mixed_source"]))
+    # The input travels as one column, so that none of its names can clash.
+    whole = F.struct(*(documents[c] for c in documents.columns)).alias("input")
+    documents_in = documents.select("doc_id", "source", whole)
+    return (documents_in.join(rates, documents_in["source"].eqNullSafe(rates["mixed_source"]))
             .withColumn("mixed_draw", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mixed_draws"))))
             .withColumn("mixed_copies", copies).filter("mixed_copies > 0")
             .withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_copies"))))
             .withColumn("mixed_spot", spot)
             .repartition("mixed_spot").sortWithinPartitions("mixed_spot")
-            .select(*(documents[c] for c in documents.columns)))
+            .select(*(F.col("input").getField(c).alias(c) for c in documents.columns)))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

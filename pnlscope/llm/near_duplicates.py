@@ -94,9 +94,9 @@ def _measure(size: int):
                 codes, first = shingle_sets(piece.column("text"), size)
                 left, right = _fingerprints(codes, first)
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array(np.diff(first)), pa.array(left), pa.array(right),
-                     pa.array(_profiles(codes, first), pa.binary())],
-                    ["doc_id", "n_shingles", "left", "right", "profile"])
+                    [piece.column("doc_id"), piece.column("text_hash"), pa.array(np.diff(first)), pa.array(left),
+                     pa.array(right), pa.array(_profiles(codes, first), pa.binary())],
+                    ["doc_id", "text_hash", "n_shingles", "left", "right", "profile"])
     return run
 
 
@@ -387,15 +387,15 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, size: int =
     with A to Z lower-cased.  Two documents are linked when 100 times their
     common shingles is at least ``percent`` times all their shingles.  Returns
     one row per input row: ``doc_id, n_shingles, component_id``, the smallest
-    ``doc_id`` that can be reached over links.  Null and empty texts have an
+    ``doc_id`` that can be reached over links, and ``text_hash`` (xxhash64).  Null and empty texts have an
     empty set and link with nothing, a row with a null ``doc_id`` takes no
     part and gets a null group, and of rows that repeat a ``doc_id`` each is
     judged by its own text.
     """
     ship_package(spark)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    measured = stage(spark, docs.mapInArrow(
-        _measure(size), "doc_id long, n_shingles long, left long, right long, profile binary"), "sets")
+    measured = stage(spark, docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _measure(size), "doc_id long, text_hash long, n_shingles long, left long, right long, profile binary"), "sets")
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
     common = common_cells(docs, size)
@@ -428,7 +428,7 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, size: int =
             .join(groups, F.col("first") == groups["id"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "first", "doc_id"))
-                    .alias("component_id")))
+                    .alias("component_id"), "text_hash"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

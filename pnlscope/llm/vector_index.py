@@ -109,11 +109,21 @@ def _file(tree: Tree):
     return run
 
 
-def _visit(tree: Tree, visits: int):
+def leaves_to_visit(tree: Tree, query: np.ndarray, visits: int, held: np.ndarray, k: int) -> list[int]:
+    """The first ``visits`` leaves of the walk, and further ones until they hold more than ``k`` vectors."""
+    leaves, found = [], 0
+    for leaf in tree.walk(query):
+        if len(leaves) >= visits and found > k:
+            break
+        leaves.append(leaf)
+        found += int(held[leaf])
+    return leaves
+
+
+def _visit(tree: Tree, visits: int, held: np.ndarray, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [[leaf for _, leaf in zip(range(visits), tree.walk(query))]
-                      for query in matrix(batch.column("embedding"))]
+            leaves = [leaves_to_visit(tree, query, visits, held, k) for query in matrix(batch.column("embedding"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))],
                                              [*batch.schema.names, "leaves"])
     return run
@@ -123,18 +133,25 @@ def nearest_neighbours(spark: SparkSession, queries: DataFrame, vectors: DataFra
                        recall: float = 0.95) -> DataFrame:
     """About the ``k`` vectors with the largest inner product for every query.
 
-    Both tables hold ``vec_id, embedding`` as from ``usable_vectors``; zero
-    vectors and vectors of another length than most take no part, and a query
-    never finds its own id.  ``recall`` is the share of true neighbours that
-    the visited leaves held in the calibration.  Returns ``query_id, rank,
-    vec_id, score`` with exact scores; equal scores go by the smaller
-    ``vec_id``.  At most ``SAMPLE`` vectors reach the driver, to fit the tree.
+    Both tables hold ``vec_id, embedding`` as from ``usable_vectors``, which
+    makes one row of repeated ids.  Zero vectors take no part, and a query
+    never finds its own id.  The tree holds vectors of the most frequent
+    length; those of another length are compared with all of their length.
+    ``recall`` is the share of true neighbours that the visited leaves held in
+    the calibration.  Returns ``query_id, rank, vec_id, score`` with exact
+    scores, ``k`` rows for each query or one for every other vector of its
+    length if there are fewer; equal scores go by the smaller ``vec_id``.
+    Empty tables give no rows.  At most ``SAMPLE`` vectors reach the driver,
+    to fit the tree.
     """
     ship_package(spark)
     lengths = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     length = lengths["n"] if lengths else 0
-    some = (F.size("embedding") == length) & F.exists("embedding", lambda x: x != 0)
+    some, usual = F.exists("embedding", lambda x: x != 0), F.size("embedding") == length
     vectors, queries = vectors.filter(some), queries.filter(some)
+    others = vectors.filter(~usual)
+    apart = [search_inner_products(spark, queries.filter(~usual), others, k)] if not others.isEmpty() else []
+    vectors, queries = vectors.filter(usual), queries.filter(usual)
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     tree = Tree(matrix(sample.column("embedding")))
     filed = vectors.mapInArrow(_file(tree), "vec_id long, embedding array<float>, leaf int")
@@ -164,7 +181,9 @@ def nearest_neighbours(spark: SparkSession, queries: DataFrame, vectors: DataFra
     held = (filed.join(places, "leaf")
             .select("vec_id", "embedding", F.lit(False).alias("is_query"), F.array("leaf").alias("leaves"),
                     (F.col("shelf") + F.pmod(F.xxhash64("vec_id"), "pieces")).alias("node")))
-    visited = queries.mapInArrow(_visit(tree, visits), "vec_id long, embedding array<float>, leaves array<int>")
+    held_by_leaf = np.zeros(tree.leaves, np.int64)
+    held_by_leaf[[row["leaf"] for row in sizes]] = [row["count"] for row in sizes]
+    visited = queries.mapInArrow(_visit(tree, visits, held_by_leaf, k), "vec_id long, embedding array<float>, leaves array<int>")
     asks = (visited.select("vec_id", F.explode("leaves").alias("leaf")).join(places, "leaf")
             .select("vec_id", "leaf", F.explode(F.sequence(
                 F.col("shelf"), F.col("shelf") + F.col("pieces") - 1)).alias("node"))
@@ -173,7 +192,8 @@ def nearest_neighbours(spark: SparkSession, queries: DataFrame, vectors: DataFra
             .select("vec_id", "embedding", F.lit(True).alias("is_query"), "leaves", "node"))
     found = held.unionByName(asks).groupBy("node").applyInArrow(
         group_search(k, inner_products), "query_id long, vec_id long, score double, node long")
-    return merge_lists(found, k, max(shelves, 1))
+    found = merge_lists(found, k, max(shelves, 1))
+    return found.unionByName(apart[0]) if apart else found
 
 
 def indexed_neighbours(spark: SparkSession, folder: str) -> DataFrame:

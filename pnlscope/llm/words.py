@@ -36,6 +36,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def separators(data: np.ndarray) -> np.ndarray:
+    """Which bytes separate words."""
+    return _SEPARATOR[data]
+
+
 def slices(batch: pa.RecordBatch, column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text; a longer text stands alone."""

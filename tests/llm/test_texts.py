@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -123,6 +124,34 @@ def test_tokens_decode_to_the_texts(spark, documents):
     assert texts == {doc: text or "" for doc, text in more}
 
 
+def test_long_runs_of_white_space_and_letters(spark):
+    # Made-up texts; the plain encoder can't take the long runs of spaces.
+    control = "\n".join("\x1c\x1d\x1e\x1f"[i % 4] for i in range(40_000))
+    texts = [control, "a" * 1_000_000, " " * 1_000_000, "x" + " " * 1_000_000 + "y z", "x" + "\n" * 100_000]
+    rows = {r.doc_id: np.array(r.token_ids) for r in byte_pairs.encode(
+        spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    with open(byte_pairs.default_ranks(), "rb") as file:
+        ranks = file.read()
+    plain = byte_pairs._encoder(ranks)._texts
+    assert rows[0].tolist() == plain.encode_ordinary(control)
+    assert rows[4].tolist() == plain.encode_ordinary(texts[4])
+    assert [byte_pairs.decode_bytes(ranks, rows[i]).decode() for i in range(5)] == texts
+    # A shorter run that both can take is cut alike.
+    run = "x" + " " * 20_000 + "y" + "\t" * 12_000
+    assert byte_pairs._encoder(ranks).encode_ordinary(run) == plain.encode_ordinary(run)
+
+
+def test_token_digest(spark, odd):
+    with open(byte_pairs.default_ranks(), "rb") as file:
+        plain = byte_pairs._encoder(file.read())._texts
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    want = []
+    for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect():
+        ids = plain.encode_ordinary(r.text or "")
+        want.append((r.doc_id, len(ids), sha(" ".join(map(str, ids)).encode()), sha((r.text or "").encode())))
+    assert Counter(map(tuple, byte_pairs.token_digest(spark, odd).collect())) == Counter(want)
+
+
 def test_languages_are_found_and_mixtures_split(spark):
     # Made-up languages that use different letters.
     rng = random.Random(1)
@@ -149,6 +178,36 @@ def test_texts_in_unlearned_languages_are_dropped(spark, medium):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in lettered.collect())
 
 
+def test_only_copies_go_when_ids_repeat(spark):
+    # Made-up rows: 7 names a near copy of 1 and a text of its own; 9 stands twice.
+    text = lambda start: " ".join(f"w{i}" for i in range(start, start + 60))
+    rows = [(1, text(0)), (7, text(0) + " end"), (7, text(500)), (9, text(900)), (9, text(900)), (None, text(0)), (3, None)]
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, gone_id int")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[0], *rows[2:4], *rows[5:]])
+    assert kept.columns == docs.columns
+
+
+def test_the_whole_pipeline(spark, tmp_path):
+    # Made-up documents: two languages, a line that repeats, a copy, and a text without letters.
+    rng = random.Random(6)
+    write = lambda letters, n=60: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    notice = write("abcd", 12)
+    texts = [write("abcd") + "\n" + notice, write("abcd") + "\n" + notice, *(write("efgh") for _ in range(20)), "1 2 3"]
+    rows = [(i, t, "x" if i < 2 else "y", f"s{i % 2}", len(t)) for i, t in enumerate([*texts, texts[2]])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"
+                          ).write.parquet(f"{tmp_path}/documents.parquet")
+    docs, seen = spark.read.parquet(f"{tmp_path}/documents.parquet"), []
+    for _, apply in corpus_pipeline.STAGES[:3]:
+        docs = apply(spark, docs, str(tmp_path))
+        seen.append({r.doc_id: r.text for r in docs.collect()})
+    assert seen[0].keys() == set(range(24)) - {22}
+    assert notice in seen[1][0] and notice not in seen[1][1]
+    assert seen[2].keys() == seen[1].keys() - {23}
+    tokens = byte_pairs.decode(spark, corpus_pipeline.run(spark, str(tmp_path))).collect()
+    assert tokens and all(bytes(r.data).decode() == seen[2][r.doc_id] for r in tokens)
+
+
 def test_held_out_languages(spark, medium):
     rows = language.document_languages(spark, medium).join(
         spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang"), "doc_id")
@@ -178,6 +237,7 @@ def test_mixing_reaches_the_weights_and_repeats_itself(spark):
     count = Counter(r.source for r in mixed.collect())
     assert mixed.columns == docs.columns and set(count) == {"big", "small"}
     assert abs(count["big"] - 1500) < 200 and abs(count["small"] - 4500) < 350
+    assert mixing.mix_sources(spark, docs.withColumn("mixed_draws", F.lit(0))).columns[-1] == "mixed_draws"
     again = mixing.mix_sources(spark, docs, {"big": 1, "small": 3})
     assert sorted(mixed.collect()) == sorted(again.collect())
 

@@ -54,3 +54,22 @@ def test_few_or_no_vectors(spark):
         queries = usable.filter("vec_id % 20 = 0")
         assert vectors.search_inner_products(spark, queries, usable, 20, True).count() == n
         assert vector_index.nearest_neighbours(spark, queries, usable, 20).count() == n
+
+
+def test_rare_lengths_are_searched_exactly(spark):
+    data, df = table(spark, 3000)
+    short = np.random.default_rng(1).normal(size=(60, 2)).astype(np.float32)
+    more = spark.createDataFrame([(10_000 + i, row.tolist(), "x") for i, row in enumerate(short)], SCHEMA)
+    usable = vectors.usable_vectors(df.unionByName(more))
+    got = found(vector_index.nearest_neighbours(spark, usable.filter("vec_id % 20 = 0"), usable, 20))
+    assert len(got) == 153 and all(len(rows) == 20 for rows in got.values())
+    for query in (0, 20, 40):
+        assert got[10_000 + query] == [(10_000 + i, score) for i, score in best(short.astype(float), query)]
+
+
+def test_visits_go_on_until_enough_vectors_are_found():
+    tree = vector_index.Tree(np.random.default_rng(2).normal(size=(1000, 4)))
+    held = np.zeros(tree.leaves, np.int64)
+    order = list(tree.walk(np.ones(4)))
+    held[order[5]] = 30
+    assert vector_index.leaves_to_visit(tree, np.ones(4), 2, held, 20) == order[:6]
