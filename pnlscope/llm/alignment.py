@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,7 +32,9 @@ from pnlscope.llm.staging import stage
 from pnlscope.llm.words import slices, text_bytes
 from pnlscope.session import ship_package
 
-SLICE = 8 << 20  # bytes of text whose distinct pieces are aligned together
+SLICE = 4 << 20  # bytes of text whose distinct pieces are aligned together
+TOKENS_AT_ONCE = 1 << 20
+PIECES_AT_ONCE = 128  # encoded in one call
 
 _ALIGNED = "doc_id long, left_ids array<int>, right_ids array<int>, left_sizes array<int>, right_sizes array<int>"
 
@@ -126,6 +128,33 @@ def _starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def encode_pieces(encode: Callable[[str], list[int]], table: TokenBytes, pieces: list[str],
+                  at_once: int = PIECES_AT_ONCE) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all pieces end to end and the number of each, 0 for a piece that they don't give back.
+
+    Pieces are encoded several at once, as no token runs from one into the
+    next; only a piece with white space at its end has none behind it.  If the
+    ids don't give back the bytes, each piece is tried by itself.
+    """
+    last = np.flatnonzero([p[-1].isspace() or p[-1] == "▁" for p in pieces]) + 1
+    bounds = np.unique(np.concatenate([np.arange(0, len(pieces), at_once), last, [len(pieces)]])).astype(np.int64)
+    ids, count = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        parts = [p.encode() for p in pieces[a:b]]
+        own = np.array(encode("".join(pieces[a:b])), np.int64)
+        ends, wanted = np.cumsum(table.length[own]), np.cumsum([len(p) for p in parts])
+        upto = np.searchsorted(ends, wanted, side="right")
+        if table.join(own).tobytes() == b"".join(parts) and (ends[upto - 1] == wanted).all():
+            number = np.diff(upto, prepend=0)
+        elif b - a > 1:
+            own, number = encode_pieces(encode, table, pieces[a:b], 1)
+        else:
+            own, number = own[:0], np.zeros(1, np.int64)
+        ids.append(own)
+        count.append(number)
+    return np.concatenate(ids), np.concatenate(count)
+
+
 class Pieces:
     """The aligned tokens of distinct pieces of text.
 
@@ -135,35 +164,17 @@ class Pieces:
     """
 
     def __init__(self, pieces: list[str], left: tuple, right: tuple):
-        length = np.array([len(p.encode()) for p in pieces], np.int64)
-        text = np.frombuffer("".join(pieces).encode(), np.uint8)
         # Every piece begins with a space, which the second tokenizer adds by itself.
-        tokens = [[e.ids for e in left[0].encode_batch_fast(pieces, add_special_tokens=False)],
-                  right[0].encode([p[1:] for p in pieces], num_threads=1)]
-        self.whole, ids, count = np.ones(len(pieces), bool), [], []
-        for own, (_, table) in zip(tokens, (left, right)):
-            count.append(np.array([len(x) for x in own], np.int64))
-            ids.append(np.fromiter((i for x in own for i in x), np.int64, int(count[-1].sum())))
-            self.whole &= self._same(table, ids[-1], count[-1], text, length)
-        piece = [np.repeat(np.arange(len(pieces)), n) for n in count]
-        kept = [self.whole[p] for p in piece]
-        self.ids = [x[k].astype(np.int32) for x, k in zip(ids, kept)]
-        self.token_count = [np.where(self.whole, n, 0) for n in count]
-        ends = [np.cumsum(table.length[x]) for x, (_, table) in zip(self.ids, (left, right))]
+        encoded = [encode_pieces(lambda text: left[0].encode(text, add_special_tokens=False).ids, left[1], pieces),
+                   encode_pieces(lambda text: right[0].encode(text[1:]), right[1], pieces)]
+        self.whole = (encoded[0][1] > 0) & (encoded[1][1] > 0)
+        self.ids = [ids[np.repeat(self.whole, count)].astype(np.int32) for ids, count in encoded]
+        self.token_count = [np.where(self.whole, count, 0) for _, count in encoded]
+        ends = [np.cumsum(table.length[ids]) for ids, (_, table) in zip(self.ids, (left, right))]
         at = common_ends(ends[0].tolist(), ends[1].tolist())
         self.sizes = [np.diff(a, prepend=-1).astype(np.int32) for a in at]
-        self.group_count = np.bincount(piece[0][kept[0]][at[0]], minlength=len(pieces))
-
-    @staticmethod
-    def _same(table: TokenBytes, ids: np.ndarray, count: np.ndarray, text: np.ndarray,
-              length: np.ndarray) -> np.ndarray:
-        """Which pieces the tokens give back byte for byte."""
-        piece = np.repeat(np.arange(len(count)), count)
-        same = np.bincount(piece, table.length[ids], len(count)).astype(np.int64) == length
-        ours = text[np.repeat(same, length)]
-        differ = np.repeat(np.flatnonzero(same), length[same])[table.join(ids[same[piece]]) != ours]
-        same[differ] = False
-        return same
+        piece = np.repeat(np.arange(len(pieces)), self.token_count[0])
+        self.group_count = np.bincount(piece[at[0]], minlength=len(pieces))
 
 
 def _align(left_table: bytes, right_model: bytes):
@@ -211,18 +222,29 @@ def align_tokens(spark: SparkSession, documents: DataFrame, left: str, right: st
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), spaced.alias("text")).mapInArrow(run, _ALIGNED)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with about ``TOKENS_AT_ONCE`` tokens at a time; a longer document stands alone."""
+    for batch in batches:
+        offsets, start = batch.column("left_ids").offsets.to_numpy(), 0
+        while start < batch.num_rows:
+            end = int(np.searchsorted(offsets, offsets[start] + TOKENS_AT_ONCE, side="right")) - 1
+            end = min(max(end, start + 1), batch.num_rows)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _links(batch: pa.RecordBatch) -> np.ndarray:
     """The last two tokens of each group, as one number with the right id in front."""
     last = []
     for side in ("left", "right"):
-        sizes = batch.column(f"{side}_sizes").values.to_numpy().astype(np.int64)
-        last.append(batch.column(f"{side}_ids").values.to_numpy()[np.cumsum(sizes) - 1].astype(np.int64))
+        sizes = batch.column(f"{side}_sizes").flatten().to_numpy().astype(np.int64)
+        last.append(batch.column(f"{side}_ids").flatten().to_numpy()[np.cumsum(sizes) - 1].astype(np.int64))
     return (last[1] << 32) | last[0]
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links, count = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
+    for batch in _parts(batches):
         own, n = np.unique(_links(batch), return_counts=True)
         links, place = np.unique(np.concatenate([links, own]), return_inverse=True)
         count = np.bincount(place, np.concatenate([count, n]), len(links)).astype(np.int64)
@@ -249,22 +271,22 @@ def _names(largest: int) -> np.ndarray:
 def _summarise(links: np.ndarray, count: np.ndarray, best: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = _names(0)
-        for batch in batches:
-            largest = max(batch.column(c).values.to_numpy().max(initial=0) for c in ("left_ids", "right_ids"))
+        for batch in _parts(batches):
+            largest = max(batch.column(c).flatten().to_numpy().max(initial=0) for c in ("left_ids", "right_ids"))
             if largest >= len(names):
                 names = _names(2 * int(largest))
             digits = (names != 0).sum(axis=1)
-            offsets = [batch.column(f"{side}_ids").offsets.to_numpy().astype(np.int64) for side in ("left", "right")]
-            groups = batch.column("left_sizes").offsets.to_numpy().astype(np.int64)
+            tokens = [batch.column(f"{side}_ids").value_lengths().to_numpy().astype(np.int64) for side in ("left", "right")]
+            n_groups = batch.column("left_sizes").value_lengths().to_numpy().astype(np.int64)
+            groups = np.concatenate([[0], np.cumsum(n_groups)])
             place = np.searchsorted(links, _links(batch))
             sums = [np.concatenate([[0], np.cumsum(x[place])])[groups] for x in (count, best)]
             digests = []
             for row in range(batch.num_rows):
                 digests.append(_digest([batch.column(c)[row].values.to_numpy() for c in batch.schema.names[1:]],
                                        names, digits))
-            n_groups = pa.array(np.diff(groups))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(np.diff(x)) for x in offsets), n_groups, n_groups,
+                [batch.column("doc_id"), *map(pa.array, (*tokens, n_groups, n_groups)),
                  pa.array(np.diff(sums[1])), pa.array(np.diff(sums[0])), pa.array(digests, pa.string())],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
     return run

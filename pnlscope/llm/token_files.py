@@ -39,7 +39,7 @@ from pnlscope.session import new_work_dir, ship_package
 TEXT_PER_SHARD = 64 << 20  # bytes of text aimed at
 IDS_PER_SHARD = 1 << 28  # a shard that reaches this many ids is closed, and another one begun
 IDS_AT_ONCE = 1 << 21  # ids that a reader holds, but for a longer document
-SLICE = 16 << 20  # bytes of text whose distinct words are encoded together
+SLICE = 8 << 20  # bytes of text whose distinct words are encoded together
 WORDS_PER_LINE = 64  # encoded in one call
 SAMPLED = 256  # every so many numbers, the place of the high part is stored
 
@@ -159,12 +159,13 @@ class Shard:
 
 def _encode_distinct(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words end to end, and the number of ids of each."""
-    lines = [words[i:i + WORDS_PER_LINE] for i in range(0, len(words), WORDS_PER_LINE)]
     ids, count = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for line, done in zip(lines, tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
+    for first in range(0, len(words), WORDS_PER_LINE):
+        line = words[first:first + WORDS_PER_LINE]
+        done = tokenizer.encode(" ".join(line), add_special_tokens=False)
         begin = np.cumsum([0, *(len(word) + 1 for word in line[:-1])])
         at = np.array([a for a, _ in done.offsets], np.int64)
-        ids.append(np.asarray(done.ids, np.uint32))
+        ids.append(np.array(done.ids, np.uint32))
         count.append(np.bincount(np.searchsorted(begin, at, side="right") - 1, minlength=len(line)))
     return np.concatenate(ids), np.concatenate(count)
 
