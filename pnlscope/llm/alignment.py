@@ -203,7 +203,9 @@ def _align(left_table: bytes, right_model: bytes):
     return run
 
 
-def align_tokens(spark: SparkSession, documents: DataFrame, left: str, right: str) -> DataFrame:
+def align_tokens(spark: SparkSession, documents: DataFrame, left: str, right: str,
+                 then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+                 schema: str = _ALIGNED) -> DataFrame:
     """Both tokenizers' ids of every whole text, and how they group.
 
     Takes ``doc_id`` and ``text``; other columns are ignored, whatever their
@@ -213,19 +215,21 @@ def align_tokens(spark: SparkSession, documents: DataFrame, left: str, right: st
     input row, repeated ones too: ``doc_id, left_ids, right_ids, left_sizes,
     right_sizes``, where the sizes are the numbers of tokens in each group.
     Null and empty texts, and texts that either tokenizer changes, have no
-    tokens.
+    tokens.  ``then`` can turn the batches into others, of ``schema``, before
+    they leave the Python worker.
     """
     ship_package(spark)
     with open(left, "rb") as one, open(right, "rb") as other:
-        run = _align(one.read(), other.read())
+        align = _align(one.read(), other.read())
     spaced = F.concat(F.lit(" "), F.coalesce("text", F.lit("")))
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), spaced.alias("text")).mapInArrow(run, _ALIGNED)
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), spaced.alias("text")).mapInArrow(
+        lambda batches: then(align(batches)), schema)
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with about ``TOKENS_AT_ONCE`` tokens at a time; a longer document stands alone."""
+def _parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Rows with about ``TOKENS_AT_ONCE`` tokens in a column at a time; a longer document stands alone."""
     for batch in batches:
-        offsets, start = batch.column("left_ids").offsets.to_numpy(), 0
+        offsets, start = batch.column(column).offsets.to_numpy(), 0
         while start < batch.num_rows:
             end = int(np.searchsorted(offsets, offsets[start] + TOKENS_AT_ONCE, side="right")) - 1
             end = min(max(end, start + 1), batch.num_rows)
@@ -234,17 +238,14 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """The last two tokens of each group, as one number with the right id in front."""
-    last = []
-    for side in ("left", "right"):
-        sizes = batch.column(f"{side}_sizes").flatten().to_numpy().astype(np.int64)
-        last.append(batch.column(f"{side}_ids").flatten().to_numpy()[np.cumsum(sizes) - 1].astype(np.int64))
-    return (last[1] << 32) | last[0]
+    """The tokens of each link as one number, with the right id in front."""
+    left, right = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("left_last", "right_last"))
+    return (right << 32) | left
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links, count = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in _parts(batches):
+    for batch in _parts(batches, "left_last"):
         own, n = np.unique(_links(batch), return_counts=True)
         links, place = np.unique(np.concatenate([links, own]), return_inverse=True)
         count = np.bincount(place, np.concatenate([count, n]), len(links)).astype(np.int64)
@@ -252,13 +253,14 @@ def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["left_id", "right_id", "n"])
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
+def link_counts(links: DataFrame) -> DataFrame:
     """How often two tokens end together in all texts: ``left_id, right_id, n``.
 
-    Of two tokens that end together one ends with the other, so there are
-    never more such pairs than bytes in both vocabularies.
+    ``links`` holds each document's tokens that do, as ``left_last,
+    right_last``.  Of two tokens that end together one ends with the other, so
+    there are never more such pairs than bytes in both vocabularies.
     """
-    return (aligned.mapInArrow(_count_links, "left_id long, right_id long, n long")
+    return (links.select("left_last", "right_last").mapInArrow(_count_links, "left_id long, right_id long, n long")
             .groupBy("left_id", "right_id").agg(F.sum("n").alias("n")))
 
 
@@ -268,26 +270,37 @@ def _names(largest: int) -> np.ndarray:
     return names.view(np.uint8).reshape(largest + 1, -1)
 
 
-def _summarise(links: np.ndarray, count: np.ndarray, best: np.ndarray):
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and digest of each alignment, and the last two tokens of its groups."""
+    names = _names(0)
+    for batch in batches:
+        largest = max(batch.column(c).flatten().to_numpy().max(initial=0) for c in ("left_ids", "right_ids"))
+        if largest >= len(names):
+            names = _names(2 * int(largest))
+        digits, digests = (names != 0).sum(axis=1), []
+        for row in range(batch.num_rows):
+            digests.append(_digest([batch.column(c)[row].values.to_numpy() for c in batch.schema.names[1:]],
+                                   names, digits))
+        last = []
+        for side in ("left", "right"):
+            sizes = batch.column(f"{side}_sizes")
+            ends = np.cumsum(sizes.flatten().to_numpy().astype(np.int64))
+            last.append(pa.ListArray.from_arrays(sizes.offsets, batch.column(f"{side}_ids").flatten().take(pa.array(ends - 1))))
+        counts = [batch.column(c).value_lengths().cast(pa.int64()) for c in ("left_ids", "right_ids")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *counts, pa.array(digests, pa.string()), *last],
+                                         ["doc_id", "n_a", "n_b", "groups_sha256", "left_last", "right_last"])
+
+
+def _weigh(links: np.ndarray, count: np.ndarray, best: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = _names(0)
-        for batch in _parts(batches):
-            largest = max(batch.column(c).flatten().to_numpy().max(initial=0) for c in ("left_ids", "right_ids"))
-            if largest >= len(names):
-                names = _names(2 * int(largest))
-            digits = (names != 0).sum(axis=1)
-            tokens = [batch.column(f"{side}_ids").value_lengths().to_numpy().astype(np.int64) for side in ("left", "right")]
-            n_groups = batch.column("left_sizes").value_lengths().to_numpy().astype(np.int64)
-            groups = np.concatenate([[0], np.cumsum(n_groups)])
+        for batch in _parts(batches, "left_last"):
+            number = batch.column("left_last").value_lengths().to_numpy().astype(np.int64)
+            groups = np.concatenate([[0], np.cumsum(number)])
             place = np.searchsorted(links, _links(batch))
-            sums = [np.concatenate([[0], np.cumsum(x[place])])[groups] for x in (count, best)]
-            digests = []
-            for row in range(batch.num_rows):
-                digests.append(_digest([batch.column(c)[row].values.to_numpy() for c in batch.schema.names[1:]],
-                                       names, digits))
+            sums = [pa.array(np.diff(np.concatenate([[0], np.cumsum(x[place])])[groups])) for x in (best, count)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, (*tokens, n_groups, n_groups)),
-                 pa.array(np.diff(sums[1])), pa.array(np.diff(sums[0])), pa.array(digests, pa.string())],
+                [*(batch.column(c) for c in ("doc_id", "n_a", "n_b")), pa.array(number), pa.array(number), *sums,
+                 batch.column("groups_sha256")],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
     return run
 
@@ -309,22 +322,24 @@ def _digest(row: list[np.ndarray], names: np.ndarray, digits: np.ndarray) -> str
     return hashlib.sha256(text[text != 0][:-1].tobytes()).hexdigest()
 
 
-def alignment_summary(aligned: DataFrame) -> DataFrame:
+def alignment_summary(spark: SparkSession, documents: DataFrame, left: str, right: str) -> DataFrame:
     """Size and digest of each document's alignment, and how usual its links are in all texts.
 
-    A link joins the last tokens of a group.  ``n_best`` counts the links
-    that are the most frequent of their right token, ``count_sum`` adds up the
-    counts of all.  The table of counts is bounded by the vocabularies.
-    ``aligned`` is read twice, so it should be a stored table.
+    Takes the arguments of ``align_tokens`` and returns a row for each of its
+    rows.  A link joins the last tokens of a group.  ``n_best`` counts the
+    links that are the most frequent of their right token, ``count_sum`` adds
+    up the counts of all.  The table of counts is bounded by the vocabularies.
     """
-    counts = link_counts(aligned).toArrow()
-    left, right, n = (counts.column(c).to_numpy() for c in ("left_id", "right_id", "n"))
-    order = np.lexsort((left, right))
-    left, right, n = left[order], right[order], n[order]
-    most = np.zeros(int(right.max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, right, n)
-    return aligned.mapInArrow(
-        _summarise((right << 32) | left, n, (n == most[right]).astype(np.int64)),
+    described = stage(spark, align_tokens(spark, documents, left, right, _describe, (
+        "doc_id long, n_a long, n_b long, groups_sha256 string, left_last array<int>, right_last array<int>")), "links")
+    counts = link_counts(described).toArrow()
+    left_id, right_id, n = (counts.column(c).to_numpy() for c in ("left_id", "right_id", "n"))
+    order = np.lexsort((left_id, right_id))
+    left_id, right_id, n = left_id[order], right_id[order], n[order]
+    most = np.zeros(int(right_id.max(initial=0)) + 1, np.int64)
+    np.maximum.at(most, right_id, n)
+    return described.mapInArrow(
+        _weigh((right_id << 32) | left_id, n, (n == most[right_id]).astype(np.int64)),
         "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
         "groups_sha256 string")
 
@@ -332,7 +347,6 @@ def alignment_summary(aligned: DataFrame) -> DataFrame:
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Alignment of every document's tokens by the environment's byte-level and sentencepiece tokenizers."""
     tokenizers = os.environ["TOKENIZER_DIR"]
-    aligned = align_tokens(spark, spark.read.parquet(f"{folder}/documents.parquet"),
-                           os.path.join(tokenizers, "byte_bpe_50k.json"),
-                           os.path.join(tokenizers, "piece_bpe_32k.model"))
-    return alignment_summary(stage(spark, aligned, "aligned"))
+    return alignment_summary(spark, spark.read.parquet(f"{folder}/documents.parquet"),
+                             os.path.join(tokenizers, "byte_bpe_50k.json"),
+                             os.path.join(tokenizers, "piece_bpe_32k.model"))

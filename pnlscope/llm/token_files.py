@@ -39,7 +39,7 @@ from pnlscope.session import new_work_dir, ship_package
 TEXT_PER_SHARD = 64 << 20  # bytes of text aimed at
 IDS_PER_SHARD = 1 << 28  # a shard that reaches this many ids is closed, and another one begun
 IDS_AT_ONCE = 1 << 21  # ids that a reader holds, but for a longer document
-SLICE = 8 << 20  # bytes of text whose distinct words are encoded together
+KNOWN_WORDS = 1 << 20  # after so many distinct words a task forgets their ids
 WORDS_PER_LINE = 64  # encoded in one call
 SAMPLED = 256  # every so many numbers, the place of the high part is stored
 
@@ -157,53 +157,64 @@ class Shard:
         return np.frombuffer(self.file.read((end - begin) * width), f"<u{width}")
 
 
-def _encode_distinct(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words end to end, and the number of ids of each."""
-    ids, count = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for first in range(0, len(words), WORDS_PER_LINE):
-        line = words[first:first + WORDS_PER_LINE]
-        done = tokenizer.encode(" ".join(line), add_special_tokens=False)
-        begin = np.cumsum([0, *(len(word) + 1 for word in line[:-1])])
-        at = np.array([a for a, _ in done.offsets], np.int64)
-        ids.append(np.array(done.ids, np.uint32))
-        count.append(np.bincount(np.searchsorted(begin, at, side="right") - 1, minlength=len(line)))
-    return np.concatenate(ids), np.concatenate(count)
-
-
-def encode_words(tokenizer: Tokenizer, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts end to end, and the number of ids up to the end of each text.
-
-    For tokenizers that drop white space: each distinct word is encoded once.
-    """
-    data, offsets = text_bytes(text)
-    blank = separators(data)
-    starts = np.ones(len(data), bool)
-    starts[1:] = ~blank[1:] & blank[:-1]
-    starts[offsets[:-1][offsets[:-1] < len(data)]] = True
-    starts = np.flatnonzero(starts)
-    which, words = distinct_pieces(data, starts)
-    flat, count = _encode_distinct(tokenizer, words)
-    own = count[which]
-    total = np.concatenate([[0], np.cumsum(own)])
-    return flat[ranges((np.cumsum(count) - count)[which], own)], total[np.searchsorted(starts, offsets[1:])]
+class WordEncoder:
+    """Encodes texts by a tokenizer that drops white space, and each of their words only once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.count = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        ids, count = [self.ids], [self.count]
+        for first in range(0, len(words), WORDS_PER_LINE):
+            line = words[first:first + WORDS_PER_LINE]
+            done = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
+            begin = np.cumsum([0, *(len(word) + 1 for word in line[:-1])])
+            at = np.array([a for a, _ in done.offsets], np.int64)
+            ids.append(np.array(done.ids, np.uint32))
+            count.append(np.bincount(np.searchsorted(begin, at, side="right") - 1, minlength=len(line)))
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.ids, self.count = np.concatenate(ids), np.concatenate(count)
+
+    def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and the number of ids up to the end of each text."""
+        data, offsets = text_bytes(text)
+        blank = separators(data)
+        starts = np.ones(len(data), bool)
+        starts[1:] = ~blank[1:] & blank[:-1]
+        starts[offsets[:-1][offsets[:-1] < len(data)]] = True
+        starts = np.flatnonzero(starts)
+        which, words = distinct_pieces(data, starts)
+        if len(self.number) > KNOWN_WORDS:
+            self._forget()
+        self._learn([word for word in words if word not in self.number])
+        which = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))[which]
+        own = self.count[which]
+        total = np.concatenate([[0], np.cumsum(own)])
+        first = (np.cumsum(self.count) - self.count)[which]
+        return self.ids[ranges(first, own)], total[np.searchsorted(starts, offsets[1:])]
 
 
 def _write_shards(tokenizer: bytes, end_id: int, folder: str, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one_core()
-        encoder, part = Tokenizer.from_buffer(tokenizer), TaskContext.get().partitionId()
+        encoder, part = WordEncoder(Tokenizer.from_buffer(tokenizer)), TaskContext.get().partitionId()
         open_shard, done = None, []
 
         def close():
             done.append((part, len(done), name, open_shard.close(), open_shard.ids))
 
         for batch in batches:
-            for piece in slices(batch, limit=SLICE):
+            for piece in slices(batch):
                 if open_shard is None:
                     # A repeated attempt of this task writes another file; the index names only one.
                     name = f"part-{part:05d}-{len(done)}-{uuid.uuid4().hex[:12]}.tokens"
                     open_shard = ShardWriter(f"{folder}/{name}", width)
-                ids, ends = encode_words(encoder, piece.column("text"))
+                ids, ends = encoder.encode(piece.column("text"))
                 ends = ends + np.arange(1, len(ends) + 1)
                 closed = np.full(int(ends[-1]), end_id, np.uint32)
                 inside = np.ones(len(closed), bool)

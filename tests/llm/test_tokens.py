@@ -106,8 +106,7 @@ def plain_alignment(rows):
 
 def test_alignment_equals_a_plain_one(spark, odd):
     rows = documents(spark, odd)
-    aligned = alignment.align_tokens(spark, frame(spark, rows), tokenizer("byte_bpe_50k.json"),
-                                     tokenizer("piece_bpe_32k.model"))
+    arguments = spark, frame(spark, rows), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
     plain = plain_alignment(rows)
     count = Counter(link for *_, links in plain for link in links)
     most = Counter()
@@ -116,10 +115,12 @@ def test_alignment_equals_a_plain_one(spark, odd):
     want = [(doc, a, b, len(groups), len(groups), sum(count[x] == most[x[1]] for x in links),
              sum(count[x] for x in links), hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "")
             for doc, a, b, groups, links in plain]
-    assert Counter(map(tuple, alignment.alignment_summary(aligned).collect())) == Counter(want)
+    assert Counter(map(tuple, alignment.alignment_summary(*arguments).collect())) == Counter(want)
+    sizes = [(r.doc_id, len(r.left_ids), len(r.right_ids), len(r.left_sizes), sum(r.right_sizes))
+             for r in alignment.align_tokens(*arguments).collect()]
+    assert Counter(sizes) == Counter((doc, a, b, len(groups), b) for doc, a, b, groups, _ in plain)
 
 
 def test_alignment_of_an_empty_table(spark):
-    aligned = alignment.align_tokens(spark, frame(spark, []), tokenizer("byte_bpe_50k.json"),
-                                     tokenizer("piece_bpe_32k.model"))
-    assert alignment.alignment_summary(aligned).count() == 0
+    assert alignment.alignment_summary(spark, frame(spark, []), tokenizer("byte_bpe_50k.json"),
+                                       tokenizer("piece_bpe_32k.model")).count() == 0
