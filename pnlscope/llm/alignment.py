@@ -32,7 +32,7 @@ from pnlscope.llm.staging import stage
 from pnlscope.llm.words import slices, text_bytes
 from pnlscope.session import ship_package
 
-SLICE = 4 << 20  # bytes of text whose distinct pieces are aligned together
+KNOWN_PIECES = 1 << 20  # after so many distinct pieces a task forgets their tokens
 TOKENS_AT_ONCE = 1 << 20
 PIECES_AT_ONCE = 128  # encoded in one call
 
@@ -156,39 +156,60 @@ def encode_pieces(encode: Callable[[str], list[int]], table: TokenBytes, pieces:
 
 
 class Pieces:
-    """The aligned tokens of distinct pieces of text.
+    """The aligned tokens of all distinct pieces of text that a task has met.
 
     ``ids``, ``token_count`` and ``sizes`` hold one array for each side.
     ``group_count`` is the number of groups of a piece, 0 for one that a
-    tokenizer doesn't give back byte for byte (``whole`` is false).
+    tokenizer doesn't give back byte for byte.
     """
 
-    def __init__(self, pieces: list[str], left: tuple, right: tuple):
+    def __init__(self, left: tuple, right: tuple):
+        self.sides = (left, right)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.sizes = ([np.zeros(0, np.int32)] * 2 for _ in range(2))
+        self.token_count, self.group_count = [np.zeros(0, np.int64)] * 2, np.zeros(0, np.int64)
+
+    def numbers(self, pieces: list[str]) -> np.ndarray:
+        """The number of each piece, after aligning those not met before."""
+        if len(self.number) > KNOWN_PIECES:
+            self._forget()
+        self._learn([piece for piece in pieces if piece not in self.number])
+        return np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
+
+    def _learn(self, pieces: list[str]) -> None:
+        (left, left_table), (right, right_table) = self.sides
         # Every piece begins with a space, which the second tokenizer adds by itself.
-        encoded = [encode_pieces(lambda text: left[0].encode(text, add_special_tokens=False).ids, left[1], pieces),
-                   encode_pieces(lambda text: right[0].encode(text[1:]), right[1], pieces)]
-        self.whole = (encoded[0][1] > 0) & (encoded[1][1] > 0)
-        self.ids = [ids[np.repeat(self.whole, count)].astype(np.int32) for ids, count in encoded]
-        self.token_count = [np.where(self.whole, count, 0) for _, count in encoded]
-        ends = [np.cumsum(table.length[ids]) for ids, (_, table) in zip(self.ids, (left, right))]
+        encoded = [encode_pieces(lambda text: left.encode(text, add_special_tokens=False).ids, left_table, pieces),
+                   encode_pieces(lambda text: right.encode(text[1:]), right_table, pieces)]
+        whole = (encoded[0][1] > 0) & (encoded[1][1] > 0)
+        ids = [ids[np.repeat(whole, count)].astype(np.int32) for ids, count in encoded]
+        count = [np.where(whole, count, 0) for _, count in encoded]
+        ends = [np.cumsum(table.length[own]) for own, (_, table) in zip(ids, self.sides)]
         at = common_ends(ends[0].tolist(), ends[1].tolist())
-        self.sizes = [np.diff(a, prepend=-1).astype(np.int32) for a in at]
-        piece = np.repeat(np.arange(len(pieces)), self.token_count[0])
-        self.group_count = np.bincount(piece[at[0]], minlength=len(pieces))
+        piece = np.repeat(np.arange(len(pieces)), count[0])
+        groups = np.bincount(piece[at[0]], minlength=len(pieces))
+        join = lambda old, new: [np.concatenate(pair) for pair in zip(old, new)]
+        self.ids, self.token_count = join(self.ids, ids), join(self.token_count, count)
+        self.sizes = join(self.sizes, [np.diff(a, prepend=-1).astype(np.int32) for a in at])
+        self.group_count = np.concatenate([self.group_count, groups])
+        self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces))))
 
 
 def _align(left_table: bytes, right_model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one_core()
-        left, right = byte_level(left_table), sentence_pieces(right_model)
+        own = Pieces(byte_level(left_table), sentence_pieces(right_model))
         for batch in batches:
-            for part in slices(batch, limit=SLICE):
+            for part in slices(batch):
                 data, offsets = text_bytes(part.column("text"))
                 starts = _starts(data, offsets)
                 which, pieces = distinct_pieces(data, starts)
-                own = Pieces(pieces, left, right)
+                which = own.numbers(pieces)[which]
                 text = np.searchsorted(offsets, starts, side="right") - 1
-                lost = np.bincount(text, ~own.whole[which], part.num_rows) > 0
+                lost = np.bincount(text, own.group_count[which] == 0, part.num_rows) > 0
                 kept = ~lost[text] & (np.diff(offsets) > 1)[text]
                 which, text = which[kept], text[kept]
                 columns = [part.column("doc_id")]

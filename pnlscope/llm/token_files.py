@@ -36,10 +36,10 @@ from pnlscope.llm.pieces import distinct_pieces, one_core, ranges
 from pnlscope.llm.words import separators, slices, text_bytes
 from pnlscope.session import new_work_dir, ship_package
 
-TEXT_PER_SHARD = 64 << 20  # bytes of text aimed at
+TEXT_PER_SHARD = 128 << 20  # bytes of text aimed at
 IDS_PER_SHARD = 1 << 28  # a shard that reaches this many ids is closed, and another one begun
 IDS_AT_ONCE = 1 << 21  # ids that a reader holds, but for a longer document
-KNOWN_WORDS = 1 << 20  # after so many distinct words a task forgets their ids
+KNOWN_WORDS = 3 << 19  # after so many distinct words a task forgets their ids
 WORDS_PER_LINE = 64  # encoded in one call
 SAMPLED = 256  # every so many numbers, the place of the high part is stored
 
