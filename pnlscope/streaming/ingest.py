@@ -1,22 +1,25 @@
 """The streaming ingest: topic -> fact store -> base totals.
 
-Two queries are chained through the fact store, and a third quarantines:
-
-1. ``facts``: parse each record, deduplicate by identity (first arrival
-   wins, one state for the whole ingest) and append the facts to the
-   Parquet store.  The file sink's commit log makes each micro-batch
-   visible atomically, exactly once.
-2. ``rejects``: a stateless query over the same topic that appends the
-   records that do not parse, with their reason, to the quarantine.
-3. ``totals``: read the store as a stream, total the BASE facts per
-   portfolio and scenario, and for each micro-batch upsert only the changed
+1. ``facts`` parses each record once.  Of every micro-batch it keeps the first
+   arrival of each identity (``arrivals``) and the records that do not parse
+   (``rejects``).  Then it lets the ``store`` query take in the new arrivals:
+   that one remembers every identity in its state and appends only unseen ones
+   to the Parquet store.  It sees one micro-batch at a time, in order, so the
+   earlier arrival always wins.
+2. ``totals`` reads the store as a stream, totals the BASE facts per
+   portfolio and scenario, and for each micro-batch upserts only the changed
    groups into the keyed totals table (a replace, never an add, so a
    replayed batch changes nothing).  The changed rows are also kept as a
    changelog.
 
-Because the totals are computed from what the store committed, a record is
-counted in both or in neither, late records included.  Each query has its
-own durable checkpoint; ``supervise`` stops the others if one fails.
+The first arrivals of a micro-batch are found by grouping, which combines
+copies before the shuffle and spills to disk, and the state lies in RocksDB:
+no task has to hold its identities in memory.  A micro-batch that is replayed
+after a failure adds the same arrivals again, which the state drops, and the
+same rejects, which readers drop; the file sink's commit log makes the store
+itself exact.  Because the totals are computed from what the store committed,
+a record is counted in both or in neither, late records included.  Each query
+has its own durable checkpoint; ``supervise`` stops the others if one fails.
 """
 
 from __future__ import annotations
@@ -30,13 +33,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pnlscope import sinks
+from pnlscope.operators import dedup
 from pnlscope.operators import messages as message_ops
 from pnlscope.operators import scenarios
 from pnlscope.plans.jobs import backfill_facts, without_held
 from pnlscope.schema import FACT_COLUMNS, FACT_SCHEMA, IDENTITY, TOTALS_KEY, TOTALS_SCHEMA
 from pnlscope.sources import files
 from pnlscope.sources.versioned import VersionedTable
-from pnlscope.streaming.dedup import first_arrivals, only_facts
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,11 @@ class IngestPaths:
     def store(self) -> str:
         return f"{self.root}/store"
 
+    @property
+    def arrivals(self) -> str:
+        """First arrivals of each identity in each micro-batch, with the number of its copies there."""
+        return f"{self.root}/arrivals"
+
     @property
     def backfills(self) -> str:
         """Facts loaded from files; a stream's own folder shows only what the stream wrote."""
@@ -78,6 +86,7 @@ def _trigger(available_now: bool, interval: str) -> dict:
 
 
 BYTES_PER_STATE_PARTITION = 256 << 20
+BYTES_PER_MICRO_BATCH = 32 << 30  # of a folder of records; a replay then repeats at most so much
 
 
 def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
@@ -129,47 +138,72 @@ def state_partitions(spark: SparkSession, partitions: int | None):
                 spark.conf.set(key, value)
 
 
-def parse_stream(records: DataFrame, strict: bool = False) -> DataFrame:
-    """Parsed records with partition, offset and reject ``reason``."""
-    return message_ops.parse_records(records, strict=strict)
+ARRIVAL_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("copies", T.LongType()),
+                               T.StructField("batch_id", T.LongType())])
+REJECT_SCHEMA = "partition int, offset bigint, value string, reason string"
 
 
-def start_fact_query(records: DataFrame, paths: IngestPaths, available_now: bool = True,
-                     interval: str = "30 seconds", strict: bool = False,
-                     load_no: int = 1) -> StreamingQuery:
-    """Deduplicate parsed records and append the facts to the store.
-
-    With ``strict`` an unparsable record stops the query instead of being
-    left to the reject quarantine.  Identities that a backfill loaded before
-    this start are left out: the state only knows those of the stream.  Stop
-    the query before a backfill and start it again afterwards.  ``load_no``
-    marks the rows that this run adds.
+def start_store_query(spark: SparkSession, paths: IngestPaths, load_no: int = 1,
+                      forget_after: str | None = None) -> StreamingQuery:
+    """Append the arrivals of identities not seen before to the store, then stop.
+
+    Every identity is remembered for good.  With ``forget_after`` (``30
+    days``) it is forgotten once the newest record is twice that later than
+    its first arrival; a copy after that counts as a new fact.  A record that
+    is itself more than ``forget_after`` behind the newest is then left out.
+    Identities that a backfill loaded are left out too.
     """
-    spark = records.sparkSession
-    facts = only_facts(first_arrivals(parse_stream(records, strict)))
+    facts = spark.readStream.schema(ARRIVAL_SCHEMA).parquet(paths.arrivals).select(*FACT_COLUMNS)
+    if forget_after is None:
+        facts = facts.dropDuplicates(IDENTITY)
+    else:
+        facts = facts.withWatermark("eventTime", forget_after).dropDuplicatesWithinWatermark(IDENTITY)
     if files.exists(spark, paths.backfills):
         held = spark.read.schema(FACT_SCHEMA).parquet(paths.backfills).select(*IDENTITY)
         facts = facts.join(held, IDENTITY, "left_anti").select(*FACT_COLUMNS)
     return (facts.withColumn("load_no", F.lit(load_no))
             .writeStream.format("parquet")
-            .queryName("facts")
             .option("path", paths.store)
-            .option("checkpointLocation", paths.checkpoint("facts"))
+            .option("checkpointLocation", paths.checkpoint("store"))
             .outputMode("append")
-            .trigger(**_trigger(available_now, interval))
+            .trigger(availableNow=True)
             .start())
 
 
-def start_reject_query(records: DataFrame, paths: IngestPaths, available_now: bool = True,
-                       interval: str = "30 seconds") -> StreamingQuery:
-    """Append records that do not parse, with their reason, to the quarantine."""
-    rejects = parse_stream(records).filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", F.col("text").alias("value"), "reason")
-    return (rejects.writeStream.format("parquet")
-            .queryName("rejects")
-            .option("path", paths.rejects)
-            .option("checkpointLocation", paths.checkpoint("rejects"))
-            .outputMode("append")
+def arrivals_writer(paths: IngestPaths, strict: bool = False, load_no: int = 1, forget_after: str | None = None):
+    """foreachBatch function that parses a micro-batch once, for the rejects and for the store."""
+    def write(records: DataFrame, batch_id: int) -> None:
+        parsed = message_ops.parse_records(records, strict=strict).persist()
+        try:
+            rejects = parsed.filter(F.col("reason").isNotNull())
+            (rejects.select("partition", "offset", F.col("text").alias("value"), "reason")
+             .write.mode("append").parquet(paths.rejects))
+            first = dedup.first_arrivals(parsed.filter(F.col("reason").isNull()))
+            (first.withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("append").parquet(paths.arrivals))
+        finally:
+            parsed.unpersist()
+        query = start_store_query(records.sparkSession, paths, load_no, forget_after)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+    return write
+
+
+def start_fact_query(records: DataFrame, paths: IngestPaths, available_now: bool = True,
+                     interval: str = "30 seconds", strict: bool = False,
+                     load_no: int = 1, forget_after: str | None = None) -> StreamingQuery:
+    """Parse and deduplicate records, and append the facts to the store.
+
+    With ``strict`` an unparsable record stops the query instead of going to
+    the quarantine.  Stop the query before a backfill and start it again
+    afterwards.  ``load_no`` marks the rows that this run adds, and
+    ``forget_after`` bounds the state, see ``start_store_query``.
+    """
+    return (records.writeStream.queryName("facts")
+            .foreachBatch(arrivals_writer(paths, strict, load_no, forget_after))
+            .option("checkpointLocation", paths.checkpoint("facts"))
             .trigger(**_trigger(available_now, interval))
             .start())
 
@@ -268,7 +302,7 @@ def supervise(spark: SparkSession, queries: list[StreamingQuery],
 
 
 def run_ingest(spark: SparkSession, records: DataFrame, paths: IngestPaths,
-               partitions: int | None = None, load_no: int = 1) -> None:
+               partitions: int | None = None, load_no: int = 1, forget_after: str | None = None) -> None:
     """Process all records available now, then bring the totals up to date.
 
     With ``availableNow`` triggers the totals query starts after the fact
@@ -276,8 +310,8 @@ def run_ingest(spark: SparkSession, records: DataFrame, paths: IngestPaths,
     two queries run side by side under ``supervise``.
     """
     with state_partitions(spark, partitions):
-        queries = [start_fact_query(records, paths, load_no=load_no), start_reject_query(records, paths)]
-    supervise(spark, queries)
+        query = start_fact_query(records, paths, load_no=load_no, forget_after=forget_after)
+    supervise(spark, [query])
     update_totals(spark, paths, partitions)
 
 
@@ -299,7 +333,6 @@ def run_continuous(spark: SparkSession, records: DataFrame, paths: IngestPaths,
     files.make_dirs(spark, paths.store)
     with state_partitions(spark, partitions):
         queries = [start_fact_query(records, paths, False, interval),
-                   start_reject_query(records, paths, False, interval),
                    start_totals_query(spark, paths, False, interval, jdbc)]
     supervise(spark, queries)
 
@@ -321,10 +354,9 @@ def read_outputs(spark: SparkSession, paths: IngestPaths) -> IngestResult:
                .select("portfolio_id", "scenario_id", "sum_pnl", "batch_id")
                if files.exists(spark, paths.changes)
                else spark.createDataFrame([], changes_schema))
-    rejects_schema = "partition int, offset bigint, value string, reason string"
-    rejects = (spark.read.schema(rejects_schema).parquet(paths.rejects)
+    rejects = (spark.read.schema(REJECT_SCHEMA).parquet(paths.rejects).dropDuplicates(["partition", "offset"])
                if files.exists(spark, paths.rejects)
-               else spark.createDataFrame([], rejects_schema))
+               else spark.createDataFrame([], REJECT_SCHEMA))
     return IngestResult(read_store(spark, paths).select(*FACT_COLUMNS), rejects, totals, changes)
 
 

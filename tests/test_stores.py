@@ -12,7 +12,6 @@ from pnlscope.operators import dedup, messages, risk, scenarios
 from pnlscope.plans import catalog, jobs
 from pnlscope.schema import FACT_COLUMNS, FACT_SCHEMA, IDENTITY
 from pnlscope.session import new_work_dir
-from pnlscope.streaming import dedup as stream_dedup
 from pnlscope.streaming import ingest
 from pnlscope.streaming.sources import folder_stream
 from tests.compare import assert_same
@@ -58,22 +57,6 @@ def test_shared_store_holds_each_identity_of_its_loads_once(spark, small):
     assert len(every) == len(store)
 
 
-def test_winners_do_not_depend_on_how_rows_are_batched():
-    rows = pd.DataFrame([{**dict.fromkeys(IDENTITY, "x"), "dealId": f"D{i % 7}", "scenarioId": 1,
-                          "pnl_text": str(i), "uid": "u", "event_us": (i * 37) % 101, "partition": i % 3,
-                          "offset": 1000 - i} for i in range(200)])
-    rows["copies"] = 1
-
-    def winners(step):
-        batches = (rows.iloc[a:a + step] for a in range(0, len(rows), step))
-        parts = stream_dedup._partition_firsts(batches)
-        found = pd.concat(stream_dedup._batch_winners(parts))
-        return found.sort_values("dealId")[["dealId", "pnl_text", "copies"]].values.tolist()
-
-    assert winners(1) == winners(13) == winners(500)
-    assert sum(copies for *_, copies in winners(13)) == len(rows)
-
-
 def test_republished_lines_complete_the_topic(spark, small):
     sent = catalog.republish_missing_job(spark, small)
     lines = spark.read.parquet(f"{small}/pnl_lines.parquet")

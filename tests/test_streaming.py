@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pnlscope.operators import dedup, messages, scenarios
 from pnlscope.plans import catalog
+from pnlscope.schema import MESSAGE_SCHEMA
 from pnlscope.session import new_work_dir
 from pnlscope.streaming import ingest, running
 from pnlscope.streaming.sources import folder_stream
@@ -138,3 +139,27 @@ def test_continuous_ingest_keeps_totals_current(spark, small):
     out = ingest.read_outputs(spark, paths)
     expected = scenarios.base_totals(scenarios.base_slice(_batch_store(spark, small)))
     assert_same(out.totals, expected.toPandas(), ["portfolio_id", "scenario_id"])
+
+
+def test_identities_are_forgotten_after_the_set_time(spark):
+    # Made-up records: copies of one deal, hours after the first and weeks later.
+    work = new_work_dir(spark, "test-forget")
+    landing = f"{work}/landing"
+    kept = {}
+    for label, forget_after in (("bounded", "10 days"), ("exact", None)):
+        paths = ingest.IngestPaths(f"{work}/{label}")
+        for step, (days, deal, pnl) in enumerate(
+                [(0, "a", 1), (1, "a", 2), (25, "b", 4), (26, "c", 8), (27, "a", 16), (28, "a", 32)]):
+            value = f"2024-01-01,{deal},P,F,1,{pnl},BASE".encode()
+            spark.createDataFrame([(None, value, "t", 0, step, dt.datetime(2024, 1, 1) + dt.timedelta(days), 0)],
+                                  MESSAGE_SCHEMA).write.mode("append").parquet(f"{landing}-{label}")
+            ingest.run_ingest(spark, folder_stream(spark, f"{landing}-{label}"), paths, forget_after=forget_after)
+        kept[label] = sorted(r.pnl for r in ingest.read_outputs(spark, paths).store.collect())
+    assert kept == {"bounded": [1, 4, 8, 16], "exact": [1, 4, 8]}
+
+
+def test_the_ingest_runs_no_python_on_its_records(spark, small):
+    records = spark.read.parquet(f"{small}/pnl_messages.parquet")
+    first = dedup.first_arrivals(messages.parse_records(records).filter("reason IS NULL"))
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "InPandas" not in plan and "InArrow" not in plan and "PythonUDF" not in plan
