@@ -76,6 +76,26 @@ def business_key_view(store: DataFrame) -> DataFrame:
     )
 
 
+def whatif_base_versions(facts: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Each override with the base amount that was in force when it was published.
+
+    ``facts`` are all stored rows, resends included, and ``overrides`` the
+    rows of ``whatif_slice``.  A business key has one override, so the versions
+    up to its time and those after it are told apart by the join and folded in
+    one aggregation.  Equal versions, and those of one instant, are folded
+    before it, so a key that was resent a million times stays spread over its times.
+    """
+    versions = (facts.filter(F.col(TAG_COLUMN) == F.lit(BASE_TAG))
+                .select(*BUSINESS_KEY, F.col("eventTime").alias("at"), "pnl").distinct()
+                .groupBy(*BUSINESS_KEY, "at").agg(F.min("pnl").alias("pnl"), F.count("*").alias("n")))
+    known = F.col("at") <= F.col("eventTime")
+    row = [*BUSINESS_KEY, "whatIfPnl", "eventTime"]
+    return (overrides.select(*row).join(versions, BUSINESS_KEY, "left").groupBy(*row)
+            .agg(F.max(F.when(known, F.struct("at", "pnl"))).alias("base"),
+                 F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("later_versions"))
+            .select(*row, F.col("base.pnl").alias("base_pnl"), F.col("base.at").alias("base_time"), "later_versions"))
+
+
 def overlay_join(store: DataFrame) -> DataFrame:
     """``whatif_join`` of the deduplicated slices, computed in one grouping."""
     return (
@@ -361,3 +381,21 @@ SELECT p.portFolioId AS portfolio_id,
        (SELECT count(*) FROM orphans o WHERE o.portFolioId = p.portFolioId) AS orphan_whatifs
 FROM portfolios p
 """
+
+# Each override next to the latest base version that is not after it.
+WHATIF_BASE_VERSIONS_SQL = _DEDUP + """,
+versions AS (SELECT DISTINCT busDate, dealId, prodId, portFolioId, scenarioId, eventTime AS moment, pnl
+             FROM pnl_facts WHERE baseOrWhatIf = 'BASE'),
+paired AS (
+  SELECT o.busDate, o.dealId, o.prodId, o.portFolioId, o.scenarioId, o.whatIfPnl, o.eventTime, v.moment, v.pnl,
+         row_number() OVER (PARTITION BY o.busDate, o.dealId, o.prodId, o.portFolioId, o.scenarioId
+                            ORDER BY v.moment <= o.eventTime DESC NULLS LAST, v.moment DESC, v.pnl) AS place,
+         count(*) FILTER (v.moment > o.eventTime) OVER (
+           PARTITION BY o.busDate, o.dealId, o.prodId, o.portFolioId, o.scenarioId) AS later_versions
+  FROM (SELECT busDate, dealId, prodId, portFolioId, scenarioId, pnl AS whatIfPnl, eventTime FROM overrides) o
+  LEFT JOIN versions v USING (busDate, dealId, prodId, portFolioId, scenarioId))
+SELECT busDate, dealId, prodId, portFolioId, scenarioId, whatIfPnl, eventTime,
+       CASE WHEN moment <= eventTime THEN pnl END AS base_pnl, CASE WHEN moment <= eventTime THEN moment END AS base_time,
+       later_versions
+FROM paired WHERE place = 1
+"""

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlscope.operators import (dedup, drilldown, messages, quality, risk, scenarios,
-                                sketches)
+from pnlscope.operators import (activity, dedup, drilldown, messages, quality, risk, scenarios,
+                                sketches, summaries)
 from pnlscope.plans import jobs
 from pnlscope.session import new_work_dir
 from pnlscope.schema import MESSAGES_TABLE
@@ -191,6 +191,34 @@ def limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
                                tables.read_table(spark, folder, "portfolio_limits"))
 
 
+def whatif_base_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which base amount each override was made against, and how often it was corrected since."""
+    return scenarios.whatif_base_versions(tables.facts_table(spark, folder), whatif_slice(spark, folder))
+
+
+def peak_publishing_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """The most deals that published at one time on each day, to size the ingest."""
+    return activity.peak_open_sessions(deal_publish_sessions(spark, folder))
+
+
+def rolling_active_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """Different deals that each portfolio valued in the last 30 days, from stored daily summaries."""
+    return jobs.rolling_active_deals_job(spark, base_amounts(spark, folder),
+                                         f"{new_work_dir(spark, 'active-deals')}/sketches")
+
+
+def representative_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten scenarios that best stand for all others."""
+    from pnlscope.operators import models
+    return models.representative_scenarios(base_totals(spark, folder))
+
+
+def drilldown_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored totals each drill-down request reads instead of the facts."""
+    return summaries.summary_job(spark, base_slice(spark, folder), tables.requests_table(spark, folder),
+                                 new_work_dir(spark, "summaries")).routes
+
+
 def portfolio_expected_shortfall(spark: SparkSession, folder: str) -> DataFrame:
     """95% scenario expected shortfall per portfolio."""
     return risk.portfolio_expected_shortfall(base_totals(spark, folder))
@@ -437,7 +465,7 @@ def _ingest(spark: SparkSession, folder: str):
     source = f"{folder.rstrip('/')}/{MESSAGES_TABLE}.parquet"
     partitions = ingest.state_partitions_for(spark, files.size_bytes(spark, source))
     return ingest, paths, folder_stream(
-        spark, source, max_bytes_per_trigger=partitions * ingest.BYTES_PER_STATE_PARTITION), partitions
+        spark, source, max_bytes_per_trigger=ingest.BYTES_PER_MICRO_BATCH), partitions
 
 
 def _run_ingest(spark: SparkSession, folder: str):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pnlscope import sinks
 from pnlscope.functions.parsing import parsed_columns
 from pnlscope.functions.text import business_date, uniform_code
-from pnlscope.operators import dedup, drilldown, messages, scenarios
+from pnlscope.operators import activity, dedup, drilldown, messages, scenarios
 from pnlscope.schema import (BASE_TAG, DRILLDOWN_KEY, DRILLDOWN_SCHEMA, FACT_COLUMNS,
                              FACT_SCHEMA, IDENTITY, REQUEST_SCHEMA,
                              TOTALS_KEY, TOTALS_SCHEMA, WHATIF_TAG)
@@ -347,3 +347,13 @@ def clean_facts_job(spark: SparkSession, store: DataFrame, target: str, quaranti
      .groupBy(*key).agg(F.min(F.struct("eventTime", "pnl")).alias("first"))
      .select(*key, "first.pnl", F.col("first.eventTime").alias("event_time")).write.parquet(target))
     return CleanReport(spark.read.parquet(target), spark.read.parquet(quarantine))
+
+
+def rolling_active_deals_job(spark: SparkSession, base: DataFrame, target: str, days: int = 30) -> DataFrame:
+    """Store one summary of each portfolio's deals per date in a new folder, and count over ``days`` from these.
+
+    ``operators.activity.active_deals_between`` answers any other range from
+    the same folder.
+    """
+    activity.daily_deal_sketches(base, business_date(F.col("busDate"))).write.parquet(target)
+    return activity.rolling_active_deals(spark.read.parquet(target), days)
