@@ -32,7 +32,8 @@ from pnlscope.llm.staging import stage
 from pnlscope.llm.words import slices, text_bytes
 from pnlscope.session import ship_package
 
-KNOWN_PIECES = 1 << 20  # after so many distinct pieces a task forgets their tokens
+KNOWN_PIECES = 1 << 18  # after so many distinct pieces a task forgets their tokens
+SLICE = 2 << 20  # bytes of text taken at once
 TOKENS_AT_ONCE = 1 << 20
 PIECES_AT_ONCE = 128  # encoded in one call
 
@@ -203,7 +204,7 @@ def _align(left_table: bytes, right_model: bytes):
         one_core()
         own = Pieces(byte_level(left_table), sentence_pieces(right_model))
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE):
                 data, offsets = text_bytes(part.column("text"))
                 starts = _starts(data, offsets)
                 which, pieces = distinct_pieces(data, starts)
