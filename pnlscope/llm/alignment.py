@@ -33,8 +33,8 @@ from pnlscope.llm.words import slices, text_bytes
 from pnlscope.session import ship_package
 
 KNOWN_PIECES = 1 << 18  # after so many distinct pieces a task forgets their tokens
-SLICE = 2 << 20  # bytes of text taken at once
-TOKENS_AT_ONCE = 1 << 20
+SLICE = 1 << 19  # bytes of text taken at once
+TOKENS_AT_ONCE = 1 << 18
 PIECES_AT_ONCE = 128  # encoded in one call
 
 _ALIGNED = "doc_id long, left_ids array<int>, right_ids array<int>, left_sizes array<int>, right_sizes array<int>"
@@ -222,6 +222,8 @@ def _align(left_table: bytes, right_model: bytes):
                         values[ranges(first[which], count[which])]))
                 yield pa.RecordBatch.from_arrays(
                     columns, ["doc_id", "left_ids", "right_ids", "left_sizes", "right_sizes"])
+        # The worker lives on for later stages, which need the memory.
+        pa.default_memory_pool().release_unused()
     return run
 
 
