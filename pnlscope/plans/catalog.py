@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlscope.operators import (activity, dedup, drilldown, messages, quality, risk, scenarios,
+from pnlscope.operators import (activity, dedup, drilldown, messages, quality, rebooking, risk, scenarios,
                                 sketches, summaries)
 from pnlscope.plans import jobs
 from pnlscope.session import new_work_dir
-from pnlscope.schema import MESSAGES_TABLE
+from pnlscope.schema import BASE_TAG, MESSAGES_TABLE
 from pnlscope.sources import tables
 
 # --------------------------------------------------------------- store --
@@ -191,6 +191,12 @@ def limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
                                tables.read_table(spark, folder, "portfolio_limits"))
 
 
+def rebooked_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals that a second booking system holds under another id."""
+    second = tables.read_table(spark, folder, "pnl_parallel_run").withColumn(scenarios.TAG_COLUMN, F.lit(BASE_TAG))
+    return rebooking.rebooked_deals(base_amounts(spark, folder), dedup.first_versions(second, ("pnl",)))
+
+
 def whatif_base_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Which base amount each override was made against, and how often it was corrected since."""
     return scenarios.whatif_base_versions(tables.facts_table(spark, folder), whatif_slice(spark, folder))
