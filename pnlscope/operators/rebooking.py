@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pnlscope.operators.dedup import DEDUP_FACTS_SQL
 from pnlscope.operators.risk import over_view
+from pnlscope.session import ship_package
 
 DEAL = ["busDate", "dealId"]
 FINGERPRINTS = 20  # two deals are compared if one of so many fingerprints is equal
@@ -25,29 +28,48 @@ def valuations(amounts: DataFrame) -> DataFrame:
             .agg(F.map_from_entries(F.collect_list(F.struct("scenarioId", "pnl"))).alias("pnl")))
 
 
-def _draw(number: int) -> F.Column:
-    """A scenario drawn with a chance in proportion to its squared amount, and that amount, rounded.
+def _mix(numbers: np.ndarray) -> np.ndarray:
+    """Scatter 64-bit numbers, so that near ones give unlike results."""
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        numbers = (numbers ^ (numbers >> np.uint64(33))) * np.uint64(factor)
+    return numbers ^ (numbers >> np.uint64(33))
 
-    All deals use the same random number for a scenario, so deals with similar
-    amounts mostly draw the same one.  Adding Gumbel noise to the logarithm of
-    a weight and taking the largest sum is such a draw.
-    """
-    def entry(point: F.Column) -> F.Column:
-        size = F.log(F.abs(point["value"]))
-        chance = (F.pmod(F.xxhash64(point["key"], F.lit(number)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-        shift = (number * 0.618034) % 1.0
-        return F.struct((2 * size - F.log(-F.log(chance))).alias("rank"), point["key"].alias("scenario"),
-                        F.floor(size / STEP + shift).alias("size"), (point["value"] > 0).alias("gain"))
 
-    drawn = F.array_max(F.transform(F.filter(F.map_entries("pnl"), lambda point: point["value"] != 0), entry))
-    return F.struct(drawn["scenario"], drawn["size"], drawn["gain"])
+def _fingerprints(scenarios: pa.Array, amounts: pa.Array) -> pa.Array:
+    """Some hashes of each valuation, none for one that is all zero.
+
+    A fingerprint holds scenarios drawn with a chance in proportion to their
+    squared amounts, and these amounts, rounded.  All deals use the same random
+    number for a scenario, so deals with similar amounts mostly draw the same
+    one.  Adding Gumbel noise to the logarithm of a weight and taking the
+    largest sum is such a draw.
+    """
+    amount = amounts.flatten().to_numpy()
+    used = amount != 0
+    amount, scenario = amount[used], scenarios.flatten().to_numpy()[used].astype(np.uint64)
+    number = np.bincount(np.repeat(np.arange(len(amounts)), amounts.value_lengths().to_numpy())[used],
+                         minlength=len(amounts))
+    filled = number[number > 0]
+    first, size = np.cumsum(filled) - filled, np.log(np.abs(amount))
+    owner = np.repeat(np.arange(len(filled)), filled)
+    prints = np.zeros((len(filled), FINGERPRINTS), np.uint64)
+    for draw in range(FINGERPRINTS * DRAWS if len(filled) else 0):
+        chance = ((_mix((scenario << np.uint64(16)) + np.uint64(draw + 1)) >> np.uint64(12)) + 0.5) / 2.0 ** 52
+        rank = 2 * size - np.log(-np.log(chance))
+        hits = np.flatnonzero(rank == np.maximum.reduceat(rank, first)[owner])
+        drawn = hits[np.unique(owner[hits], return_index=True)[1]]
+        rounded = np.floor(size[drawn] / STEP + draw * 0.618034 % 1).astype(np.int64).astype(np.uint64)
+        for part in (scenario[drawn], rounded, (amount[drawn] > 0).astype(np.uint64), np.uint64(draw)):
+            prints[:, draw // DRAWS] = _mix(prints[:, draw // DRAWS] + part + np.uint64(1))
+    offsets = np.concatenate([[0], np.cumsum((number > 0) * FINGERPRINTS)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, prints.ravel().view(np.int64))
 
 
 def fingerprints(deals: DataFrame) -> DataFrame:
-    """``busDate, dealId, fingerprint``: some hashes of each valuation, none for one that is all zero."""
-    prints = [F.xxhash64(F.lit(n), *(_draw(DRAWS * n + i) for i in range(DRAWS))) for n in range(FINGERPRINTS)]
-    some = F.exists(F.map_values("pnl"), lambda amount: amount != 0)
-    return deals.filter(some).select(*DEAL, F.explode(F.array(*prints)).alias("fingerprint"))
+    """``busDate, dealId, fingerprint``: a row for each hash of a valuation."""
+    ship_package(deals.sparkSession)
+    hashes = F.arrow_udf(_fingerprints, "array<long>")
+    return deals.select(*DEAL, F.explode(hashes(F.map_keys("pnl"), F.map_values("pnl"))).alias("fingerprint"))
 
 
 def rebooked_deals(old: DataFrame, new: DataFrame, largest: float = 0.05, scenarios: int = 20) -> DataFrame:
