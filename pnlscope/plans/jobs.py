@@ -208,20 +208,8 @@ def drilldown_results(table: VersionedTable) -> DataFrame:
         last, ["drilldown_request_id", "version"], "left_semi").select(*DRILLDOWN_SCHEMA.fieldNames())
 
 
-def drilldown_job(spark: SparkSession, store: DataFrame, requests: DataFrame,
-                  results_root: str, requests_root: str) -> DrilldownReport:
-    """Answer every pending request, append results, mark answered requests.
-
-    Steps: read pending requests; validate them (invalid ones stay pending
-    with a reason); answer the rest in shared scans (requests failing on the
-    data stay pending); reject requests whose rows carry a null dimension;
-    add the new rows to the results; then write the request snapshot with
-    answered requests flagged.  A stop between the two writes leaves the
-    answered requests pending, and the rows of the rerun take the place of the
-    earlier ones (see ``drilldown_results``).  Earlier results are not
-    rewritten, so a run costs what its own requests need.
-    """
-    pending = tables.pending_requests(requests)
+def answer_requests(spark: SparkSession, store: DataFrame, pending: DataFrame) -> tuple[DataFrame, list[int], dict[int, str]]:
+    """Rows that answer the pending requests, the ids answered, and the reason of each rejected one."""
     accepted, rejected = drilldown.valid_requests(spark, pending)
     base = scenarios.base_slice(dedup.dedup_facts(store))
     run = drilldown.run_requests(spark, base, accepted)
@@ -237,6 +225,24 @@ def drilldown_job(spark: SparkSession, store: DataFrame, requests: DataFrame,
     sinks.check_keys(appended, DRILLDOWN_KEY)
     for request_id, reason in sorted(rejected.items()):
         log.warning("drill-down request %s rejected: %s", request_id, reason)
+    return appended, answered, rejected
+
+
+def drilldown_job(spark: SparkSession, store: DataFrame, requests: DataFrame,
+                  results_root: str, requests_root: str) -> DrilldownReport:
+    """Answer every pending request, append results, mark answered requests.
+
+    Steps: read pending requests; validate them (invalid ones stay pending
+    with a reason); answer the rest in shared scans (requests failing on the
+    data stay pending); reject requests whose rows carry a null dimension;
+    add the new rows to the results; then write the request snapshot with
+    answered requests flagged.  A stop between the two writes leaves the
+    answered requests pending, and the rows of the rerun take the place of the
+    earlier ones (see ``drilldown_results``).  Earlier results are not
+    rewritten, so a run costs what its own requests need.
+    """
+    pending = tables.pending_requests(requests)
+    appended, answered, rejected = answer_requests(spark, store, pending)
 
     results_table = VersionedTable(spark, results_root, DRILLDOWN_SCHEMA)
     results_version = results_table.write(with_marks(appended, pending))
@@ -254,6 +260,28 @@ def drilldown_job(spark: SparkSession, store: DataFrame, requests: DataFrame,
     )
 
 
+def drilldown_database(spark: SparkSession, store: DataFrame, url: str, requests: str, results: str,
+                       properties: dict) -> tuple[list[int], dict[int, str]]:
+    """Answer the pending requests of a database table and append the rows to another.
+
+    Returns the ids answered and the reason of each rejected one, which stays
+    pending.  A request is flagged after all its rows are written.  Rows that a
+    stopped run left of a pending request are deleted first, so a rerun never
+    writes a row twice.
+    """
+    pending = tables.pending_requests_jdbc(spark, url, requests, properties).persist()
+    try:
+        rows, answered, rejected = answer_requests(spark, store, pending)
+        if answered:
+            wanted = f'WHERE "drilldown_request_id" IN ({", ".join(str(int(i)) for i in answered)})'
+            sinks.jdbc_execute(spark, url, f"DELETE FROM {results} {wanted}", properties)
+            sinks.jdbc_append(rows, url, results, properties)
+            sinks.jdbc_execute(spark, url, f'UPDATE {requests} SET "processed" = TRUE {wanted}', properties)
+    finally:
+        pending.unpersist()
+    return answered, rejected
+
+
 # --------------------------------------------------------- compaction --
 
 def compact_fact_store(spark: SparkSession, store: DataFrame, target_root: str) -> tuple[DataFrame, int]:

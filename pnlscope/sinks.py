@@ -99,6 +99,19 @@ def jdbc_append(rows: DataFrame, url: str, table: str, properties: dict) -> None
     rows.write.mode("append").jdbc(url, table, properties=properties)
 
 
+def jdbc_execute(spark: SparkSession, url: str, statement: str, properties: dict) -> None:
+    """Run one statement that changes rows."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in properties.items():
+        props.setProperty(k, str(v))
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        conn.createStatement().executeUpdate(statement)
+    finally:
+        conn.close()
+
+
 def upsert_statement(table: str, stage: str, columns: list[str], keys: list[str]) -> str:
     """``INSERT ... ON CONFLICT`` moving staged rows into ``table`` by key.
 
@@ -125,12 +138,4 @@ def jdbc_upsert(spark: SparkSession, rows: DataFrame, url: str, table: str,
     stage = f"{table}_stage"
     jdbc_overwrite(rows, url, stage, properties)
     statement = upsert_statement(table, stage, rows.columns, keys)
-    jvm = spark.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for k, v in properties.items():
-        props.setProperty(k, str(v))
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
-    try:
-        conn.createStatement().executeUpdate(statement)
-    finally:
-        conn.close()
+    jdbc_execute(spark, url, statement, properties)

@@ -302,7 +302,8 @@ def supervise(spark: SparkSession, queries: list[StreamingQuery],
 
 
 def run_ingest(spark: SparkSession, records: DataFrame, paths: IngestPaths,
-               partitions: int | None = None, load_no: int = 1, forget_after: str | None = None) -> None:
+               partitions: int | None = None, load_no: int = 1, forget_after: str | None = None,
+               jdbc: dict | None = None) -> None:
     """Process all records available now, then bring the totals up to date.
 
     With ``availableNow`` triggers the totals query starts after the fact
@@ -312,13 +313,14 @@ def run_ingest(spark: SparkSession, records: DataFrame, paths: IngestPaths,
     with state_partitions(spark, partitions):
         query = start_fact_query(records, paths, load_no=load_no, forget_after=forget_after)
     supervise(spark, [query])
-    update_totals(spark, paths, partitions)
+    update_totals(spark, paths, partitions, jdbc)
 
 
-def update_totals(spark: SparkSession, paths: IngestPaths, partitions: int | None = None) -> None:
+def update_totals(spark: SparkSession, paths: IngestPaths, partitions: int | None = None,
+                  jdbc: dict | None = None) -> None:
     """Total what the store has gained since the last time."""
     with state_partitions(spark, partitions):
-        queries = [start_totals_query(spark, paths)]
+        queries = [start_totals_query(spark, paths, jdbc=jdbc)]
     supervise(spark, queries)
 
 
