@@ -27,8 +27,8 @@ GOLDEN_VALUES = [
 
 # Made-up drill-down requests with their expected (dim_1, scenario_id, dim_1_pnl).
 GOLDEN_REQUESTS = [
-    (101, "portFolioId='PORTF_003'", "prodId", False,
-     {("BOND", 1, 10.0), ("SWAP", 1, 25.0), ("SWAP", 2, -8.0)}),
+    (101, "scenarioId = 2 AND pnl < 0", "concat(prodId, '/', dealId)", False,
+     {("SWAP/D1", 2, -40.25), ("SWAP/D3", 2, -8.0)}),
     (102, "prodId='SWAP' OR prodId='BOND'", "portFolioId", False,
      {("PORTF_001", 1, 100.5), ("PORTF_001", 2, -40.25), ("PORTF_003", 1, 35.0),
       ("PORTF_003", 2, -8.0)}),
