@@ -22,7 +22,7 @@ import json
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pnlscope.llm.pieces import distinct_pieces, one_core, ranges
+from pnlscope.llm.staging import small_batches
 from pnlscope.llm.words import separators, slices, text_bytes
 from pnlscope.session import new_work_dir, ship_package
 
@@ -43,6 +44,8 @@ KNOWN_WORDS = 3 << 19  # after so many distinct words a task forgets their ids
 WORDS_PER_LINE = 64  # encoded in one call
 SAMPLED = 256  # every so many numbers, the place of the high part is stored
 
+_DOCUMENTS = "doc_id long, start long, token_ids array<int>"
+
 
 class EliasFano:
     """Ascending numbers, each of which can be read without the ones before it."""
@@ -258,9 +261,10 @@ def write_token_files(spark: SparkSession, documents: DataFrame, tokenizer: str,
     files, where = pa.fs.FileSystem.from_uri(folder)
     files.create_dir(where)
     order = ["doc_id", F.xxhash64("text")]
-    rows = (docs.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-            .mapInArrow(_write_shards(table, end_id, folder, width),
-                        "part int, number int, file string, documents long, ids long").collect())
+    with small_batches(spark):
+        rows = (docs.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+                .mapInArrow(_write_shards(table, end_id, folder, width),
+                            "part int, number int, file string, documents long, ids long").collect())
     index, documents_before, ids_before = [], 0, 0
     for row in sorted(rows, key=lambda r: (r["part"], r["number"])):
         index.append({"file": row["file"], "documents_before": documents_before, "ids_before": ids_before,
@@ -290,11 +294,15 @@ def _read_shards(folder: str):
     return run
 
 
-def read_token_files(spark: SparkSession, folder: str, documents_per_task: int = 1 << 14) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, documents_per_task: int = 1 << 14,
+                     then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+                     schema: str = _DOCUMENTS) -> DataFrame:
     """The documents of ``write_token_files``: ``doc_id, start, token_ids``.
 
     ``start`` is the number of ids in all documents before this one.  A task
-    looks up where its documents lie and reads only their ids.
+    looks up where its documents lie and reads only their ids.  ``then`` can
+    turn the batches into others, of ``schema``, before they leave the Python
+    worker.
     """
     ship_package(spark)
     files, where = pa.fs.FileSystem.from_uri(folder)
@@ -303,8 +311,8 @@ def read_token_files(spark: SparkSession, folder: str, documents_per_task: int =
     parts = [(s["file"], begin, min(begin + documents_per_task, s["documents"]), s["ids_before"])
              for s in shards for begin in range(0, s["documents"], documents_per_task)]
     rows = spark.createDataFrame(parts, "file string, begin long, end long, ids_before long")
-    return rows.repartition(max(len(parts), 1)).mapInArrow(
-        _read_shards(folder), "doc_id long, start long, token_ids array<int>")
+    read = _read_shards(folder)
+    return rows.repartition(max(len(parts), 1)).mapInArrow(lambda batches: then(read(batches)), schema)
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,8 +330,8 @@ def token_file_checksums(documents: DataFrame, tokenizer: str) -> DataFrame:
     spark = documents.sparkSession
     folder = new_work_dir(spark, "tokens")
     write_token_files(spark, documents, tokenizer, folder, end_id=1)
-    return read_token_files(spark, folder).mapInArrow(
-        _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(spark, folder, then=_checksums,
+                            schema="doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:

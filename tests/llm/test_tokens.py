@@ -9,13 +9,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pnlscope.llm import alignment, token_files
+from pnlscope.llm import alignment, staging, token_files
 
 SCHEMA = "doc_id long, text string, ids string, start int"
 # Made-up texts with odd white space, special strings and characters that tokenizers change.
@@ -71,6 +73,25 @@ def test_token_files_of_an_empty_table(spark, tmp_path):
         token_files.write_token_files(spark, frame(spark, []), tokenizer("byte_bpe_50k.json"), f"{tmp_path}/no", 1)
 
 
+def test_token_files_take_little_text_at_once(spark, tmp_path, monkeypatch):
+    def sizes(*_):
+        def run(batches):
+            for number, batch in enumerate(batches):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([number], pa.int32()),
+                     pa.array(["none"]), pa.array([batch.num_rows]), pa.array([batch.nbytes])],
+                    ["part", "number", "file", "documents", "ids"])
+        return run
+
+    monkeypatch.setattr(token_files, "_write_shards", sizes)
+    texts = spark.range(60).selectExpr("7 AS doc_id", "repeat('word ', 200000) AS text")
+    token_files.write_token_files(spark, texts, tokenizer("word_bpe_49k.json"), f"{tmp_path}/out", 1)
+    with open(f"{tmp_path}/out/index.json") as file:
+        shards = json.load(file)["shards"]
+    assert sum(s["documents"] for s in shards) == 60
+    assert max(s["ids"] for s in shards) < staging.BATCH_BYTES + 2_000_000
+
+
 def test_common_ends_equal_an_intersection():
     rng = random.Random(3)
     for _ in range(500):
