@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pnlscope.llm.pieces import distinct_pieces, one_core, ranges
-from pnlscope.llm.staging import stage
+from pnlscope.llm.staging import small_batches, stage
 from pnlscope.llm.words import slices, text_bytes
 from pnlscope.session import ship_package
 
@@ -354,18 +354,20 @@ def alignment_summary(spark: SparkSession, documents: DataFrame, left: str, righ
     links that are the most frequent of their right token, ``count_sum`` adds
     up the counts of all.  The table of counts is bounded by the vocabularies.
     """
-    described = stage(spark, align_tokens(spark, documents, left, right, _describe, (
-        "doc_id long, n_a long, n_b long, groups_sha256 string, left_last array<int>, right_last array<int>")), "links")
-    counts = link_counts(described).toArrow()
-    left_id, right_id, n = (counts.column(c).to_numpy() for c in ("left_id", "right_id", "n"))
-    order = np.lexsort((left_id, right_id))
-    left_id, right_id, n = left_id[order], right_id[order], n[order]
-    most = np.zeros(int(right_id.max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, right_id, n)
-    return described.mapInArrow(
-        _weigh((right_id << 32) | left_id, n, (n == most[right_id]).astype(np.int64)),
-        "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-        "groups_sha256 string")
+    with small_batches(spark):
+        described = stage(spark, align_tokens(spark, documents, left, right, _describe, (
+            "doc_id long, n_a long, n_b long, groups_sha256 string, left_last array<int>, right_last array<int>")),
+            "links")
+        counts = link_counts(described).toArrow()
+        left_id, right_id, n = (counts.column(c).to_numpy() for c in ("left_id", "right_id", "n"))
+        order = np.lexsort((left_id, right_id))
+        left_id, right_id, n = left_id[order], right_id[order], n[order]
+        most = np.zeros(int(right_id.max(initial=0)) + 1, np.int64)
+        np.maximum.at(most, right_id, n)
+        return stage(spark, described.mapInArrow(
+            _weigh((right_id << 32) | left_id, n, (n == most[right_id]).astype(np.int64)),
+            "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
+            "groups_sha256 string"), "alignment")
 
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
