@@ -3,12 +3,13 @@
 Most requests name only some columns of the fact, so a table of totals by
 those columns gives the same answer from far fewer rows.  Which tables are
 worth keeping is chosen greedily: each time the one that saves the requests
-together the most rows.  Sizes of all candidates are counted in one pass.
+together the most rows.  Sizes of all candidates are counted in one job.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,18 +39,23 @@ def needed_columns(spark: SparkSession, requests: list[Request]) -> dict[int, Co
     return found
 
 
+def numbered_counts(base: DataFrame, candidates: list[Columns]) -> DataFrame:
+    """Number of distinct value combinations of each column set: ``number`` of the set and ``count``.
+
+    Each set is grouped by tasks of its own: none has to hold the combinations
+    of all sets together.
+    """
+    return reduce(DataFrame.unionByName, [
+        base.groupBy(*candidate).agg(F.lit(number).alias("number")).groupBy("number").count()
+        for number, candidate in enumerate(candidates)])
+
+
 def group_counts(base: DataFrame, candidates: list[Columns]) -> dict[Columns, int]:
-    """Number of distinct value combinations of each column set, counted in one pass."""
+    """``numbered_counts`` by column set, from one job."""
     if not candidates:
         return {}
-    columns = sorted({c for candidate in candidates for c in candidate})
-    sets = [[F.col(c) for c in candidate] for candidate in candidates]
-    # Which columns a row leaves out tells its set: the first column is the highest bit.
-    bit = {c: 1 << (len(columns) - 1 - i) for i, c in enumerate(columns)}
-    number = {sum(bit[c] for c in columns if c not in candidate): candidate for candidate in candidates}
-    groups = base.groupingSets(sets, *columns).agg(F.grouping_id().alias("left_out"))
-    counted = {row["left_out"]: row["count"] for row in groups.groupBy("left_out").count().collect()}
-    return {candidate: counted.get(key, 0) for key, candidate in number.items()}
+    counted = {row["number"]: row["count"] for row in numbered_counts(base, candidates).collect()}
+    return {candidate: counted.get(number, 0) for number, candidate in enumerate(candidates)}
 
 
 @dataclass

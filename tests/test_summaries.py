@@ -47,6 +47,15 @@ def test_needed_columns_and_failing_requests(spark):
     assert {r.drilldown_request_id for r in report.answers.collect()} == {1, 2, 4}
 
 
+def test_groups_of_each_column_set_are_counted_apart(spark):
+    base = spark.range(600).selectExpr("id % 2 AS a", "id % 3 AS b", "IF(id % 5 = 0, NULL, id % 5) AS c")
+    sets = [("a",), ("a", "b"), ("a", "b", "c"), ("c",)]
+    assert summaries.group_counts(base, sets) == dict(zip(sets, (2, 6, 30, 5)))
+    assert summaries.group_counts(base.limit(0), sets) == dict.fromkeys(sets, 0)
+    plan = summaries.numbered_counts(base, sets)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+
+
 def test_greedy_choice_equals_trying_every_candidate():
     rng = np.random.default_rng(4)
     sets = [c for n in (1, 2, 3) for c in itertools.combinations("abcde", n)]
