@@ -124,3 +124,19 @@ def test_fragments_with_comments_and_line_breaks(spark, small):
         one = drilldown.drilldown(base, r.request_id, r.filter_condition, r.drilldown_dim)
         mine = run.results.filter(F.col("drilldown_request_id") == r.request_id)
         assert_same(mine, one.toPandas(), KEY)
+
+
+def test_answers_of_one_request_are_not_dealt_to_one_task(spark):
+    # Made-up answers: the second run takes up request 1 again.
+    table = VersionedTable(spark, new_work_dir(spark, "test-large-request"), DRILLDOWN_SCHEMA)
+    for value in ("old", "new"):
+        answers = spark.createDataFrame([(1, value, 1, 1.0)], DRILLDOWN_SCHEMA)
+        table.write(jobs.with_marks(answers, answers))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        results = jobs.drilldown_results(table)
+        assert [r.dim_1 for r in results.collect()] == ["new"]
+        assert "SortMergeJoin" not in results._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
