@@ -163,3 +163,16 @@ def test_the_ingest_runs_no_python_on_its_records(spark, small):
     first = dedup.first_arrivals(messages.parse_records(records).filter("reason IS NULL"))
     plan = first._jdf.queryExecution().executedPlan().toString()
     assert "InPandas" not in plan and "InArrow" not in plan and "PythonUDF" not in plan
+
+
+def test_the_store_has_each_uid_as_sent(spark):
+    # Made-up records: one writes its scenario with a space before it.
+    work = new_work_dir(spark, "test-uid")
+    landing, paths = f"{work}/landing", ingest.IngestPaths(f"{work}/ingest")
+    values = [b"2024-01-01,a,P,F,7,1,BASE", b"2024-01-01,b,P,F, 7,2,BASE"]
+    spark.createDataFrame([(None, v, "t", 0, i, dt.datetime(2024, 1, 1), 0) for i, v in enumerate(values)],
+                          MESSAGE_SCHEMA).write.parquet(landing)
+    ingest.run_ingest(spark, folder_stream(spark, landing), paths)
+    uids = lambda df: {r.dealId: r.uid for r in df.collect()}
+    assert uids(ingest.read_outputs(spark, paths).store) == {"a": "2024-01-01aPF7BASE", "b": "2024-01-01bPF 7BASE"}
+    assert uids(spark.read.parquet(paths.arrivals)) == {"a": None, "b": "2024-01-01bPF 7BASE"}
