@@ -14,7 +14,7 @@ def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(int(last[-1]) if len(last) else 0) + np.repeat(first - (last - count), count)
 
 
-def distinct_pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[str]]:
+def coded_pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Cut ``data``, UTF-8 bytes, at ``starts``: the number of each piece, and the distinct pieces by number.
 
     ``starts`` are character boundaries in ascending order, the first is 0.
@@ -23,7 +23,13 @@ def distinct_pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, l
     pieces = pa.Array.from_buffers(pa.large_string(), len(starts),
                                    [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
     coded = pieces.dictionary_encode()
-    return coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    return coded.indices.to_numpy(), coded.dictionary
+
+
+def distinct_pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[str]]:
+    """``coded_pieces`` with the distinct pieces as a list."""
+    which, pieces = coded_pieces(data, starts)
+    return which, pieces.to_pylist()
 
 
 def one_core() -> None:

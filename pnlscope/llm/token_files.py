@@ -26,13 +26,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pnlscope.llm.pieces import distinct_pieces, one_core, ranges
+from pnlscope.llm.pieces import coded_pieces, one_core, ranges
 from pnlscope.llm.staging import small_batches
 from pnlscope.llm.words import separators, slices, text_bytes
 from pnlscope.session import new_work_dir, ship_package
@@ -40,7 +41,8 @@ from pnlscope.session import new_work_dir, ship_package
 TEXT_PER_SHARD = 128 << 20  # bytes of text aimed at
 IDS_PER_SHARD = 1 << 28  # a shard that reaches this many ids is closed, and another one begun
 IDS_AT_ONCE = 1 << 21  # ids that a reader holds, but for a longer document
-KNOWN_WORDS = 3 << 19  # after so many distinct words a task forgets their ids
+KNOWN_WORDS = 5 << 17  # after so many distinct words a task forgets their ids
+TEXT_AT_ONCE = 2 << 20  # bytes of text encoded in one go, but for a longer document
 WORDS_PER_LINE = 64  # encoded in one call
 SAMPLED = 256  # every so many numbers, the place of the high part is stored
 
@@ -161,18 +163,21 @@ class Shard:
 
 
 class WordEncoder:
-    """Encodes texts by a tokenizer that drops white space, and each of their words only once."""
+    """Encodes texts by a tokenizer that drops white space, and each of their words only once.
+
+    Known words lie in an Arrow array, which takes less memory than a dictionary of strings.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.words = pa.array([], pa.large_string())
         self.ids, self.count = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        ids, count = [self.ids], [self.count]
+    def _learn(self, new: pa.Array) -> None:
+        ids, count, words = [self.ids], [self.count], new.to_numpy(zero_copy_only=False).tolist()
         for first in range(0, len(words), WORDS_PER_LINE):
             line = words[first:first + WORDS_PER_LINE]
             done = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
@@ -180,7 +185,7 @@ class WordEncoder:
             at = np.array([a for a, _ in done.offsets], np.int64)
             ids.append(np.array(done.ids, np.uint32))
             count.append(np.bincount(np.searchsorted(begin, at, side="right") - 1, minlength=len(line)))
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.words = pa.concat_arrays([self.words, new])
         self.ids, self.count = np.concatenate(ids), np.concatenate(count)
 
     def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -191,11 +196,15 @@ class WordEncoder:
         starts[1:] = ~blank[1:] & blank[:-1]
         starts[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(starts)
-        which, words = distinct_pieces(data, starts)
-        if len(self.number) > KNOWN_WORDS:
+        which, words = coded_pieces(data, starts)
+        if len(self.words) > KNOWN_WORDS:
             self._forget()
-        self._learn([word for word in words if word not in self.number])
-        which = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))[which]
+        number = pc.index_in(words, self.words)
+        unknown, known = number.is_null(), len(self.words)
+        self._learn(words.filter(unknown))
+        number = number.fill_null(0).to_numpy().astype(np.int64)
+        number[unknown.to_numpy(zero_copy_only=False)] = np.arange(known, len(self.words))
+        which = number[which]
         own = self.count[which]
         total = np.concatenate([[0], np.cumsum(own)])
         first = (np.cumsum(self.count) - self.count)[which]
@@ -212,7 +221,7 @@ def _write_shards(tokenizer: bytes, end_id: int, folder: str, width: int):
             done.append((part, len(done), name, open_shard.close(), open_shard.ids))
 
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, limit=TEXT_AT_ONCE):
                 if open_shard is None:
                     # A repeated attempt of this task writes another file; the index names only one.
                     name = f"part-{part:05d}-{len(done)}-{uuid.uuid4().hex[:12]}.tokens"

@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -66,6 +67,23 @@ def test_token_files_give_back_all_ids(spark, odd, tmp_path):
         assert json.load(file)["documents"] == len(rows)
 
 
+def test_known_words_take_little_memory(monkeypatch):
+    one = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    encoder = token_files.WordEncoder(one)
+    texts = [" ".join(f"w{i * 7919 % 20011}x" for i in range(k, k + 5000)) for k in range(0, 20000, 2500)]
+    expected = [one.encode(text, add_special_tokens=False).ids for text in texts]
+    tracemalloc.start()
+    try:
+        got = [encoder.encode(pa.array([text]))[0].tolist() == ids for text, ids in zip(texts, expected)]
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert all(got) and held + encoder.words.nbytes < 100 * len(encoder.words)
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 6000)  # words are forgotten and learned again
+    encoder = token_files.WordEncoder(one)
+    assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts] == expected
+
+
 def test_token_files_of_an_empty_table(spark, tmp_path):
     token_files.write_token_files(spark, frame(spark, []), tokenizer("word_bpe_49k.json"), f"{tmp_path}/out", 1)
     assert token_files.read_token_files(spark, f"{tmp_path}/out").count() == 0
