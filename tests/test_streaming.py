@@ -176,3 +176,42 @@ def test_the_store_has_each_uid_as_sent(spark):
     uids = lambda df: {r.dealId: r.uid for r in df.collect()}
     assert uids(ingest.read_outputs(spark, paths).store) == {"a": "2024-01-01aPF7BASE", "b": "2024-01-01bPF 7BASE"}
     assert uids(spark.read.parquet(paths.arrivals)) == {"a": None, "b": "2024-01-01bPF 7BASE"}
+
+
+def test_whatif_totals_follow_overrides_in_any_order(spark):
+    # Made-up records: overrides before, with and after their base fact, one of a NaN amount, one with no base.
+    work = new_work_dir(spark, "test-overrides")
+    landing, paths = f"{work}/landing", ingest.IngestPaths(f"{work}/ingest")
+    waves = [(["a,P,F,1,10,BASE", "b,P,F,1,5,WHATIF", "n,P,G,1,NaN,BASE", "c,P,F,1,1,BASE", "c,P,F,1,2,WHATIF"], 12),
+             (["b,P,F,1,100,BASE", "a,P,F,1,20,WHATIF", "n,P,G,1,7,WHATIF", "o,P,H,1,9,WHATIF"], 27),
+             (["a,P,F,1,30,WHATIF", "d,P,F,1,3,BASE"], 30)]
+    for step, (values, total) in enumerate(waves):
+        spark.createDataFrame(
+            [(None, f"2024-01-01,{v}".encode(), "t", 0, 10 * step + i, dt.datetime(2024, 1, 1 + step), 0)
+             for i, v in enumerate(values)], MESSAGE_SCHEMA).write.mode("append").parquet(landing)
+        ingest.run_ingest(spark, folder_stream(spark, landing), paths)
+        got = {r.portfolio_id: r.sum_pnl for r in running.run_whatif_totals(spark, paths).collect()}
+        assert got["F"] == total
+    assert got == {"F": 30, "G": 7}
+
+    # One small row of state for each of the six business keys, not indexed rows of two sides.
+    state = spark.read.format("statestore").load(paths.checkpoint("overrides"))
+    assert state.count() == 6
+
+    # A micro-batch that is replayed logs its changes again.
+    log = f"{paths.root}/override_changes/batch_id=1"
+    spark.createDataFrame(spark.read.parquet(log).collect(), spark.read.parquet(log).schema) \
+        .write.mode("append").parquet(log)
+    again = {r.portfolio_id: r.sum_pnl for r in running.run_whatif_totals(spark, paths).collect()}
+    assert again == got
+
+
+def test_a_micro_batch_is_kept_without_the_text_of_its_facts(spark, small, monkeypatch):
+    kept = []
+    first_arrivals = dedup.first_arrivals
+    monkeypatch.setattr(dedup, "first_arrivals", lambda facts: kept.append(
+        facts.agg(F.count("*"), F.count("text"), F.count("uid")).first()) or first_arrivals(facts))
+    paths = ingest.IngestPaths(new_work_dir(spark, "test-kept"))
+    ingest.run_ingest(spark, folder_stream(spark, f"{small}/pnl_messages.parquet"), paths)
+    facts, texts, uids = (sum(column) for column in zip(*kept))
+    assert facts > 0 and texts == 0 and uids < facts / 10
