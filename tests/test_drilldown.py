@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from pnlscope.operators import dedup, drilldown, scenarios
 from pnlscope.plans import catalog, jobs
-from pnlscope.schema import DRILLDOWN_SCHEMA
+from pnlscope.schema import DRILLDOWN_SCHEMA, FACT_SCHEMA
 from pnlscope.session import new_work_dir
 from pnlscope.sources import tables
 from pnlscope.sources.versioned import VersionedTable
 from tests.compare import assert_same
+from tests.fixtures import requests_df
 
 KEY = ["drilldown_request_id", "dim_1", "scenario_id"]
 
@@ -101,6 +104,33 @@ def test_job_rerun_replaces_stale_rows_and_is_idempotent(spark, small):
     assert base.count() > 0
 
 
+def test_rerun_reads_the_rows_that_an_earlier_run_stored(spark):
+    # Made-up facts and requests; a deal without a name stays a row of its own, and one fact is stored twice.
+    day = dt.datetime(2024, 1, 2)
+    fact = lambda deal, pnl: ("2024-01-02", deal, "IRS", "PF", 1, pnl, "BASE", "u", day)
+    store = spark.createDataFrame([fact("A", 1.0), fact("A", 1.0), fact(None, 2.0)], FACT_SCHEMA)
+    queue = lambda dim: requests_df(spark, [(1, "pnl > 0", dim, False)])
+    work = new_work_dir(spark, "test-stored")
+    first = jobs.drilldown_job(spark, store, queue("prodId"), f"{work}/r", f"{work}/q")
+    # Rows can only come from what the first run stored.
+    again = jobs.drilldown_job(spark, store.limit(0), queue("prodId"), f"{work}/r", f"{work}/q", stored=first.base)
+    assert [tuple(r) for r in again.results.collect()] == [(1, "IRS", 1, 3.0)]
+    # It has no business dates, so this request reads the store.
+    other = jobs.drilldown_job(spark, store, queue("busDate"), f"{work}/r", f"{work}/q", stored=first.base)
+    assert [tuple(r) for r in other.results.collect()] == [(1, "2024-01-02", 1, 3.0)]
+
+
+def test_versions_are_read_from_folders(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "test-versions=1"), DRILLDOWN_SCHEMA)
+    assert table.read_all().count() == 0
+    for value in ("old", None):
+        table.write(spark.createDataFrame([(1, value, 1, 1.0)], DRILLDOWN_SCHEMA))
+    rows = table.read_all()
+    assert sorted((r.version, r.dim_1) for r in rows.collect()) == [(1, "old"), (2, None)]
+    plan = rows.filter("version = 2")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan  # other versions' files are not opened
+
+
 def test_nondeterministic_udf_is_unsafe(spark):
     from pyspark.sql.types import DoubleType
     # A made-up nondeterministic function registered under a name no list knows.
