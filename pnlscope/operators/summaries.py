Drill-down summaries: count only column sets that could be chosen, copy no stored rows

Symptom: drilldown_summary_job read the stored base rows once for every column set that a request needs, and copied the base rows and each summary once more before answering from them.
Evidence: Over 3.0 million facts, 17 column sets were counted for five summaries; this read 45 of the job's 73 million rows and took the largest share of its CPU time.
Fix: A column set has at least as many groups as each of its subsets. The greedy choice tries uncounted sets with that least size and counts only those that win even so. Requests are answered from the stored rows themselves, and these keep only the columns that requests use.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1696 -> 1504 s, shuffle 7.45 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.50 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 11751 -> 8120 s, shuffle 47.70 -> 48.70 GB, spill 9.59 -> 5.67 GB, read 27.27 -> 20.51 GB, longest task 206 -> 52 s, peak JVM execution memory of a task 2550 -> 1275 MB; with hot keys, at 1 GB of input CPU 2151 -> 1364 s, shuffle 6.71 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.34 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -3,7 +3,7 @@
 Most requests name only some columns of the fact, so a table of totals by
 those columns gives the same answer from far fewer rows.  Which tables are
 worth keeping is chosen greedily: each time the one that saves the requests
-together the most rows.  Sizes of all candidates are counted in one job.
+together the most rows.  Only candidates that could be chosen are counted.
 """
 
 from __future__ import annotations
@@ -95,6 +95,23 @@ def choose_summaries(needed: list[Columns], sizes: dict[Columns, int], facts: in
     return choice
 
 
+def choose_counted(base: DataFrame, needed: list[Columns], facts: int, sizes: dict[Columns, int]) -> Choice:
+    """``choose_summaries`` over ``base``, counting only the column sets that could be chosen.
+
+    A set has at least as many groups as each of its subsets.  Sets that are
+    not in ``sizes`` yet are tried with that least size; if one is chosen even
+    so, it is counted, added to ``sizes``, and the choice made again.
+    """
+    while True:
+        least = {n: sizes.get(n, max((size for s, size in sizes.items() if set(s) < set(n)), default=0))
+                 for n in needed if AMOUNT not in n}
+        choice = choose_summaries(needed, least, facts)
+        uncounted = [s for s in choice.kept if s not in sizes]
+        if not uncounted:
+            return choice
+        sizes.update(group_counts(base, uncounted[:1]))
+
+
 @dataclass
 class SummaryReport:
     """``routes`` tells what each request reads, ``answers`` holds the result rows, ``paths`` the summaries."""
@@ -112,14 +129,14 @@ def summary_job(spark: SparkSession, base: DataFrame, requests: DataFrame, folde
     """
     accepted, _ = valid_requests(spark, requests)
     needed = needed_columns(spark, accepted)
+    base = base.select(*(c for c in base.columns if c == AMOUNT or any(c in n for n in needed.values())))
     base.write.parquet(f"{folder}/base")
     base = spark.read.schema(base.schema).parquet(f"{folder}/base")
-    sizes = group_counts(base, sorted({n for n in needed.values() if AMOUNT not in n}))
-    facts, paths, runs = base.count(), {}, []
+    facts, sizes, paths, runs = base.count(), {}, {}, []
     answered_by: dict[int, tuple[Columns | None, int]] = {}
     left = accepted
     while True:
-        choice = choose_summaries([needed[r.request_id] for r in left], sizes, facts)
+        choice = choose_counted(base, [needed[r.request_id] for r in left], facts, sizes)
         route = {r.request_id: choice.summary(needed[r.request_id]) for r in left}
         # After the first pass only requests that a failed one had led to another summary are left.
         todo = [r for r in left if answered_by.get(r.request_id, ("", 0))[0] != route[r.request_id]]
@@ -132,7 +149,8 @@ def summary_job(spark: SparkSession, base: DataFrame, requests: DataFrame, folde
                 (base.groupBy(*summary).agg(F.sum(F.col(AMOUNT).cast("double")).alias(AMOUNT))
                  .write.parquet(paths[summary]))
             source = base if summary is None else spark.read.parquet(paths[summary])
-            runs.append(run_requests(spark, source, [r for r in todo if route[r.request_id] == summary]))
+            own = [r for r in todo if route[r.request_id] == summary]
+            runs.append(run_requests(spark, source, own, stored=source))
             answered_by |= {r: (summary, len(runs) - 1) for r in runs[-1].answered}
             failed |= set(runs[-1].failed)
         left = [r for r in left if r.request_id not in failed]

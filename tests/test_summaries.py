@@ -15,6 +15,7 @@ from pnlscope.schema import BUSINESS_KEY, FACT_SCHEMA
 from pnlscope.session import new_work_dir
 from pnlscope.sources import tables
 from tests.compare import assert_same, duck
+from tests.fixtures import requests_df
 
 
 def test_stored_totals_answer_like_the_facts(spark, small):
@@ -73,6 +74,31 @@ def test_greedy_choice_equals_trying_every_candidate():
         assert choice.kept == kept and sum(map(choice.rows_read, needed)) == cost(kept)
 
 
+def test_choice_counts_only_sets_that_could_be_chosen(monkeypatch):
+    rng, counted = np.random.default_rng(5), []
+    sets = [c for n in (1, 2, 3, 4) for c in itertools.combinations("abcde", n)]
+    for _ in range(30):
+        rows = rng.integers(0, rng.integers(1, 9, 5), (200, 5))
+        sizes = {s: len(np.unique(rows[:, ["abcde".index(c) for c in s]], axis=0)) for s in sets}
+        needed = [sets[i] for i in rng.integers(0, len(sets), 15)] + [("a", "pnl")]
+        asked = {}
+        monkeypatch.setattr(summaries, "group_counts", lambda base, new: {s: sizes[s] for s in new})
+        choice, whole = summaries.choose_counted(None, needed, 200, asked), summaries.choose_summaries(needed, sizes, 200)
+        assert choice.kept == whole.kept
+        assert [choice.rows_read(n) for n in needed] == [whole.rows_read(n) for n in needed]
+        counted.append(len(asked) / len(set(needed[:-1])))
+    assert max(counted) <= 1 and sum(counted) < 0.8 * len(counted)
+
+
+def test_summary_job_without_base_rows(spark):
+    # Made-up requests over an empty store.
+    requests = requests_df(spark, [(1, "portFolioId = 'PF'", "prodId", False), (2, "pnl > 0", "dealId", False)])
+    report = summaries.summary_job(spark, spark.createDataFrame([], FACT_SCHEMA), requests,
+                                   new_work_dir(spark, "test-no-rows"))
+    assert {r[0]: (r.summary, r.rows_read) for r in report.routes.collect()} == {1: (None, 0), 2: (None, 0)}
+    assert report.answers.count() == 0 and report.paths == {}
+
+
 @pytest.mark.parametrize("scale", ["medium", "odd"])
 def test_base_versions_match_expected_sql(spark, request, scale):
     folder = request.getfixturevalue(scale)
