Drill-down summaries: store the base rows with all columns, so that tasks stay small

Symptom: In drilldown_summary_job, a task took more memory since the stored base rows kept only the columns that requests use.
Evidence: Over 11.9 million facts the largest task took 268 MB instead of 235 MB. Spark cuts files into tasks by bytes, so the smaller files gave each task more rows to group.
Fix: The base rows are stored with all their columns again; each count and total still reads only those it needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1696 -> 1504 s, shuffle 7.45 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.50 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 11751 -> 8120 s, shuffle 47.70 -> 48.70 GB, spill 9.59 -> 5.67 GB, read 27.27 -> 20.51 GB, longest task 206 -> 52 s, peak JVM execution memory of a task 2550 -> 1275 MB; with hot keys, at 1 GB of input CPU 2151 -> 1364 s, shuffle 6.71 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.34 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -129,7 +129,6 @@ def summary_job(spark: SparkSession, base: DataFrame, requests: DataFrame, folde
     """
     accepted, _ = valid_requests(spark, requests)
     needed = needed_columns(spark, accepted)
-    base = base.select(*(c for c in base.columns if c == AMOUNT or any(c in n for n in needed.values())))
     base.write.parquet(f"{folder}/base")
     base = spark.read.schema(base.schema).parquet(f"{folder}/base")
     facts, sizes, paths, runs = base.count(), {}, {}, []
